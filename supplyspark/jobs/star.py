@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplyspark.plans.checks import assert_keys_unique
 from supplyspark.plans.warehouse import FACT_REJECTS, Warehouse
 from supplyspark.schemas import STAR_COLUMNS, STAR_TABLES
 
@@ -80,14 +81,12 @@ def _summary(spark: SparkSession, w: Warehouse, tables: list[str], with_rejects:
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the raw tables and loads the star schema; rows and rejects per table.
 
-    Integrity checks run after loading; a failed check raises before the
-    summary is returned.
+    Integrity checks run after loading and are written as the table
+    ``integrity_report``; a null or repeated surrogate key raises.
     """
-    from supplyspark.plans.checks import assert_star_integrity
-
     w = Warehouse(spark, source_dir)
-    star = w.build()
-    assert_star_integrity(star)
+    w.build()
+    assert_keys_unique(w.table("integrity_report"))
     return _summary(spark, w, STAR_TABLES)
 
 

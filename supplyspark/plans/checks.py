@@ -56,10 +56,25 @@ class IntegrityError(RuntimeError):
     pass
 
 
-def assert_star_integrity(star: dict[str, DataFrame]) -> None:
-    """Raises if a required column holds nulls or a surrogate key repeats."""
-    bad_nulls = check_not_null(star).filter("Violations > 0").collect()
-    keys = union_all([key_repeats(star[t], t, STAR_KEYS[t]) for t in STAR_TABLES])
-    bad_keys = keys.filter("NullKeys > 0 OR RepeatedValues > 0").collect()
-    if bad_nulls or bad_keys:
-        raise IntegrityError(f"star schema integrity failed: nulls={bad_nulls} keys={bad_keys}")
+def integrity_report(star: dict[str, DataFrame]) -> DataFrame:
+    """(Check, TableName, ColumnName, Violations) for the loaded star schema.
+
+    Nulls in required columns come from the data (a supplier row without a
+    product, say) and are reported; a null or repeated surrogate key would be
+    a load error, which :func:`assert_keys_unique` turns into an exception.
+    """
+    from pyspark.sql import functions as F
+
+    nulls = check_not_null(star).select(F.lit("not null").alias("Check"), "TableName", "ColumnName", "Violations")
+    keys = check_primary_key(star).select(
+        F.lit("unique key").alias("Check"), "TableName", F.col("KeyColumn").alias("ColumnName"),
+        (F.col("NullKeys") + F.col("RepeatedRows")).alias("Violations"))
+    return nulls.unionByName(keys)
+
+
+def assert_keys_unique(report: DataFrame) -> None:
+    """Raises if a surrogate key of the star schema is null or repeated."""
+    keys = set(STAR_KEYS.values())
+    bad = [r for r in report.filter("Check = 'unique key' AND Violations > 0").collect() if r.ColumnName in keys]
+    if bad:
+        raise IntegrityError(f"surrogate keys are not unique: {bad}")

@@ -124,7 +124,7 @@ SELECT RawRegion,
        WHEN key IN ('na', 'north america') THEN 'North America'
        WHEN key IN ('apac', 'asia pacific') THEN 'APAC'
        ELSE array_to_string(list_transform(regexp_extract_all(key, '(\p{L}+|\P{L}+)', 1),
-              x -> CASE WHEN regexp_matches(x, '^\p{L}') THEN upper(x[1]) || x[2:] ELSE x END), '')
+              lambda x: CASE WHEN regexp_matches(x, '^\p{L}') THEN upper(x[1]) || x[2:] ELSE x END), '')
   END AS StandardRegion,
   Rows
 FROM k"""

@@ -93,6 +93,14 @@ STAR_STEPS = [
                                              w.table("dim_warehouse"), w.table("dim_supplier"), w.rules)),
 ]
 
+def _integrity(w: "Warehouse") -> DataFrame:
+    from supplyspark.plans.checks import integrity_report
+
+    return integrity_report({name: w.table(name) for name in STAR_TABLES})
+
+
+STAR_STEPS.append(_one("integrity_report", tuple(STAR_TABLES), _integrity))
+
 STEPS: dict[str, Step] = {}
 for _step in CLEAN_STEPS + STAR_STEPS:
     for _out in _step.outputs:
