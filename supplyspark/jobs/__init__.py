@@ -5,7 +5,7 @@ folder (see :func:`supplyspark.session.work_root`).
 ``JOBS`` lists every job by name, for the command line and for tests.
 """
 
-from supplyspark.jobs import checks, cleaning, reports, star
+from supplyspark.jobs import checks, cleaning, io, reports, star
 
 JOBS = {
     # cleaning stage
@@ -36,6 +36,10 @@ JOBS = {
     "load_facts": star.load_facts,
     "build_warehouse": star.build_warehouse,
     "resume_failed_build": star.resume_failed_build,
+    # ingestion, export and layout
+    "ingest_raw_with_schema": io.ingest_raw_with_schema,
+    "export_cleaned_csv": io.export_cleaned_csv,
+    "write_partitioned_facts": io.write_partitioned_facts,
     # checks and profiles
     "check_not_null": checks.check_not_null,
     "check_primary_key": checks.check_primary_key,

@@ -8,8 +8,8 @@ _SPLIT = "_key_split"
 _ROWID = "_key_rowid"
 
 
-def with_dense_key(staged: DataFrame, key: str) -> DataFrame:
-    """Adds ``key`` numbering the rows of ``staged`` 1..N, as the first column.
+def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Adds ``key`` numbering the rows of ``staged`` start..start+N-1, as the first column.
 
     ``staged`` must be a plain scan of a written table: the split a row is read
     in and its position there are then fixed, so two passes over the files see
@@ -27,4 +27,4 @@ def with_dense_key(staged: DataFrame, key: str) -> DataFrame:
     offsets = counts.select(_SPLIT, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
     position = F.col(_ROWID) - F.shiftleft(F.col(_SPLIT).cast("long"), 33)
     return (tagged.join(F.broadcast(offsets), _SPLIT)
-            .select((F.col("_offset") + position + 1).cast("long").alias(key), *cols))
+            .select((F.col("_offset") + position + F.lit(start)).cast("long").alias(key), *cols))

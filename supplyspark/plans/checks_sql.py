@@ -3,7 +3,7 @@
 from supplyspark.plans.checks import RAW_REFERENCES
 from supplyspark.plans.diagnostics import LANDING_COLUMNS, NATURAL_IDS
 from supplyspark.rules import DEFAULT_RULES
-from supplyspark.schemas import RAW_SCHEMAS, TEXT_COLUMNS
+from supplyspark.schemas import RAW_SCHEMAS, REQUIRED_IDS, TABLE_NAMES, TEXT_COLUMNS
 
 
 def _cols(table: str) -> list[str]:
@@ -60,3 +60,14 @@ SELECT TableName,
        WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' ELSE '31+' END AS Bucket,
   count(*) AS Rows, max(lag) AS MaxLagDays
 FROM lags GROUP BY 1, 2"""
+
+
+def _ingest(short: str, table: str) -> str:
+    broken = [f"{c} IS NULL" for c in REQUIRED_IDS[table]]
+    broken += [f"COALESCE(length({c}) > {DEFAULT_RULES.limit_for(c)}, false)" for c in TEXT_COLUMNS.get(table, ())]
+    cond = " OR ".join(broken)
+    return f"""SELECT '{short}' AS "Table", count(*) AS RowsRead, count(*) FILTER (WHERE NOT ({cond})) AS RowsAccepted,
+  count(*) FILTER (WHERE {cond}) AS RowsRejected FROM {table}"""
+
+
+INGEST_RAW_WITH_SCHEMA_SQL = "\nUNION ALL\n".join(_ingest(s, t) for s, t in TABLE_NAMES.items())

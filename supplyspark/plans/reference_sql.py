@@ -63,4 +63,7 @@ REFERENCE_SQL = {
     "supplier_lead_time_by_country": star_sql.SUPPLIER_LEAD_TIME_BY_COUNTRY_SQL,
     "supplier_risk_score": star_sql.SUPPLIER_RISK_SCORE_SQL,
     "price_band_violations": star_sql.PRICE_BAND_VIOLATIONS_SQL,
+    "ingest_raw_with_schema": checks_sql.INGEST_RAW_WITH_SCHEMA_SQL,
+    "export_cleaned_csv": star_sql.EXPORT_CLEANED_CSV_SQL,
+    "write_partitioned_facts": star_sql.WRITE_PARTITIONED_FACTS_SQL,
 }

@@ -396,3 +396,19 @@ SELECT c.Region, c.Segment, count(*) AS Customers, count(r.rev) AS OrderingCusto
 FROM dim_customer c LEFT JOIN (SELECT CustomerID, sum(Revenue) AS rev FROM fo GROUP BY 1) r
   ON r.CustomerID = c.CustomerID
 GROUP BY 1, 2""")
+
+WRITE_PARTITIONED_FACTS_SQL = with_star("""
+SELECT 'fact_orders' AS TableName, CAST(year(OrderDate) AS INTEGER) AS Year, count(*) AS Rows FROM fo GROUP BY 2
+UNION ALL SELECT 'fact_shipments', CAST(year(ShipDate) AS INTEGER), count(*) FROM fs GROUP BY 2
+UNION ALL SELECT 'fact_inventory', CAST(year(InventoryDay) AS INTEGER), count(*) FROM fi GROUP BY 2""")
+
+EXPORT_CLEANED_CSV_SQL = with_star("""
+SELECT "Table", RowsOut AS RowsWritten, RowsOut AS RowsReadBack, 0 AS RowsDiffering FROM (
+  SELECT 'customers' AS "Table", (SELECT count(*) FROM clean_customers) AS RowsOut
+  UNION ALL SELECT 'products', (SELECT count(*) FROM raw_products)
+  UNION ALL SELECT 'suppliers', (SELECT count(*) FROM clean_suppliers)
+  UNION ALL SELECT 'warehouses', (SELECT count(*) FROM raw_warehouses)
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM clean_orders)
+  UNION ALL SELECT 'shipments', (SELECT count(*) FROM clean_shipments)
+  UNION ALL SELECT 'inventory', (SELECT count(*) FROM clean_inventory)
+  UNION ALL SELECT 'quality_report', 5) t""")

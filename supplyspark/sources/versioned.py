@@ -1,0 +1,52 @@
+"""A table updated in place by writing a new version and moving a pointer.
+
+Spark cannot overwrite a Parquet folder it is reading from, so a merge that
+reads the current table writes the result to a new version folder and then
+records that version in a small pointer file. Readers always follow the
+pointer, so they see either the old or the new table, never a half-written
+one. Earlier versions stay on disk for time travel until an operator
+removes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from supplyspark.sources import files
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _pointer(self) -> str:
+        return f"{self.path}/_current.json"
+
+    def current(self) -> str | None:
+        text = files.read_text(self.spark, self._pointer())
+        if not text:
+            return None
+        try:
+            return json.loads(text)["version"]
+        except (ValueError, KeyError):
+            return None
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def read(self) -> DataFrame:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        return self.spark.read.parquet(f"{self.path}/{version}")
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as the next version and makes it current; returns it re-read."""
+        version = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        files.write_text(self.spark, self._pointer(), json.dumps({"version": version}))
+        return self.read()
