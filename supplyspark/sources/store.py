@@ -14,7 +14,8 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from supplyspark.operators.keys import with_dense_key
 from supplyspark.sources import files
@@ -27,6 +28,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fingerprint = fingerprint
         self.on_write = on_write
+        self._entries: dict[str, dict | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -35,6 +37,16 @@ class TableStore:
         return f"{self.root}/_manifest/{name}.json"
 
     def entry(self, name: str) -> dict | None:
+        """The finished-table record of ``name`` for this input, or None.
+
+        Records are cached per store; this store is the only writer of its
+        folder during a build, and every write refreshes the cache.
+        """
+        if name not in self._entries:
+            self._entries[name] = self._load_entry(name)
+        return self._entries[name]
+
+    def _load_entry(self, name: str) -> dict | None:
         text = files.read_text(self.spark, self._manifest_path(name))
         if not text:
             return None
@@ -73,6 +85,7 @@ class TableStore:
         for dep in deps:
             dep_entry = self.entry(dep)
             dep_ids[dep] = dep_entry.get("build_id") if dep_entry else None
+        self._entries[name] = None
         files.write_text(self.spark, self._manifest_path(name),
                          json.dumps({"state": "writing", "build_id": build_id}))
         scratch = None
@@ -81,17 +94,19 @@ class TableStore:
             df.write.mode("overwrite").parquet(scratch)
             df = with_dense_key(self.spark.read.parquet(scratch), key)
         writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
-        writer = writer_df.write.mode("overwrite")
+        counted = Observation(f"rows_{name}_{build_id[:8]}")
+        writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         if scratch is not None:
             files.delete_own(self.spark, scratch)
+        rows = int(counted.get["rows"])
+        entry = {"state": "done", "build_id": build_id, "fingerprint": self.fingerprint,
+                 "deps": dep_ids, "rows": rows, "format": "parquet"}
+        files.write_text(self.spark, self._manifest_path(name), json.dumps(entry))
+        self._entries[name] = entry
         written = self.spark.read.parquet(self.path(name))
-        rows = written.count()
-        files.write_text(self.spark, self._manifest_path(name), json.dumps({
-            "state": "done", "build_id": build_id, "fingerprint": self.fingerprint,
-            "deps": dep_ids, "rows": rows, "format": "parquet"}))
         if self.on_write is not None:
             self.on_write(name)
         return written

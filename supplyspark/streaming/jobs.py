@@ -18,35 +18,51 @@ from supplyspark.operators.dedup import keep_first, latest_per_key
 from supplyspark.plans import cleaning
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import RAW_SCHEMAS
-from supplyspark.streaming.landing import (
-    earlier_output, read_landing, read_output, run_to_end, write_batch,
-)
+from supplyspark.streaming.landing import read_landing, read_output, run_to_end, write_batch
 
 BatchHook = Callable[[int], None] | None
 
 
 def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str, output: str, checkpoint: str,
-                   keep: Callable[[DataFrame], DataFrame] | None = None, on_batch: BatchHook = None) -> DataFrame:
+                   keep: Callable[[DataFrame], DataFrame] | None = None,
+                   stop_after_batches: int | None = None) -> DataFrame:
     """Appends each ``key`` once to ``output``: its earliest-landed row passing ``keep``.
 
-    Within a batch the row with the smallest IngestedAt wins; against earlier
-    batches an anti-join on the key drops ids already written. Files land in
-    IngestedAt order, so the first arrival is the earliest IngestedAt row.
+    A keyed state (one flag per id, in Spark's state store, so its size
+    grows with the number of ids and it is checkpointed with the query)
+    remembers which ids were emitted. Within a batch the row with the
+    smallest IngestedAt wins (remaining ties by the other columns, nulls
+    first); files land in IngestedAt order, so that is the first arrival.
+    Output goes to the Parquet file sink, whose commit log makes appends
+    exactly-once across restarts.
     """
     schema = RAW_SCHEMAS[table]
-    stream = read_landing(spark, landing_dir, schema)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = keep(batch) if keep is not None else batch
-        first = keep_first(rows, [key], "IngestedAt", drop_order=False).select(*schema.fieldNames())
-        seen = earlier_output(spark, output, batch_id)
-        if seen is not None:
-            first = first.join(seen.select(key), key, "left_anti")
-        write_batch(first, output, batch_id)
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    run_to_end(stream.writeStream.foreachBatch(process), checkpoint)
+    rows = read_landing(spark, landing_dir, schema)
+    if keep is not None:
+        rows = keep(rows)
+    order = ["IngestedAt", *[c for c in schema.fieldNames() if c not in (key, "IngestedAt")]]
+
+    # Defined here so that it travels to the Python workers by value.
+    def emit_first(_key, frames, state):
+        import pandas as pd
+
+        if state.exists:
+            return
+        rows = [f for f in frames if len(f)]
+        if not rows:
+            return
+        batch = rows[0] if len(rows) == 1 else pd.concat(rows, ignore_index=True)
+        if len(batch) > 1:
+            batch = batch.sort_values(order, na_position="first", kind="mergesort").iloc[:1]
+        state.update((True,))
+        yield batch
+
+    firsts = rows.groupBy(key).applyInPandasWithState(
+        emit_first,
+        outputStructType=schema, stateStructType="emitted boolean", outputMode="append",
+        timeoutConf="NoTimeout")
+    run_to_end(firsts.writeStream.format("parquet").outputMode("append"), checkpoint,
+               stop_after_batches, path=output)
     return read_output(spark, output, schema)
 
 
@@ -59,20 +75,21 @@ def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFram
 
 
 def stream_order_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                       on_batch: BatchHook = None) -> DataFrame:
+                       stop_after_batches: int | None = None) -> DataFrame:
     """One row per OrderID, the first to land; later corrections are not applied."""
-    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint, on_batch=on_batch)
+    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
+                          stop_after_batches=stop_after_batches)
 
 
 def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                         lateness_days: int = 3, on_batch: BatchHook = None) -> DataFrame:
+                         lateness_days: int = 3, stop_after_batches: int | None = None) -> DataFrame:
     """Daily orders, units and revenue from on-time, deduplicated order rows.
 
     A row is on time when it lands before midnight ``lateness_days`` after its
     order day; each order counts once, with its earliest on-time row.
     """
     kept = first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          keep=_arrived_before("OrderDate", lateness_days), on_batch=on_batch)
+                          keep=_arrived_before("OrderDate", lateness_days), stop_after_batches=stop_after_batches)
     revenue = F.when(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull(),
                      F.col("Quantity") * F.col("UnitPrice"))
     return kept.groupBy("OrderDate").agg(
@@ -81,10 +98,10 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, che
 
 
 def stream_shipments_by_warehouse_day(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                                      lateness_days: int = 30, on_batch: BatchHook = None) -> DataFrame:
+                                      lateness_days: int = 30, stop_after_batches: int | None = None) -> DataFrame:
     """Shipments and delivered shipments per (ship day, warehouse), late rows dropped."""
     kept = first_arrivals(spark, landing_dir, "raw_shipments", "ShipmentID", output, checkpoint,
-                          keep=_arrived_before("ShipDate", lateness_days), on_batch=on_batch)
+                          keep=_arrived_before("ShipDate", lateness_days), stop_after_batches=stop_after_batches)
     return kept.groupBy("ShipDate", "WarehouseID").agg(
         F.count(F.lit(1)).alias("Shipments"), F.count("DeliveryDate").alias("Delivered"))
 

@@ -28,25 +28,36 @@ def batch_path(output: str, batch_id: int) -> str:
     return f"{output.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def earlier_output(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None before the first batch."""
-    if not files.exists(spark, output):
-        return None
-    return spark.read.parquet(output).filter(F.col(BATCH_COL) < batch_id)
-
-
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(output, batch_id))
 
 
-def run_to_end(stream_writer, checkpoint: str) -> None:
-    """Runs a query until the landed files are processed, then stops it."""
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_to_end(stream_writer, checkpoint: str, stop_after_batches: int | None = None,
+               path: str | None = None) -> None:
+    """Runs a query over the files landed so far, then stops.
+
+    With ``stop_after_batches`` the query is stopped from outside once that
+    many batches have completed, as an operator or a failure would stop it;
+    running again with the same checkpoint resumes where it left off.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = writer.start(path) if path is not None else writer.start()
+    if stop_after_batches is None:
+        query.awaitTermination()
+        return
+    while query.isActive:
+        done = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+        if done >= stop_after_batches:
+            query.stop()
+            break
+        query.awaitTermination(0.1)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def read_output(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The rows written so far, without the batch column."""
     if not files.exists(spark, output):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(output).drop(BATCH_COL).select(*schema.fieldNames())
+    out = spark.read.parquet(output)
+    return (out.drop(BATCH_COL) if BATCH_COL in out.columns else out).select(*schema.fieldNames())
