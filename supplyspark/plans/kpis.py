@@ -32,12 +32,18 @@ def _money(col) -> F.Column:
 
 # ---------------------------------------------------------------- fact views
 
-def orders_view(star: dict[str, DataFrame]) -> DataFrame:
-    """Order fact rows with customer and product attributes and the order day."""
-    cust = star["dim_customer"].select("CustomerKey", "CustomerID", "Segment", "Region")
-    prod = star["dim_product"].select("ProductKey", "ProductID", "Category")
-    return (star["fact_orders"].join(cust, "CustomerKey").join(prod, "ProductKey")
-            .withColumn("OrderDate", date_from_key(F.col("OrderDateKey"))))
+def orders_view(star: dict[str, DataFrame], customer: bool = True, product: bool = True) -> DataFrame:
+    """Order fact rows with the order day and, as asked, customer and product attributes.
+
+    Every fact row has both keys (the load joins them in), so leaving a
+    dimension out changes no row, only saves its join.
+    """
+    view = star["fact_orders"]
+    if customer:
+        view = view.join(star["dim_customer"].select("CustomerKey", "CustomerID", "Segment", "Region"), "CustomerKey")
+    if product:
+        view = view.join(star["dim_product"].select("ProductKey", "ProductID", "Category"), "ProductKey")
+    return view.withColumn("OrderDate", date_from_key(F.col("OrderDateKey")))
 
 
 def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
@@ -57,14 +63,14 @@ def _in_period(key_col: str, start: dt.date, end: dt.date) -> F.Column:
 # ------------------------------------------------------------ revenue KPIs
 
 def revenue_by_month_category(star) -> DataFrame:
-    o = orders_view(star)
+    o = orders_view(star, customer=False)
     return o.groupBy(year_month(F.col("OrderDate")).alias("YearMonth"), "Category").agg(
         F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
         _money("Revenue").alias("Revenue"))
 
 
 def revenue_rollup_region_segment(star) -> DataFrame:
-    o = orders_view(star)
+    o = orders_view(star, product=False)
     g = o.rollup("Region", "Segment").agg(
         F.count(F.lit(1)).alias("Orders"), _money("Revenue").alias("Revenue"),
         F.grouping_id().alias("_level"))
@@ -83,7 +89,7 @@ def revenue_by_weekday(star) -> DataFrame:
 
 def revenue_by_customer(star) -> DataFrame:
     """Per customer totals; the partial aggregate absorbs a customer with many orders."""
-    o = orders_view(star)
+    o = orders_view(star, product=False)
     return o.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
         _money("Revenue").alias("Revenue"), F.min("OrderDate").alias("FirstOrderDate"),
@@ -105,7 +111,7 @@ def _top_n(df: DataFrame, part: str, order: list, n: int) -> DataFrame:
 
 
 def top_customers_by_revenue(star, n: int = 10) -> DataFrame:
-    o = orders_view(star)
+    o = orders_view(star, product=False)
     per = o.groupBy("Region", "CustomerID").agg(_money("Revenue").alias("Revenue"),
                                                  F.count(F.lit(1)).alias("Orders"))
     top = _top_n(per, "Region", [F.col("Revenue").desc(), F.col("CustomerID").asc()], n)
@@ -113,7 +119,7 @@ def top_customers_by_revenue(star, n: int = 10) -> DataFrame:
 
 
 def top_products_per_category(star, n: int = 5) -> DataFrame:
-    o = orders_view(star)
+    o = orders_view(star, customer=False)
     per = o.groupBy("Category", "ProductID").agg(F.sum("Quantity").cast("long").alias("Units"),
                                                   _money("Revenue").alias("Revenue"))
     top = _top_n(per, "Category", [F.col("Units").desc(), F.col("Revenue").desc(), F.col("ProductID").asc()], n)
@@ -203,14 +209,14 @@ def executive_overview_monthly(spark: SparkSession, star, start: dt.date = REPOR
 
 def approx_distinct_customers_by_month(star, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ordering customers per month."""
-    o = orders_view(star)
+    o = orders_view(star, product=False)
     return o.groupBy(year_month(F.col("OrderDate")).alias("YearMonth")).agg(
         F.approx_count_distinct("CustomerID", rsd).cast("double").alias("EstimatedCustomers"))
 
 
 def approx_order_value_quantiles_by_category(star, accuracy: int = 10000) -> DataFrame:
     """Quartiles of order revenue per category from mergeable quantile sketches."""
-    o = orders_view(star)
+    o = orders_view(star, customer=False)
     q = F.percentile_approx("Revenue", [0.25, 0.5, 0.75], accuracy)
     g = o.groupBy("Category").agg(F.count(F.lit(1)).alias("Orders"), q.alias("_q"))
     return g.select("Category", "Orders", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)

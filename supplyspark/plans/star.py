@@ -1,10 +1,12 @@
 """Star schema: dimensions, calendar and the three fact loads with their rejects.
 
-Fact builders return two DataFrames: the loadable rows (without the fact's own
+Fact builders return two DataFrames: the loaded rows (without the fact's own
 surrogate key, which the table store numbers when it writes them) and the
-rejected cleaned rows with the first reason that applies. Existence of a
-dimension row is tested against the distinct ids of that dimension, so a
-rejected row is counted once however many dimension rows share its id.
+rejected cleaned rows with the first reason that applies. Loaded rows come
+from inner joins to the dimensions plus row filters, which is exactly the set
+of rows with no reject reason. For the rejects, existence of a dimension row
+is tested against the distinct ids of that dimension, so a rejected row is
+counted once however many dimension rows share its id.
 """
 
 from __future__ import annotations
@@ -89,7 +91,9 @@ def fact_orders(orders: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
          "missing measure"),
     ]).alias("Reason")
     flagged = flagged.select(*orders.columns, reason)
-    loaded = (flagged.filter(F.col("Reason").isNull())
+    loadable = (in_range(F.col("OrderDate"), rules.calendar_start, rules.calendar_end)
+                & F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull() & F.col("Revenue").isNotNull())
+    loaded = (orders.filter(loadable)
               .join(dim_cust.select("CustomerID", "CustomerKey"), "CustomerID")
               .join(dim_prod.select("ProductID", "ProductKey"), "ProductID"))
     fact = loaded.select("OrderID", date_key(F.col("OrderDate")).cast("int").alias("OrderDateKey"),
@@ -123,9 +127,10 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
         (~dates_ok, "date outside calendar"),
     ]).alias("Reason")
     flagged = flagged.select(*shipments.columns, "CarrierKey", reason)
-    loaded = (flagged.filter(F.col("Reason").isNull())
-              .join(fact_ord.select("OrderID", "OrderKey"), "OrderID")
-              .join(F.broadcast(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID"))
+    loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
+              .join(F.broadcast(carriers), "_ck")
+              .join(F.broadcast(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
+              .join(fact_ord.select("OrderID", "OrderKey"), "OrderID"))
     fact = loaded.select(
         "ShipmentID", "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
         date_key(F.col("DeliveryDate")).cast("int").alias("DeliveryDateKey"), "WarehouseKey", "CarrierKey",
@@ -156,7 +161,9 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
         (F.col("StockQuantity").isNull(), "missing measure"),
     ]).alias("Reason")
     flagged = flagged.select(*inventory.columns, reason)
-    loaded = (flagged.filter(F.col("Reason").isNull())
+    loadable = (in_range(F.col("InventoryDate"), rules.calendar_start, rules.calendar_end)
+                & F.col("StockQuantity").isNotNull())
+    loaded = (inventory.filter(loadable)
               .join(dim_prod.select("ProductID", "ProductKey"), "ProductID")
               .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID")
               .join(F.broadcast(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID"))
