@@ -43,7 +43,8 @@ def orders_view(star: dict[str, DataFrame], customer: bool = True, product: bool
         view = view.join(star["dim_customer"].select("CustomerKey", "CustomerID", "Segment", "Region"), "CustomerKey")
     if product:
         view = view.join(star["dim_product"].select("ProductKey", "ProductID", "Category"), "ProductKey")
-    return view.withColumn("OrderDate", date_from_key(F.col("OrderDateKey")))
+    return (view.withColumn("OrderDate", date_from_key(F.col("OrderDateKey")))
+            .withColumn("YearMonth", year_month(F.col("OrderDate"))))
 
 
 def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
@@ -52,7 +53,8 @@ def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
     wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID", "WarehouseName",
                                       F.col("Region").alias("WarehouseRegion"))
     return (star["fact_shipments"].join(F.broadcast(car), "CarrierKey").join(F.broadcast(wh), "WarehouseKey")
-            .withColumn("ShipDate", date_from_key(F.col("ShipDateKey"))))
+            .withColumn("ShipDate", date_from_key(F.col("ShipDateKey")))
+            .withColumn("YearMonth", year_month(F.col("ShipDate"))))
 
 
 def _in_period(key_col: str, start: dt.date, end: dt.date) -> F.Column:
@@ -60,21 +62,133 @@ def _in_period(key_col: str, start: dt.date, end: dt.date) -> F.Column:
     return F.col(key_col).between(int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d")))
 
 
+# ------------------------------------------------------------ generic KPIs
+# Each takes the grouping columns ``by`` (any columns of the fact view) and
+# returns one row per group present; an empty ``by`` gives company totals.
+
+def total_revenue(star, by: list[str], rollup: bool = False) -> DataFrame:
+    """Orders, units and revenue per ``by``; with ``rollup``, subtotals and a total too."""
+    need_c = any(c in ("CustomerID", "Segment", "Region") for c in by)
+    need_p = any(c in ("ProductID", "Category") for c in by)
+    o = orders_view(star, customer=need_c, product=need_p)
+    grouped = o.rollup(*by) if rollup else o.groupBy(*by)
+    aggs = [F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
+            _money("Revenue").alias("Revenue")]
+    return grouped.agg(*aggs, F.grouping_id().alias("GroupingLevel")) if rollup else grouped.agg(*aggs)
+
+
+def on_time_delivery(star, by: list[str]) -> DataFrame:
+    """Shipments, on-time shipments, on-time percentage and mean transit days per ``by``."""
+    g = shipments_view(star).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("Shipments"), F.sum("OnTimeFlag").cast("long").alias("OnTime"),
+        F.avg("DeliveryDays").alias("AvgDeliveryDays"))
+    return g.select(*by, "Shipments", "OnTime", percent(F.col("OnTime"), F.col("Shipments")).alias("OnTimePct"),
+                    "AvgDeliveryDays")
+
+
+def shipment_performance(star, by: list[str]) -> DataFrame:
+    """Shipments, late shipments, mean and nearest-rank 90th-percentile transit days and
+    mean days from order to shipping, per ``by``.
+
+    The percentile is exact: Spark keeps one count per distinct transit time,
+    a handful of values whatever the number of shipments.
+    """
+    orders = star["fact_orders"].select("OrderKey", "OrderDateKey")
+    s = shipments_view(star).join(orders, "OrderKey")
+    to_ship = F.datediff(F.col("ShipDate"), date_from_key(F.col("OrderDateKey")))
+    return s.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("Shipments"), F.count_if(F.col("OnTimeFlag") == 0).alias("Late"),
+        F.avg("DeliveryDays").alias("AvgDeliveryDays"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY DeliveryDays)").cast("int").alias("P90DeliveryDays"),
+        F.avg(to_ship).alias("AvgDaysToShip"))
+
+
+def supplier_lead_time(dim_sup: DataFrame, by: list[str]) -> DataFrame:
+    """Suppliers, rows, mean, exact median and longest lead time per ``by``."""
+    return dim_sup.groupBy(*by).agg(
+        F.count_distinct("SupplierID").alias("Suppliers"), F.count(F.lit(1)).alias("Rows"),
+        F.avg("LeadTimeDays").alias("AvgLeadTime"), F.median("LeadTimeDays").cast("double").alias("MedianLeadTime"),
+        F.max("LeadTimeDays").alias("MaxLeadTime"))
+
+
+def inventory_turnover(star, inventory: DataFrame, start: dt.date, end: dt.date, by: list[str]) -> DataFrame:
+    """Units sold, average stock, turnover and days of inventory per ``by`` over [start, end].
+
+    ``by`` is a subset of (WarehouseID, ProductID). Average stock is the mean
+    level of each (warehouse, product) over the period's snapshots, summed;
+    units sold are order-fact quantities in the period (per product when
+    ``by`` has ProductID; per warehouse, through the shipments of each order,
+    counted once per warehouse).
+    """
+    stock = pair_average_stock(inventory, start, end).groupBy(*by).agg(F.sum("_avg").alias("AvgStock"))
+    orders = star["fact_orders"].filter(_in_period("OrderDateKey", start, end))
+    if "WarehouseID" in by:
+        wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
+        moved = star["fact_shipments"].filter(_in_period("ShipDateKey", start, end)) \
+            .join(F.broadcast(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct() \
+            .join(star["fact_orders"].select("OrderKey", "ProductKey", "Quantity"), "OrderKey")
+    else:
+        moved = orders
+    if "ProductID" in by:
+        moved = moved.join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
+    units = moved.groupBy(*by).agg(F.sum("Quantity").alias("_units"))
+    if by:
+        j = stock.join(units, by, "left")
+    else:
+        both = stock.select("AvgStock", F.lit(None).cast("long").alias("_units")).unionByName(
+            units.select(F.lit(None).cast("double").alias("AvgStock"), "_units"))
+        j = both.agg(F.max("AvgStock").alias("AvgStock"), F.max("_units").alias("_units"))
+    j = j.withColumn("Units", F.coalesce("_units", F.lit(0)).cast("long"))
+    return j.select(*by, "Units", "AvgStock", *_turnover("Units", "AvgStock", (end - start).days + 1))
+
+
+def period_to_date(daily: DataFrame, day: str, measure: str, periods: dict[str, list], by: list[str] = ()) -> DataFrame:
+    """Running totals of ``measure`` from the start of each period through each day.
+
+    ``periods`` maps an output name to the columns that identify the period
+    (such as year and month); windows are partitioned by ``by`` and the period,
+    so none holds more than one period of days.
+    """
+    out = [F.col(c) for c in daily.columns]
+    for name, cols in periods.items():
+        w = Window.partitionBy(*by, *cols).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+        out.append(F.sum(measure).over(w).alias(name))
+    return daily.select(*out)
+
+
+def period_over_period(monthly: DataFrame, measure: str, offsets: dict[str, int], by: list[str] = (),
+                       base: DataFrame | None = None) -> DataFrame:
+    """Adds ``measure`` of earlier months: ``offsets`` maps a column name to months back.
+
+    Rows are those of ``base`` (default ``monthly``), such as a spine of every
+    month in a report range, each with the measure ``months`` months earlier.
+
+    ``monthly`` has a MonthIndex column (see
+    :func:`supplyspark.operators.periods.month_index`). The lookup is a join on
+    the shifted month, so a month without rows reads as missing rather than
+    shifting the comparison, as a row-based lag would.
+    """
+    out = base if base is not None else monthly
+    for name, months in offsets.items():
+        prior = monthly.select(*by, (F.col("MonthIndex") + months).alias("MonthIndex"), F.col(measure).alias(name))
+        out = out.join(prior, [*by, "MonthIndex"], "left")
+    return out
+
+
+def rolling_total(daily: DataFrame, day: str, measures: list[str], days: int, by: list[str] = ()) -> DataFrame:
+    """Totals of ``measures`` over the trailing ``days`` calendar days, per ``by`` and day."""
+    return trailing_sums(daily, list(by), day, measures, days)
+
+
 # ------------------------------------------------------------ revenue KPIs
 
 def revenue_by_month_category(star) -> DataFrame:
-    o = orders_view(star, customer=False)
-    return o.groupBy(year_month(F.col("OrderDate")).alias("YearMonth"), "Category").agg(
-        F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
-        _money("Revenue").alias("Revenue"))
+    return total_revenue(star, ["YearMonth", "Category"])
 
 
 def revenue_rollup_region_segment(star) -> DataFrame:
-    o = orders_view(star, product=False)
-    g = o.rollup("Region", "Segment").agg(
-        F.count(F.lit(1)).alias("Orders"), _money("Revenue").alias("Revenue"),
-        F.grouping_id().alias("_level"))
-    level = (F.when(F.col("_level") == 0, "region_segment").when(F.col("_level") == 1, "region")
+    g = total_revenue(star, ["Region", "Segment"], rollup=True)
+    level = (F.when(F.col("GroupingLevel") == 0, "region_segment").when(F.col("GroupingLevel") == 1, "region")
              .otherwise("all"))
     return g.select(level.alias("Level"), "Region", "Segment", "Orders", "Revenue")
 
@@ -142,13 +256,9 @@ def revenue_period_to_date(spark: SparkSession, star, start: dt.date = REPORT_ST
     days = day_spine(spark, start, end).join(daily, "FullDate", "left") \
         .select("FullDate", F.coalesce("DayRevenue", F.lit(0)).cast(MONEY_SUM).alias("DayRevenue"))
 
-    def to_date(*period):
-        w = Window.partitionBy(*period).orderBy("FullDate").rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("DayRevenue").over(w).cast(MONEY_SUM)
-
     y, q, m = F.year("FullDate"), F.quarter("FullDate"), F.month("FullDate")
-    return days.select("FullDate", "DayRevenue", to_date(y, m).alias("MTD"), to_date(y, q).alias("QTD"),
-                       to_date(y).alias("YTD"))
+    totals = period_to_date(days, "FullDate", "DayRevenue", {"MTD": [y, m], "QTD": [y, q], "YTD": [y]})
+    return totals.select("FullDate", "DayRevenue", *[F.col(c).cast(MONEY_SUM).alias(c) for c in ("MTD", "QTD", "YTD")])
 
 
 def revenue_period_over_period(spark: SparkSession, star, start: dt.date = REPORT_START,
@@ -162,11 +272,7 @@ def revenue_period_over_period(spark: SparkSession, star, start: dt.date = REPOR
         .agg(F.sum("Revenue").alias("_rev"))
     spine = month_spine(spark, start, end)
 
-    def at(offset: int, name: str) -> DataFrame:
-        return monthly.select((F.col("MonthIndex") + offset).alias("MonthIndex"), F.col("_rev").alias(name))
-
-    j = spine.join(at(0, "_cur"), "MonthIndex", "left").join(at(1, "_pm"), "MonthIndex", "left") \
-        .join(at(12, "_py"), "MonthIndex", "left")
+    j = period_over_period(monthly, "_rev", {"_cur": 0, "_pm": 1, "_py": 12}, base=spine)
     cur, pm, py = (F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM) for c in ("_cur", "_pm", "_py"))
     out = j.select("YearMonth", cur.alias("Revenue"), pm.alias("PrevMonthRevenue"), py.alias("PrevYearRevenue"))
 
@@ -184,7 +290,7 @@ def rolling_30_day_revenue(spark: SparkSession, star, start: dt.date = REPORT_ST
                            end: dt.date = REPORT_END, days: int = 30) -> DataFrame:
     daily = _daily_revenue(star).filter(
         F.col("FullDate").between(F.lit(start - dt.timedelta(days=days - 1)), F.lit(end)))
-    rolled = trailing_sums(daily, [], "FullDate", ["DayRevenue", "DayOrders"], days)
+    rolled = rolling_total(daily, "FullDate", ["DayRevenue", "DayOrders"], days)
     return day_spine(spark, start, end).join(rolled, "FullDate", "left").select(
         "FullDate", F.coalesce("DayRevenue", F.lit(0)).cast(MONEY_SUM).alias("Revenue30"),
         F.coalesce("DayOrders", F.lit(0)).cast("long").alias("Orders30"))
@@ -226,31 +332,15 @@ def approx_order_value_quantiles_by_category(star, accuracy: int = 10000) -> Dat
 # ----------------------------------------------------------- delivery KPIs
 
 def on_time_delivery_by_month(star) -> DataFrame:
-    s = star["fact_shipments"]
-    g = s.groupBy(year_month(date_from_key(F.col("ShipDateKey"))).alias("YearMonth")).agg(
-        F.count(F.lit(1)).alias("Shipments"), F.sum("OnTimeFlag").cast("long").alias("OnTime"))
-    return g.select("*", percent(F.col("OnTime"), F.col("Shipments")).alias("OnTimePct"))
+    return on_time_delivery(star, ["YearMonth"]).select("YearMonth", "Shipments", "OnTime", "OnTimePct")
 
 
 def on_time_delivery_by_warehouse(star) -> DataFrame:
-    s = shipments_view(star)
-    g = s.groupBy("WarehouseID", "WarehouseName", "WarehouseRegion").agg(
-        F.count(F.lit(1)).alias("Shipments"), F.sum("OnTimeFlag").cast("long").alias("OnTime"),
-        F.avg("DeliveryDays").alias("AvgDeliveryDays"))
-    return g.select("WarehouseID", "WarehouseName", "WarehouseRegion", "Shipments", "OnTime",
-                    percent(F.col("OnTime"), F.col("Shipments")).alias("OnTimePct"), "AvgDeliveryDays")
+    return on_time_delivery(star, ["WarehouseID", "WarehouseName", "WarehouseRegion"])
 
 
 def shipment_performance_by_carrier(star) -> DataFrame:
-    """Per carrier: counts, late shipments, mean and nearest-rank P90 transit, days to ship."""
-    orders = star["fact_orders"].select("OrderKey", "OrderDateKey")
-    s = shipments_view(star).join(orders, "OrderKey")
-    to_ship = F.datediff(F.col("ShipDate"), date_from_key(F.col("OrderDateKey")))
-    return s.groupBy("CarrierName").agg(
-        F.count(F.lit(1)).alias("Shipments"), F.count_if(F.col("OnTimeFlag") == 0).alias("Late"),
-        F.avg("DeliveryDays").alias("AvgDeliveryDays"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY DeliveryDays)").cast("int").alias("P90DeliveryDays"),
-        F.avg(to_ship).alias("AvgDaysToShip"))
+    return shipment_performance(star, ["CarrierName"])
 
 
 def approx_transit_percentiles_by_carrier(star, accuracy: int = 10000) -> DataFrame:
@@ -276,7 +366,7 @@ def rolling_28_day_on_time_by_carrier(star, days: int = 28) -> DataFrame:
     s = shipments_view(star)
     daily = s.groupBy("CarrierName", "ShipDate").agg(F.count(F.lit(1)).alias("Shipments28"),
                                                      F.sum("OnTimeFlag").alias("OnTime28"))
-    rolled = trailing_sums(daily, ["CarrierName"], "ShipDate", ["Shipments28", "OnTime28"], days)
+    rolled = rolling_total(daily, "ShipDate", ["Shipments28", "OnTime28"], days, by=["CarrierName"])
     present = daily.select("CarrierName", "ShipDate")
     out = present.join(rolled, ["CarrierName", "ShipDate"])
     return out.select("CarrierName", F.col("ShipDate").alias("FullDate"), F.col("Shipments28").cast("long"),
@@ -397,13 +487,8 @@ def _turnover(units: str, stock: str, days_in_period: int | F.Column) -> list:
 
 
 def inventory_turnover_by_product(star, inventory: DataFrame, year: int = 2024) -> DataFrame:
-    start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    stock = pair_average_stock(inventory, start, end).groupBy("ProductID").agg(F.sum("_avg").alias("AvgStock"))
-    sold = star["fact_orders"].filter(_in_period("OrderDateKey", start, end)) \
-        .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey") \
-        .groupBy("ProductID").agg(F.sum("Quantity").alias("_units"))
-    j = stock.join(sold, "ProductID", "left").withColumn("UnitsSold", F.coalesce("_units", F.lit(0)).cast("long"))
-    return j.select("ProductID", "UnitsSold", "AvgStock", *_turnover("UnitsSold", "AvgStock", (end - start).days + 1))
+    t = inventory_turnover(star, inventory, dt.date(year, 1, 1), dt.date(year, 12, 31), ["ProductID"])
+    return t.withColumnRenamed("Units", "UnitsSold")
 
 
 def inventory_turnover_by_year(spark: SparkSession, star, inventory: DataFrame, first: int = 2022,
@@ -422,16 +507,8 @@ def inventory_turnover_by_year(spark: SparkSession, star, inventory: DataFrame,
 
 
 def inventory_turnover_by_warehouse(star, inventory: DataFrame, year: int = 2024) -> DataFrame:
-    start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    stock = pair_average_stock(inventory, start, end).groupBy("WarehouseID").agg(F.sum("_avg").alias("AvgStock"))
-    wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
-    shipped = star["fact_shipments"].filter(_in_period("ShipDateKey", start, end)) \
-        .join(F.broadcast(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct() \
-        .join(star["fact_orders"].select("OrderKey", "Quantity"), "OrderKey") \
-        .groupBy("WarehouseID").agg(F.sum("Quantity").alias("_u"))
-    j = stock.join(shipped, "WarehouseID", "left").withColumn("UnitsShipped", F.coalesce("_u", F.lit(0)).cast("long"))
-    return j.select("WarehouseID", "UnitsShipped", "AvgStock",
-                    *_turnover("UnitsShipped", "AvgStock", (end - start).days + 1))
+    t = inventory_turnover(star, inventory, dt.date(year, 1, 1), dt.date(year, 12, 31), ["WarehouseID"])
+    return t.withColumnRenamed("Units", "UnitsShipped")
 
 
 def average_stock_by_warehouse_month(inventory: DataFrame) -> DataFrame:
@@ -464,10 +541,7 @@ def supplier_fanout_report(inventory: DataFrame, dim_sup: DataFrame) -> DataFram
 # ------------------------------------------------------------ supplier KPIs
 
 def supplier_lead_time_by_country(dim_sup: DataFrame) -> DataFrame:
-    return dim_sup.groupBy("Country").agg(
-        F.count_distinct("SupplierID").alias("Suppliers"), F.count(F.lit(1)).alias("Rows"),
-        F.avg("LeadTimeDays").alias("AvgLeadTime"), F.median("LeadTimeDays").cast("double").alias("MedianLeadTime"),
-        F.max("LeadTimeDays").alias("MaxLeadTime"))
+    return supplier_lead_time(dim_sup, ["Country"])
 
 
 def supplier_risk_score(star, inventory: DataFrame, weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> DataFrame:

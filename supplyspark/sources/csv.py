@@ -8,6 +8,7 @@ fields, dates are ``yyyy-MM-dd`` and timestamps keep microseconds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -30,9 +31,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a header CSV folder against a declared schema, failing on malformed rows."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Reads a header CSV folder against a declared schema, failing on malformed rows.
+
+    Columns bind by name to the schema's types (dates as yyyy-MM-dd). Extra
+    ``null_tokens`` (such as ``"NA"`` or ``"n/a"``) are read as null in text
+    columns; an empty field is always null.
+    """
     opts = dict(CSV_OPTIONS, mode="FAILFAST", enforceSchema="true")
     opts.pop("quoteAll")
     opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    if not null_tokens:
+        return df
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.when(F.col(c).isin(*null_tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
+                       if c in text else F.col(c) for c in df.columns])

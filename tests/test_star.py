@@ -79,3 +79,24 @@ def test_integrity_report_flags_only_data_nulls(spark, data_root):
     report = Warehouse(spark, f"{data_root}/odd").table("integrity_report")
     bad_keys = report.filter("Check = 'unique key' AND Violations > 0 AND ColumnName LIKE '%Key'").count()
     assert bad_keys == 0
+
+
+def test_generic_kpis_agree_with_reports(spark, data_root):
+    import datetime as dt
+
+    from supplyspark.plans import kpis
+
+    source = f"{data_root}/sf0.001"
+    w = Warehouse(spark, source)
+    star = {n: w.table(n) for n in ("fact_orders", "fact_shipments", "dim_customer", "dim_product",
+                                    "dim_warehouse", "dim_carrier")}
+    inventory = w.table("clean_inventory")
+    total = kpis.total_revenue(star, []).first()
+    by_customer = JOBS["revenue_by_customer"](spark, source).agg(F.sum("Revenue"), F.sum("Orders")).first()
+    assert (total.Revenue, total.Orders) == (by_customer[0], by_customer[1])
+    company = kpis.inventory_turnover(star, inventory, dt.date(2024, 1, 1), dt.date(2024, 12, 31), []).first()
+    year = JOBS["inventory_turnover_by_year"](spark, source).filter("Year = 2024").first()
+    assert company.Units == year.UnitsSold
+    assert abs(company.AvgStock - year.AvgStock) < 1e-6
+    everything = kpis.on_time_delivery(star, []).first()
+    assert everything.Shipments == star["fact_shipments"].count()
