@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-_SPLIT = "_key_split"
-_ROWID = "_key_rowid"
+_FILE = "_key_file"
+_ROW = "_key_row"
 
 
 def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
     """Adds ``key`` numbering the rows of ``staged`` start..start+N-1, as the first column.
 
-    ``staged`` must be a plain scan of a written table: the split a row is read
-    in and its position there are then fixed, so two passes over the files see
-    the same numbering even if tasks are retried. One pass counts the rows per
-    split; a running sum over those counts (one row per split, a few thousand
-    even for very large tables) gives each split its offset, which is broadcast
-    back to the scan. No shuffle of the rows themselves, and no single task
-    sees more than its own split.
+    ``staged`` must be a plain scan of a written Parquet table. A row's
+    position is its file and its index within the file (Parquet's row-index
+    metadata), which stays the same however the files are split into tasks,
+    however many executors there are and however often a task is retried.
+    One pass counts rows per file; a running sum over those counts (one row
+    per file, so small even for very large tables) gives each file its
+    offset, which is broadcast back to the scan. No shuffle of the rows
+    themselves, and no task sees more than its own split.
     """
     cols = staged.columns
-    tagged = staged.select(
-        F.spark_partition_id().alias(_SPLIT), F.monotonically_increasing_id().alias(_ROWID), *cols)
-    counts = tagged.groupBy(_SPLIT).agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy(_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_SPLIT, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    position = F.col(_ROWID) - F.shiftleft(F.col(_SPLIT).cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets), _SPLIT)
-            .select((F.col("_offset") + position + F.lit(start)).cast("long").alias(key), *cols))
+    located = staged.select(F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW),
+                            *cols)
+    counts = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    running = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_FILE, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
+    return (located.join(F.broadcast(offsets), _FILE)
+            .select((F.col("_offset") + F.col(_ROW) + F.lit(start)).cast("long").alias(key), *cols))

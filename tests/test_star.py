@@ -63,16 +63,23 @@ def test_facts_by_natural_ids(spark, data_root, folder):
                StockLevel AS StockQuantity, ReorderPoint AS ReorderLevel FROM fi"""))
 
 
-def test_keys_do_not_depend_on_split_count(spark, tmp_path):
+def test_keys_do_not_depend_on_file_or_split_count(spark, tmp_path):
     from supplyspark.operators.keys import with_dense_key
 
-    df = spark.range(0, 5000).withColumn("v", F.col("id") % 7)
+    df = spark.range(0, 50000).withColumn("v", F.col("id") % 7)
     for parts in (1, 3, 17):
         path = str(tmp_path / f"p{parts}")
-        df.repartition(parts).write.parquet(path)
-        keyed = with_dense_key(spark.read.parquet(path), "k")
-        _assert_dense(keyed, "k")
-        assert keyed.select("id").distinct().count() == 5000
+        df.repartition(parts).write.option("parquet.block.size", 64 * 1024).parquet(path)
+        previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        keys = {}
+        for split_bytes in ("128m", "96k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+            keyed = with_dense_key(spark.read.parquet(path), "k")
+            _assert_dense(keyed, "k")
+            keys[split_bytes] = {r.id: r.k for r in keyed.select("id", "k").collect()}
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        assert keys["128m"] == keys["96k"]
+        assert len(keys["128m"]) == 50000
 
 
 def test_integrity_report_flags_only_data_nulls(spark, data_root):
