@@ -1,0 +1,64 @@
+"""Deterministic defect injection for testing the cleaning rules at any scale.
+
+Each injector takes any DataFrame and decides row by row from a uniform value
+hashed from a seed, a tag and the row's id columns, so the same rows are hit
+whatever the partitioning, the number of executors or task retries. They are
+how known defects (repeats, label variants, missing values, inverted dates)
+are planted in clean data to check that cleaning and profiling find them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, functions as F
+
+
+def uniform(seed: int, tag: str, *ids: Column) -> Column:
+    """A value in [0, 1) from the first 32 bits of md5("seed:tag:id...")."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), *[F.coalesce(c.cast("string"), F.lit("")) for c in ids])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def inject_nulls(df: DataFrame, cols: list[str], rate: float, ids: list[str], seed: int = 42,
+                 tag: str = "nulls") -> DataFrame:
+    """Sets ``cols`` to null together on about ``rate`` of the rows."""
+    hit = uniform(seed, tag, *[F.col(c) for c in ids]) < F.lit(rate)
+    return df.select(*[F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+                       if c in cols else F.col(c) for c in df.columns])
+
+
+def inject_duplicates(df: DataFrame, rate: float, ids: list[str], seed: int = 42, tag: str = "repeat") -> DataFrame:
+    """Appends an exact copy of about ``rate`` of the rows."""
+    return df.unionByName(df.filter(uniform(seed, tag, *[F.col(c) for c in ids]) < F.lit(rate)))
+
+
+def inject_label_variants(df: DataFrame, col: str, variants: dict[str, list[str]], ids: list[str], seed: int = 42,
+                          tag: str = "variant") -> DataFrame:
+    """Replaces each label that has variants by one of them, picked per row."""
+    u = uniform(seed, tag, *[F.col(c) for c in ids])
+    out = None
+    for label, spellings in variants.items():
+        pick = F.element_at(F.array(*[F.lit(v) for v in spellings]),
+                            (F.floor(u * len(spellings)) + 1).cast("int"))
+        cond = F.col(col) == F.lit(label)
+        out = F.when(cond, pick) if out is None else out.when(cond, pick)
+    replaced = F.col(col) if out is None else out.otherwise(F.col(col))
+    return df.withColumn(col, replaced)
+
+
+def inject_inverted_dates(df: DataFrame, start: str, end: str, rate: float, ids: list[str], days: int = 2,
+                          seed: int = 42, tag: str = "invert") -> DataFrame:
+    """On about ``rate`` of the rows with a ``start`` date, moves ``end`` to ``days`` before it."""
+    hit = (uniform(seed, tag, *[F.col(c) for c in ids]) < F.lit(rate)) & F.col(start).isNotNull()
+    return df.withColumn(end, F.when(hit, F.date_sub(F.col(start), days)).otherwise(F.col(end)))
+
+
+def random_timestamp(ids: list[Column], start: dt.date, end: dt.date, seed: int = 42, tag: str = "ts") -> Column:
+    """A timestamp on a hashed day in [start, end] plus 0 to 86,400 seconds (the
+    last second can spill into the next day)."""
+    n_days = (end - start).days + 1
+    day = F.floor(uniform(seed, f"{tag}:day", *ids) * n_days).cast("int")
+    second = F.floor(uniform(seed, f"{tag}:second", *ids) * 86401).cast("long")
+    midnight = F.date_add(F.lit(start), day).cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", second, midnight)

@@ -1,0 +1,52 @@
+"""Planted defects are deterministic, hit the asked share of rows and are repaired by cleaning."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from supplyspark.operators.defects import (
+    inject_duplicates, inject_inverted_dates, inject_label_variants, inject_nulls, random_timestamp, uniform,
+)
+from supplyspark.operators.profile import quality_summary
+from supplyspark.plans.cleaning import clean_shipments
+from supplyspark.sources.raw import read_raw
+
+
+def test_uniform_is_stable_across_partitioning(spark):
+    base = spark.range(0, 20000)
+    a = base.repartition(7).select("id", uniform(1, "t", F.col("id")).alias("u"))
+    b = base.repartition(2).select("id", uniform(1, "t", F.col("id")).alias("u"))
+    assert a.exceptAll(b).count() == 0
+    stats = a.agg(F.min("u"), F.max("u"), F.avg("u")).first()
+    assert 0 <= stats[0] and stats[1] < 1 and abs(stats[2] - 0.5) < 0.02
+
+
+def test_injected_rates(spark):
+    df = spark.range(0, 40000).select(F.col("id").alias("k"), F.lit("x").alias("a"), F.lit(1).alias("b"))
+    nulled = inject_nulls(df, ["a", "b"], 0.1, ["k"])
+    n = nulled.filter(F.col("a").isNull()).count()
+    assert abs(n / 40000 - 0.1) < 0.01
+    assert nulled.filter(F.col("a").isNull() != F.col("b").isNull()).count() == 0
+    doubled = inject_duplicates(df, 0.05, ["k"])
+    assert abs(quality_summary(doubled, "t").first().DuplicateRows / 40000 - 0.05) < 0.01
+
+
+def test_label_variants_and_timestamps(spark):
+    df = spark.range(0, 3000).select(F.col("id").alias("k"), F.lit("North America").alias("Region"))
+    variants = {"North America": ["North America", "NA", "north america"]}
+    spelled = inject_label_variants(df, "Region", variants, ["k"]).groupBy("Region").count().collect()
+    assert {r.Region for r in spelled} == set(variants["North America"])
+    ts = df.select(random_timestamp([F.col("k")], dt.date(2023, 1, 1), dt.date(2024, 12, 31)).alias("t"))
+    r = ts.agg(F.min("t"), F.max("t")).first()
+    assert r[0] >= dt.datetime(2023, 1, 1) and r[1] <= dt.datetime(2025, 1, 1)
+
+
+def test_cleaning_repairs_planted_inversions(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    raw = read_raw(spark, source, "raw_shipments")
+    planted = inject_inverted_dates(raw, "ShipDate", "DeliveryDate", 0.2, ["ShipmentID"])
+    assert planted.filter(F.col("DeliveryDate") < F.col("ShipDate")).count() > 0
+    orders = read_raw(spark, source, "raw_orders").select("OrderID", "OrderDate", "CustomerID")
+    customers = read_raw(spark, source, "raw_customers").select("CustomerID", F.lit("APAC").alias("Region"))
+    cleaned = clean_shipments(planted, orders, customers.distinct())
+    assert cleaned.filter(F.col("DeliveryDate") < F.col("ShipDate")).count() == 0
