@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import pathlib
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -131,6 +133,12 @@ class Warehouse:
         base = root or f"{work_root(spark)}/supplyspark/{source_tag(source_dir)}"
         self.root = f"{base}/{namespace}"
         self.store = TableStore(spark, self.root, input_fingerprint(spark, source_dir, rules), on_write)
+        self._locks: dict[str, threading.Lock] = {}
+        self._locks_guard = threading.Lock()
+
+    def _lock(self, name: str) -> threading.Lock:
+        with self._locks_guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
@@ -139,16 +147,40 @@ class Warehouse:
         return all(self.store.is_done(out, list(step.deps)) for out in step.outputs)
 
     def ensure(self, name: str) -> None:
-        """Builds ``name`` and anything it needs that is missing or stale."""
+        """Builds ``name`` and anything it needs that is missing or stale.
+
+        Safe to call from several threads: each step is built under its own
+        lock, after its inputs, so a table is never built twice at once.
+        """
         step = STEPS[name]
         for dep in step.deps:
             self.ensure(dep)
-        if self._done(step):
+        with self._lock(step.outputs[0]):
+            if self._done(step):
+                return
+            frames = step.build(self)
+            for out in step.outputs:
+                key = STAR_KEYS.get(out) if out != "dim_date" else None
+                self.store.write(out, frames[out], key=key, deps=list(step.deps))
+
+    def ensure_all(self, names: list[str], parallel: int = 4) -> None:
+        """Builds ``names`` with up to ``parallel`` independent tables at a time.
+
+        Spark runs jobs submitted from different threads concurrently, so
+        small tables (dimensions, cleaned lookups) overlap instead of each
+        leaving most of the cluster idle.
+        """
+        if parallel <= 1:
+            for name in names:
+                self.ensure(name)
             return
-        frames = step.build(self)
-        for out in step.outputs:
-            key = STAR_KEYS.get(out) if out != "dim_date" else None
-            self.store.write(out, frames[out], key=key, deps=list(step.deps))
+        pool = ThreadPoolExecutor(max_workers=parallel)
+        try:
+            for future in [pool.submit(self.ensure, n) for n in names]:
+                future.result()
+        finally:
+            # On a failure, steps not yet started are dropped; running ones finish.
+            pool.shutdown(wait=True, cancel_futures=True)
 
     def table(self, name: str) -> DataFrame:
         self.ensure(name)
@@ -158,17 +190,13 @@ class Warehouse:
         self.ensure(name)
         return self.store.rows(name)
 
-    def clean_all(self) -> dict[str, DataFrame]:
-        for t in CLEANED_TABLES:
-            self.ensure(f"clean_{t}")
-        self.ensure("quality_report")
+    def clean_all(self, parallel: int = 4) -> dict[str, DataFrame]:
+        self.ensure_all([f"clean_{t}" for t in CLEANED_TABLES] + ["quality_report"], parallel)
         return {t: self.store.read(f"clean_{t}") for t in CLEANED_TABLES}
 
-    def build(self) -> dict[str, DataFrame]:
-        """Builds every star table in dependency order and returns them."""
-        self.clean_all()
-        for name in STAR_TABLES:
-            self.ensure(name)
+    def build(self, parallel: int = 4) -> dict[str, DataFrame]:
+        """Builds the cleaned tables and every star table, inputs first, and returns the star."""
+        self.ensure_all([f"clean_{t}" for t in CLEANED_TABLES] + ["quality_report"] + STAR_TABLES, parallel)
         return {name: self.store.read(name) for name in STAR_TABLES}
 
     def rejects(self) -> DataFrame:

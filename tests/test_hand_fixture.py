@@ -70,3 +70,21 @@ def test_rebuild_is_repeatable(spark, source):
     first = sorted(tuple(r) for r in JOBS["build_warehouse"](spark, source).collect())
     second = sorted(tuple(r) for r in JOBS["resume_failed_build"](spark, source).collect())
     assert first == second
+
+
+def test_interrupted_build_lists_only_whole_tables(spark, source):
+    from supplyspark.jobs.star import BuildStopped, stop_after
+    from supplyspark.plans.warehouse import STEPS
+
+    interrupted = Warehouse(spark, source, namespace="interrupted", on_write=stop_after(6))
+    with pytest.raises(BuildStopped):
+        interrupted.build()
+    check = Warehouse(spark, source, namespace="interrupted")
+    finished = [name for name in STEPS if check.store.entry(name) is not None]
+    assert 0 < len(finished) < len(STEPS)
+    for name in finished:
+        assert check.store.read(name).count() == check.store.rows(name)
+    check.build()
+    resumed = {n: check.rows(n) for n in ("fact_orders", "fact_shipments", "fact_inventory", "dim_customer")}
+    fresh = Warehouse(spark, source)
+    assert resumed == {n: fresh.rows(n) for n in resumed}
