@@ -51,3 +51,31 @@ def source_tag(source_dir: str) -> str:
     clean = source_dir.rstrip("/")
     tail = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in clean.rsplit("/", 1)[-1])
     return f"{tail}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
+def scale_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings for running the jobs over ``input_bytes`` of raw extracts.
+
+    Shuffle partitions are sized so that a partition of the largest shuffle
+    (about the size of the order and shipment extracts together) stays near
+    ``partition_bytes``, and never below two per core; adaptive execution then
+    merges small ones and splits skewed ones (a customer with a tenth of all
+    orders is split across tasks rather than sorted in one). Broadcasts stay
+    under a fixed threshold, so a growing dimension switches to a shuffle
+    join on its own. Streaming state lives in RocksDB, off the JVM heap.
+    """
+    shuffle = max(2 * executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
