@@ -1,0 +1,19 @@
+"""Join helpers: broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest number of rows a lookup table may have to be broadcast by hint.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap whatever
+    the table's size; a table over the limit is joined by shuffle instead,
+    where adaptive execution may still broadcast it if its measured size is
+    under the session's threshold.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

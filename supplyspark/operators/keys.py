@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from supplyspark.operators.joins import BROADCAST_ROW_LIMIT
+
 _FILE = "_key_file"
 _ROW = "_key_row"
 
@@ -17,7 +19,8 @@ def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
     however many executors there are and however often a task is retried.
     One pass counts rows per file; a running sum over those counts (one row
     per file, so small even for very large tables) gives each file its
-    offset, which is broadcast back to the scan. No shuffle of the rows
+    offset, which is broadcast back to the scan (joined by shuffle instead
+    beyond a million files). No shuffle of the rows
     themselves, and no task sees more than its own split.
     """
     cols = staged.columns
@@ -26,5 +29,7 @@ def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
     counts = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_FILE, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
-    return (located.join(F.broadcast(offsets), _FILE)
+    # One offset per file: the file listing bounds the broadcast without a job.
+    small = len(staged.inputFiles()) <= BROADCAST_ROW_LIMIT
+    return (located.join(F.broadcast(offsets) if small else offsets, _FILE)
             .select((F.col("_offset") + F.col(_ROW) + F.lit(start)).cast("long").alias(key), *cols))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from supplyspark.functions.dates import date_from_key, date_key, year_month
 from supplyspark.functions.measures import percent, sla_days
 from supplyspark.operators.dedup import keep_first, latest_per_key
+from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.operators.periods import day_spine, month_index, month_label, month_spine, trailing_sums
 from supplyspark.rules import DEFAULT_RULES, Rules
 
@@ -52,7 +53,7 @@ def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
     car = star["dim_carrier"].select("CarrierKey", "CarrierName")
     wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID", "WarehouseName",
                                       F.col("Region").alias("WarehouseRegion"))
-    return (star["fact_shipments"].join(F.broadcast(car), "CarrierKey").join(F.broadcast(wh), "WarehouseKey")
+    return (star["fact_shipments"].join(broadcast_if_small(car), "CarrierKey").join(broadcast_if_small(wh), "WarehouseKey")
             .withColumn("ShipDate", date_from_key(F.col("ShipDateKey")))
             .withColumn("YearMonth", year_month(F.col("ShipDate"))))
 
@@ -125,7 +126,7 @@ def inventory_turnover(star, inventory: DataFrame, start: dt.date, end: dt.date,
     if "WarehouseID" in by:
         wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
         moved = star["fact_shipments"].filter(_in_period("ShipDateKey", start, end)) \
-            .join(F.broadcast(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct() \
+            .join(broadcast_if_small(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct() \
             .join(star["fact_orders"].select("OrderKey", "ProductKey", "Quantity"), "OrderKey")
     else:
         moved = orders
@@ -195,7 +196,7 @@ def revenue_rollup_region_segment(star) -> DataFrame:
 
 def revenue_by_weekday(star) -> DataFrame:
     cal = star["dim_date"].select(F.col("DateKey").alias("OrderDateKey"), "DayOfWeek", "DayName", "IsWeekend")
-    g = star["fact_orders"].join(F.broadcast(cal), "OrderDateKey").groupBy("DayOfWeek", "DayName", "IsWeekend") \
+    g = star["fact_orders"].join(broadcast_if_small(cal), "OrderDateKey").groupBy("DayOfWeek", "DayName", "IsWeekend") \
         .agg(F.count(F.lit(1)).alias("Orders"), _money("Revenue").alias("Revenue"))
     return g.select("DayOfWeek", "DayName", "IsWeekend", "Orders", "Revenue",
                     (F.col("Revenue").cast("double") / F.col("Orders")).alias("AvgOrderRevenue"))
@@ -393,7 +394,7 @@ def late_shipment_detail(shipments: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def cross_region_shipments(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     wh = warehouses.select("WarehouseID", F.col("Region").alias("WarehouseRegion"))
-    j = shipments.join(F.broadcast(wh), "WarehouseID")
+    j = shipments.join(broadcast_if_small(wh), "WarehouseID")
     g = j.groupBy(F.col("Region").alias("CustomerRegion"), "WarehouseRegion").agg(
         F.count(F.lit(1)).alias("Shipments"), F.sum("OnTimeFlag").cast("long").alias("OnTime"),
         F.avg("DeliveryDays").alias("AvgDeliveryDays"))
@@ -452,7 +453,7 @@ def stock_risk_summary_by_warehouse(risk: DataFrame, warehouses: DataFrame) -> D
         F.count_if(F.col("Status") == "unknown").alias("UnknownCount"),
         F.coalesce(F.sum("Shortfall"), F.lit(0)).cast("long").alias("TotalShortfall"))
     wh = warehouses.select("WarehouseID", "WarehouseName", "Region")
-    return g.join(F.broadcast(wh), "WarehouseID", "left").select(
+    return g.join(broadcast_if_small(wh), "WarehouseID", "left").select(
         "WarehouseID", "WarehouseName", "Region", "Pairs", "OutCount", "LowCount", "OkCount", "UnknownCount",
         "TotalShortfall")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from supplyspark.functions.dates import calendar_columns, date_key, in_range
 from supplyspark.functions.labels import carrier_match_key
+from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.rules import DEFAULT_RULES, Rules
 
 
@@ -116,8 +117,8 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     flagged = (shipments
                .withColumn("_ck", carrier_match_key(F.col(carrier_col)))
                .join(_ids(fact_ord, "OrderID", "_has_order"), "OrderID", "left")
-               .join(F.broadcast(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
-               .join(F.broadcast(carriers), "_ck", "left"))
+               .join(broadcast_if_small(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
+               .join(broadcast_if_small(carriers), "_ck", "left"))
     dates_ok = (in_range(F.col("ShipDate"), rules.calendar_start, rules.calendar_end)
                 & in_range(F.col("DeliveryDate"), rules.calendar_start, rules.calendar_end))
     reason = _first_reason([
@@ -128,8 +129,8 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     ]).alias("Reason")
     flagged = flagged.select(*shipments.columns, "CarrierKey", reason)
     loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
-              .join(F.broadcast(carriers), "_ck")
-              .join(F.broadcast(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
+              .join(broadcast_if_small(carriers), "_ck")
+              .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
               .join(fact_ord.select("OrderID", "OrderKey"), "OrderID"))
     fact = loaded.select(
         "ShipmentID", "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
@@ -151,7 +152,7 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
     """
     flagged = (inventory
                .join(_ids(dim_prod, "ProductID", "_has_product"), "ProductID", "left")
-               .join(F.broadcast(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
+               .join(broadcast_if_small(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
                .join(_ids(dim_sup, "ProductID", "_has_supplier"), "ProductID", "left"))
     reason = _first_reason([
         (F.col("_has_product").isNull(), "unknown product"),
@@ -166,7 +167,7 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
     loaded = (inventory.filter(loadable)
               .join(dim_prod.select("ProductID", "ProductKey"), "ProductID")
               .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID")
-              .join(F.broadcast(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID"))
+              .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID"))
     fact = loaded.select(date_key(F.col("InventoryDate")).cast("int").alias("DateKey"), "ProductKey",
                          "WarehouseKey", "SupplierKey", "StockQuantity", "ReorderLevel")
     rejects = flagged.filter(F.col("Reason").isNotNull())
