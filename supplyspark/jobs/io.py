@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.plans.warehouse import CLEANED_TABLES, Warehouse
-from supplyspark.schemas import RAW_SCHEMAS, TABLE_NAMES
+from supplyspark.schemas import TABLE_NAMES
 from supplyspark.sources.csv import read_csv, write_csv
 from supplyspark.sources.quarantine import quarantine
 from supplyspark.sources.raw import read_raw

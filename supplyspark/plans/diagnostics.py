@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from supplyspark.functions.labels import standardize_label
-from supplyspark.plans.cleaning import repaired_dates, round_half_up, shipments_with_orders
+from supplyspark.plans.cleaning import repaired_dates, shipments_with_orders
 from supplyspark.rules import DEFAULT_RULES, Rules
 
 

@@ -15,7 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from supplyspark.functions.dates import date_from_key, date_key, year_month
+from supplyspark.functions.dates import date_from_key, year_month
 from supplyspark.functions.measures import percent, sla_days
 from supplyspark.operators.dedup import keep_first, latest_per_key
 from supplyspark.operators.joins import broadcast_if_small
