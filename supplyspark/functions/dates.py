@@ -37,28 +37,55 @@ def _flag(cond: Column) -> Column:
     return cond.cast("int")
 
 
+def date_parts(d: Column) -> dict[str, Column]:
+    """DayNumber, DayOfYear, MonthNumber, QuarterNumber and Year."""
+    return {"DayNumber": F.dayofmonth(d), "DayOfYear": F.dayofyear(d), "MonthNumber": F.month(d),
+            "QuarterNumber": F.quarter(d), "Year": F.year(d)}
+
+
+def date_names(d: Column) -> dict[str, Column]:
+    """Full English day and month names."""
+    return {"DayName": F.date_format(d, "EEEE"), "MonthName": F.date_format(d, "MMMM")}
+
+
+def day_of_week(d: Column) -> Column:
+    """1 for Sunday through 7 for Saturday."""
+    return F.dayofweek(d)
+
+
+def period_labels(d: Column) -> dict[str, Column]:
+    """YearMonth such as ``2024-01`` and YearQuarter such as ``2024-Q1``."""
+    return {"YearMonth": year_month(d),
+            "YearQuarter": F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))}
+
+
+def is_weekend(d: Column) -> Column:
+    return _flag(day_of_week(d).isin(1, 7))
+
+
+def period_flags(d: Column, period: str) -> dict[str, Column]:
+    """0/1 flags for the first and last day of the day's month, quarter or year."""
+    name = period.capitalize()
+    month_end = d == F.last_day(d)
+    start, end = {
+        "month": (F.dayofmonth(d) == 1, month_end),
+        "quarter": (d == F.trunc(d, "quarter"), month_end & (F.month(d) % 3 == 0)),
+        "year": (F.dayofyear(d) == 1, (F.month(d) == 12) & (F.dayofmonth(d) == 31)),
+    }[period]
+    return {f"Is{name}Start": _flag(start), f"Is{name}End": _flag(end)}
+
+
 def calendar_columns(d: Column) -> list[Column]:
-    """The twenty calendar attributes of a day, named as in the date dimension."""
-    is_month_end = d == F.last_day(d)
+    """The twenty calendar attributes of a day, named and ordered as in the date dimension."""
+    parts, names, labels = date_parts(d), date_names(d), period_labels(d)
+    flags = {**period_flags(d, "month"), **period_flags(d, "quarter"), **period_flags(d, "year")}
     return [
-        date_key(d).cast("int").alias("DateKey"),
-        d.alias("FullDate"),
-        F.dayofmonth(d).alias("DayNumber"),
-        F.date_format(d, "EEEE").alias("DayName"),
-        F.dayofweek(d).alias("DayOfWeek"),
-        F.dayofyear(d).alias("DayOfYear"),
-        week_number(d).alias("WeekNumber"),
-        F.month(d).alias("MonthNumber"),
-        F.date_format(d, "MMMM").alias("MonthName"),
-        F.quarter(d).alias("QuarterNumber"),
-        F.year(d).alias("Year"),
-        year_month(d).alias("YearMonth"),
-        F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string")).alias("YearQuarter"),
-        _flag(F.dayofweek(d).isin(1, 7)).alias("IsWeekend"),
-        _flag(F.dayofmonth(d) == 1).alias("IsMonthStart"),
-        _flag(is_month_end).alias("IsMonthEnd"),
-        _flag(d == F.trunc(d, "quarter")).alias("IsQuarterStart"),
-        _flag(is_month_end & (F.month(d) % 3 == 0)).alias("IsQuarterEnd"),
-        _flag(F.dayofyear(d) == 1).alias("IsYearStart"),
-        _flag((F.month(d) == 12) & (F.dayofmonth(d) == 31)).alias("IsYearEnd"),
+        date_key(d).cast("int").alias("DateKey"), d.alias("FullDate"), parts["DayNumber"].alias("DayNumber"),
+        names["DayName"].alias("DayName"), day_of_week(d).alias("DayOfWeek"), parts["DayOfYear"].alias("DayOfYear"),
+        week_number(d).alias("WeekNumber"), parts["MonthNumber"].alias("MonthNumber"),
+        names["MonthName"].alias("MonthName"), parts["QuarterNumber"].alias("QuarterNumber"),
+        parts["Year"].alias("Year"), labels["YearMonth"].alias("YearMonth"),
+        labels["YearQuarter"].alias("YearQuarter"), is_weekend(d).alias("IsWeekend"),
+        *[flags[n].alias(n) for n in ("IsMonthStart", "IsMonthEnd", "IsQuarterStart", "IsQuarterEnd",
+                                      "IsYearStart", "IsYearEnd")],
     ]

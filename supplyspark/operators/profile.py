@@ -29,6 +29,16 @@ def quality_summary(df: DataFrame, table: str, label: str = "Table") -> DataFram
              (F.col("RowCount") - F.col("_groups")).alias("DuplicateRows"))
 
 
+def null_cell_count(df: DataFrame) -> int:
+    """Null cells over all columns of ``df``."""
+    return int(df.agg(F.coalesce(F.sum(_null_cells(df.columns)), F.lit(0))).first()[0])
+
+
+def duplicate_row_count(df: DataFrame) -> int:
+    """Rows equal in every column (nulls equal) to an earlier row."""
+    return int(quality_summary(df, "t").first()["DuplicateRows"])
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

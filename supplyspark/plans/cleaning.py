@@ -6,13 +6,12 @@ computed until a caller writes or collects the result.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, functions as F
 
 from supplyspark.functions.labels import region_from_country
 from supplyspark.functions.measures import clip_lower, elapsed_days, sla_flag
 from supplyspark.operators.dedup import keep_first
+from supplyspark.operators.impute import impute_from_lookup, impute_median
 from supplyspark.operators.profile import quality_summary, union_all
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import CLEAN_COLUMNS
@@ -29,25 +28,9 @@ def clean_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
                         region_from_country(F.col("Country"), rules).alias("Region"))
 
 
-def column_median(df: DataFrame, col: str) -> float | None:
-    """Exact median of the non-null values (mean of the middle two), or None.
-
-    Spark's ``median`` merges one count per distinct value, which is cheap for
-    a low-cardinality measure such as lead time; the result is one scalar.
-    """
-    value = df.agg(F.median(col)).first()[0]
-    return None if value is None else float(value)
-
-
-def round_half_up(value: float | None) -> int | None:
-    return None if value is None else int(math.floor(value + 0.5))
-
-
 def clean_suppliers(raw: DataFrame) -> DataFrame:
     """Fills missing lead times with the whole-table median, rounded half up."""
-    fill = round_half_up(column_median(raw, "LeadTimeDays"))
-    lead = F.coalesce(F.col("LeadTimeDays"), F.lit(fill).cast("int")).cast("int")
-    return raw.select("SupplierID", "ProductID", "Country", lead.alias("LeadTimeDays"))
+    return impute_median(raw.select("SupplierID", "ProductID", "Country", "LeadTimeDays"), "LeadTimeDays")
 
 
 def clean_orders(raw_orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,15 +38,12 @@ def clean_orders(raw_orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Each order pairs with every product row of its id (left join), so a
     product listed twice doubles its orders, as the load semantics require.
+    Revenue is the exact decimal product, kept at two decimals.
     """
-    prices = products.select("ProductID", "BasePrice")
-    joined = raw_orders.join(prices, "ProductID", "left")
-    unit = F.coalesce(F.col("UnitPrice"), F.col("BasePrice"))
-    return joined.select(
-        "OrderID", "OrderDate", "CustomerID", "ProductID", "Quantity",
-        unit.cast("decimal(18,2)").alias("UnitPrice"),
-        (F.col("Quantity") * unit).cast("decimal(18,2)").alias("Revenue"),
-        "IngestedAt")
+    priced = impute_from_lookup(raw_orders, products, "ProductID", "UnitPrice", "BasePrice")
+    return priced.select(
+        "OrderID", "OrderDate", "CustomerID", "ProductID", "Quantity", "UnitPrice",
+        (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(18,2)").alias("Revenue"), "IngestedAt")
 
 
 def repaired_dates(order_date, ship, delivery, rules: Rules = DEFAULT_RULES):

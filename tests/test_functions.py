@@ -8,7 +8,7 @@ from supplyspark.functions.dates import calendar_columns, week_number
 from supplyspark.functions.labels import carrier_match_key, region_from_country, standardize_label
 from supplyspark.functions.measures import clip_lower, sla_flag
 from supplyspark.operators.profile import quality_summary
-from supplyspark.plans.cleaning import round_half_up
+from supplyspark.operators.impute import round_half_up
 from supplyspark.plans.star import dim_date
 
 
