@@ -66,4 +66,6 @@ REFERENCE_SQL = {
     "ingest_raw_with_schema": checks_sql.INGEST_RAW_WITH_SCHEMA_SQL,
     "export_cleaned_csv": star_sql.EXPORT_CLEANED_CSV_SQL,
     "write_partitioned_facts": star_sql.WRITE_PARTITIONED_FACTS_SQL,
+    "check_not_null": star_sql.CHECK_NOT_NULL_SQL,
+    "check_primary_key": star_sql.CHECK_PRIMARY_KEY_SQL,
 }

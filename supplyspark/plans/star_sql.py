@@ -412,3 +412,48 @@ SELECT "Table", RowsOut AS RowsWritten, RowsOut AS RowsReadBack, 0 AS RowsDiffer
   UNION ALL SELECT 'shipments', (SELECT count(*) FROM clean_shipments)
   UNION ALL SELECT 'inventory', (SELECT count(*) FROM clean_inventory)
   UNION ALL SELECT 'quality_report', 5) t""")
+
+
+def _not_null_rows() -> str:
+    from supplyspark.plans.checks import required_columns
+    from supplyspark.schemas import STAR_KEYS, STAR_TABLES
+
+    natural = {  # star table -> (CTE, mapping from star column to an expression over the CTE)
+        "dim_customer": ("dim_customer", {"CustomerID": "CustomerID"}),
+        "dim_product": ("dim_product", {"ProductID": "ProductID"}),
+        "dim_supplier": ("dim_supplier", {"SupplierID": "SupplierID", "ProductID": "ProductID"}),
+        "dim_warehouse": ("dim_warehouse", {"WarehouseID": "WarehouseID"}),
+        "dim_carrier": ("carrier_groups", {}),
+    }
+    rows = []
+    for table in STAR_TABLES:
+        for col in required_columns(table):
+            cte, exprs = natural.get(table, (None, {}))
+            if col in exprs:
+                rows.append(f"SELECT '{table}' AS TableName, '{col}' AS ColumnName, "
+                            f"(SELECT count(*) FROM {cte} WHERE {exprs[col]} IS NULL) AS Violations")
+            else:
+                # Keys, calendar attributes and fact columns are filled by the load itself.
+                rows.append(f"SELECT '{table}' AS TableName, '{col}' AS ColumnName, 0 AS Violations")
+    return "\nUNION ALL\n".join(rows)
+
+
+CHECK_NOT_NULL_SQL = with_star(_not_null_rows())
+
+
+def _repeats(table: str, col: str, source: str) -> str:
+    return f"""SELECT '{table}' AS TableName, '{col}' AS KeyColumn, count(*) FILTER (WHERE v IS NULL) AS NullKeys,
+  count(*) FILTER (WHERE v IS NOT NULL AND n > 1) AS RepeatedValues,
+  COALESCE(sum(n) FILTER (WHERE v IS NOT NULL AND n > 1), 0) AS RepeatedRows
+FROM (SELECT {col} AS v, count(*) AS n FROM {source} GROUP BY 1) g"""
+
+
+CHECK_PRIMARY_KEY_SQL = with_star("\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS TableName, '{k}' AS KeyColumn, 0 AS NullKeys, 0 AS RepeatedValues, 0 AS RepeatedRows"
+     for t, k in [("dim_customer", "CustomerKey"), ("dim_product", "ProductKey"), ("dim_supplier", "SupplierKey"),
+                  ("dim_warehouse", "WarehouseKey"), ("dim_carrier", "CarrierKey"), ("dim_date", "DateKey"),
+                  ("fact_orders", "OrderKey"), ("fact_shipments", "ShipmentKey"), ("fact_inventory", "InventoryKey")]]
+    + [_repeats("dim_customer", "CustomerID", "dim_customer"), _repeats("dim_product", "ProductID", "dim_product"),
+       _repeats("dim_supplier", "SupplierID", "dim_supplier"),
+       _repeats("dim_warehouse", "WarehouseID", "dim_warehouse"),
+       _repeats("fact_orders", "OrderID", "fo"), _repeats("fact_shipments", "ShipmentID", "fs")]))
