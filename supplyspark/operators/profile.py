@@ -44,20 +44,21 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """One row per column: Rows, Nulls, NullPct and distinct non-null values.
+    """One row per column: Rows, Nulls, NullPct and distinct non-null values (exact).
 
-    All counts come from one aggregation pass; the distinct counts are exact.
+    Each column is profiled by its own count per value: Parquet reads only
+    that column, and the partial aggregate shuffles each column's distinct
+    values once, rather than expanding every row into one copy per column as
+    several distinct counts in a single aggregate would.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
-    long = wide.selectExpr("_rows", f"stack({len(df.columns)}, {stack}) as (ColumnName, Nulls, DistinctValues)")
-    return long.select(
-        F.lit(table).alias("TableName"), "ColumnName", F.col("_rows").cast("long").alias("Rows"),
-        F.col("Nulls").cast("long").alias("Nulls"),
-        F.round(F.lit(100.0) * F.try_divide(F.col("Nulls").cast("double"), F.col("_rows").cast("double")), 2)
-        .alias("NullPct"),
-        F.col("DistinctValues").cast("long").alias("DistinctValues"))
+    frames = []
+    for c in df.columns:
+        per_value = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(per_value.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("Rows"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
+            F.count("_v").cast("long").alias("DistinctValues"),
+        ).select(F.lit(table).alias("TableName"), F.lit(c).alias("ColumnName"), "Rows", "Nulls",
+                 F.round(F.lit(100.0) * F.try_divide(F.col("Nulls").cast("double"), F.col("Rows").cast("double")), 2)
+                 .alias("NullPct"), "DistinctValues"))
+    return union_all(frames)
