@@ -25,7 +25,7 @@ BatchHook = Callable[[int], None] | None
 
 def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str, output: str, checkpoint: str,
                    keep: Callable[[DataFrame], DataFrame] | None = None,
-                   stop_after_batches: int | None = None) -> DataFrame:
+                   stop_after_batches: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Appends each ``key`` once to ``output``: its earliest-landed row passing ``keep``.
 
     A keyed state (one flag per id, in Spark's state store, so its size
@@ -62,7 +62,7 @@ def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str,
         outputStructType=schema, stateStructType="emitted boolean", outputMode="append",
         timeoutConf="NoTimeout")
     run_to_end(firsts.writeStream.format("parquet").outputMode("append"), checkpoint,
-               stop_after_batches, path=output)
+               stop_after_batches, path=output, state_partitions=state_partitions)
     return read_output(spark, output, schema)
 
 
@@ -75,21 +75,23 @@ def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFram
 
 
 def stream_order_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                       stop_after_batches: int | None = None) -> DataFrame:
+                       stop_after_batches: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """One row per OrderID, the first to land; later corrections are not applied."""
     return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          stop_after_batches=stop_after_batches)
+                          stop_after_batches=stop_after_batches, state_partitions=state_partitions)
 
 
 def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                         lateness_days: int = 3, stop_after_batches: int | None = None) -> DataFrame:
+                         lateness_days: int = 3, stop_after_batches: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """Daily orders, units and revenue from on-time, deduplicated order rows.
 
     A row is on time when it lands before midnight ``lateness_days`` after its
     order day; each order counts once, with its earliest on-time row.
     """
     kept = first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          keep=_arrived_before("OrderDate", lateness_days), stop_after_batches=stop_after_batches)
+                          keep=_arrived_before("OrderDate", lateness_days), stop_after_batches=stop_after_batches,
+                          state_partitions=state_partitions)
     revenue = F.when(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull(),
                      F.col("Quantity") * F.col("UnitPrice"))
     return kept.groupBy("OrderDate").agg(
@@ -98,16 +100,18 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, che
 
 
 def stream_shipments_by_warehouse_day(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                                      lateness_days: int = 30, stop_after_batches: int | None = None) -> DataFrame:
+                                      lateness_days: int = 30, stop_after_batches: int | None = None,
+                                      state_partitions: int | None = None) -> DataFrame:
     """Shipments and delivered shipments per (ship day, warehouse), late rows dropped."""
     kept = first_arrivals(spark, landing_dir, "raw_shipments", "ShipmentID", output, checkpoint,
-                          keep=_arrived_before("ShipDate", lateness_days), stop_after_batches=stop_after_batches)
+                          keep=_arrived_before("ShipDate", lateness_days), stop_after_batches=stop_after_batches,
+                          state_partitions=state_partitions)
     return kept.groupBy("ShipDate", "WarehouseID").agg(
         F.count(F.lit(1)).alias("Shipments"), F.count("DeliveryDate").alias("Delivered"))
 
 
 def stream_latest_stock(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                        on_batch: BatchHook = None) -> DataFrame:
+                        on_batch: BatchHook = None, state_partitions: int | None = None) -> DataFrame:
     """Latest snapshot per (warehouse, product) with its stock status.
 
     A streaming aggregate keeps the greatest (InventoryDate, IngestedAt, ...)
@@ -125,7 +129,8 @@ def stream_latest_stock(spark: SparkSession, landing_dir: str, output: str, chec
         if on_batch is not None:
             on_batch(batch_id)
 
-    run_to_end(latest.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+               state_partitions=state_partitions)
     cols = ["WarehouseID", "ProductID", *order]
     updates = read_output(spark, output, schema.__class__([schema[c] for c in cols]))
     final = latest_per_key(updates, ["WarehouseID", "ProductID"], order)

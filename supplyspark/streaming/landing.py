@@ -33,15 +33,26 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 
 def run_to_end(stream_writer, checkpoint: str, stop_after_batches: int | None = None,
-               path: str | None = None) -> None:
+               path: str | None = None, state_partitions: int | None = None) -> None:
     """Runs a query over the files landed so far, then stops.
 
     With ``stop_after_batches`` the query is stopped from outside once that
     many batches have completed, as an operator or a failure would stop it;
     running again with the same checkpoint resumes where it left off.
+    ``state_partitions`` sets how many partitions a stateful query keeps its
+    state in; it is read when the query first starts and then fixed by the
+    checkpoint. The session's own setting is restored once the query has
+    started (a streaming query plans with a copy of the session).
     """
     writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.start(path) if path is not None else writer.start()
+    spark = stream_writer._spark
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start(path) if path is not None else writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if stop_after_batches is None:
         query.awaitTermination()
         return
