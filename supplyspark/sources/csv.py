@@ -1,8 +1,9 @@
 """Header CSV folders: export of cleaned tables and typed re-import.
 
 Values keep their exact text: leading and trailing spaces are preserved
-(Spark's CSV writer trims them unless told otherwise), nulls are empty
-fields, dates are ``yyyy-MM-dd`` and timestamps keep microseconds.
+(Spark's CSV writer trims them unless told otherwise), a null is an empty
+field while an empty string is written as ``""``, dates are ``yyyy-MM-dd``
+and timestamps keep microseconds.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "\"\"",
-    "quoteAll": "true",
     "multiLine": "true",
     "escape": "\"",
 }
 
 
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as a folder of header CSV part files, replacing what was there."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
@@ -39,12 +42,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     ``null_tokens`` (such as ``"NA"`` or ``"n/a"``) are read as null in text
     columns; an empty field is always null.
     """
-    opts = dict(CSV_OPTIONS, mode="FAILFAST", enforceSchema="true")
-    opts.pop("quoteAll")
-    opts["emptyValue"] = ""
+    # The reader turns a quoted empty field into null when it equals the null
+    # token, so quoted empties are read as a marker and turned back into "".
+    opts = dict(CSV_OPTIONS, mode="FAILFAST", enforceSchema="true", emptyValue=_EMPTY_MARK)
     df = spark.read.schema(schema).options(**opts).csv(path)
-    if not null_tokens:
-        return df
     text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
-    return df.select(*[F.when(F.col(c).isin(*null_tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
-                       if c in text else F.col(c) for c in df.columns])
+
+    def restore(c: str):
+        col = F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
+        if null_tokens:
+            col = F.when(col.isin(*null_tokens), F.lit(None)).otherwise(col)
+        return col.alias(c)
+
+    return df.select(*[restore(c) if c in text else F.col(c) for c in df.columns])
