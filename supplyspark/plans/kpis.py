@@ -434,8 +434,8 @@ def order_fulfillment_status(raw_orders: DataFrame, raw_shipments: DataFrame) ->
 
 def stock_risk_as_of(inventory: DataFrame, as_of: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
     """Latest snapshot per (warehouse, product) up to the end of ``as_of``, with status."""
-    cutoff = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    inv = inventory.filter(F.col("InventoryDate") < F.lit(cutoff).cast("timestamp_ntz"))
+    cutoff = F.lit((as_of + dt.timedelta(days=1)).isoformat() + " 00:00:00").cast("timestamp_ntz")
+    inv = inventory.filter(F.col("InventoryDate") < cutoff)
     latest = latest_per_key(inv.select("WarehouseID", "ProductID", "InventoryDate", "IngestedAt", "StockLevel",
                                        "ReorderPoint"), ["WarehouseID", "ProductID"], ["InventoryDate", "IngestedAt"])
     sl, rp = F.col("StockLevel"), F.col("ReorderPoint")
