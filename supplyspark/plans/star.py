@@ -108,8 +108,8 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     """Shipment fact rows (without ShipmentKey) and rejected cleaned shipments.
 
     ``shipments`` is the staged cleaned table (carrier column ``carrier_col``).
-    Warehouses and carriers are fixed, small lists and are broadcast; the
-    order link shuffles on OrderID. Reasons: unknown order, unknown
+    Warehouses and carriers are short, fixed lists, broadcast after a size
+    check; the order link shuffles on OrderID. Reasons: unknown order, unknown
     warehouse, unknown carrier, date outside calendar.
     """
     carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
