@@ -2,10 +2,10 @@
 
 ``star`` is a dict of the warehouse tables by name (``fact_orders``,
 ``dim_customer`` ...). Dimensions of a fixed, small size (calendar,
-warehouses, carriers) are broadcast explicitly; customers and products grow
-with the data and are left to the optimizer, which broadcasts them only when
-their measured size is under the broadcast threshold and otherwise joins by
-shuffle, splitting skewed keys at run time.
+warehouses, carriers) are broadcast after a bounded size check; customers
+and products grow with the data and are left to the optimizer, which
+broadcasts them only when their measured size is under the broadcast
+threshold and otherwise joins by shuffle, splitting skewed keys at run time.
 """
 
 from __future__ import annotations
