@@ -77,6 +77,7 @@ JOBS = {
     "stock_risk_as_of": reports.stock_risk_as_of,
     "stock_risk_summary_by_warehouse": reports.stock_risk_summary_by_warehouse,
     "reorder_candidates": reports.reorder_candidates,
+    "stock_cover_as_of": reports.stock_cover_as_of,
     "average_stock_by_warehouse_month": reports.average_stock_by_warehouse_month,
     "negative_stock_report": reports.negative_stock_report,
     "supplier_fanout_report": reports.supplier_fanout_report,

@@ -218,3 +218,10 @@ def price_band_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order prices outside 90% to 110% of list price, per category."""
     w = _w(spark, source_dir)
     return kpis.price_band_violations(w.raw("raw_orders"), w.raw("raw_products"))
+
+
+def stock_cover_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stock cover per warehouse and product on 2024-06-30, from 90 days of shipments."""
+    w = _w(spark, source_dir)
+    return kpis.stock_cover_as_of(_star(w, "fact_orders", "fact_shipments", "dim_warehouse", "dim_product"),
+                                  w.table("clean_inventory"))

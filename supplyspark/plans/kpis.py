@@ -582,3 +582,30 @@ def price_band_violations(raw_orders: DataFrame, raw_products: DataFrame, low: s
         F.max(F.try_divide(F.col("UnitPrice").cast("double"), F.col("BasePrice").cast("double"))).alias("MaxRatio"))
 
 
+
+
+def stock_cover_as_of(star, inventory: DataFrame, as_of: dt.date = dt.date(2024, 6, 30),
+                      window_days: int = 90) -> DataFrame:
+    """Days of stock cover per (warehouse, product) on ``as_of``.
+
+    Stock is the latest snapshot up to the end of ``as_of`` (as in
+    :func:`stock_risk_as_of`). Demand is the units shipped from that warehouse
+    for that product over the ``window_days`` days ending on ``as_of``, each
+    (warehouse, order) counted once with its order quantity. CoverDays =
+    StockLevel / (units / window_days); null without shipments or stock.
+    """
+    risk = stock_risk_as_of(inventory, as_of)
+    start = as_of - dt.timedelta(days=window_days - 1)
+    wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
+    orders = star["fact_orders"].select("OrderKey", "ProductKey", "Quantity") \
+        .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
+    shipped = (star["fact_shipments"].filter(_in_period("ShipDateKey", start, as_of))
+               .join(broadcast_if_small(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct()
+               .join(orders, "OrderKey")
+               .groupBy("WarehouseID", "ProductID").agg(F.sum("Quantity").alias("_units")))
+    j = risk.join(shipped, ["WarehouseID", "ProductID"], "left")
+    units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
+    daily = units.cast("double") / F.lit(float(window_days))
+    cover = F.when(daily > 0, F.col("StockLevel").cast("double") / daily)
+    return j.select("WarehouseID", "ProductID", "StockLevel", "Status", units.alias("UnitsShipped"),
+                    daily.alias("DailyUnits"), cover.alias("CoverDays"))

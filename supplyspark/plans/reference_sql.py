@@ -68,4 +68,5 @@ REFERENCE_SQL = {
     "write_partitioned_facts": star_sql.WRITE_PARTITIONED_FACTS_SQL,
     "check_not_null": star_sql.CHECK_NOT_NULL_SQL,
     "check_primary_key": star_sql.CHECK_PRIMARY_KEY_SQL,
+    "stock_cover_as_of": star_sql.STOCK_COVER_AS_OF_SQL,
 }

@@ -457,3 +457,14 @@ CHECK_PRIMARY_KEY_SQL = with_star("\nUNION ALL\n".join(
        _repeats("dim_supplier", "SupplierID", "dim_supplier"),
        _repeats("dim_warehouse", "WarehouseID", "dim_warehouse"),
        _repeats("fact_orders", "OrderID", "fo"), _repeats("fact_shipments", "ShipmentID", "fs")]))
+
+STOCK_COVER_AS_OF_SQL = with_star("""
+SELECT r.WarehouseID, r.ProductID, r.StockLevel, r.Status, COALESCE(u.units, 0) AS UnitsShipped,
+       COALESCE(u.units, 0) / 90.0::DOUBLE AS DailyUnits,
+       CASE WHEN COALESCE(u.units, 0) > 0 THEN r.StockLevel::DOUBLE / (u.units / 90.0::DOUBLE) END AS CoverDays
+FROM stock_risk r LEFT JOIN (
+  SELECT d.WarehouseID, fo.ProductID, sum(d.Quantity) AS units
+  FROM (SELECT DISTINCT WarehouseID, OrderKey, Quantity FROM fs
+        WHERE ShipDate BETWEEN DATE '2024-04-02' AND DATE '2024-06-30') d
+  JOIN fo ON fo.OrderKey = d.OrderKey
+  GROUP BY 1, 2) u ON u.WarehouseID = r.WarehouseID AND u.ProductID = r.ProductID""")
