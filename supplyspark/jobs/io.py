@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.plans.warehouse import CLEANED_TABLES, Warehouse
-from supplyspark.schemas import TABLE_NAMES
+from supplyspark.schemas import STAR_COLUMNS, TABLE_NAMES
 from supplyspark.sources.csv import read_csv, write_csv
 from supplyspark.sources.quarantine import quarantine
 from supplyspark.sources.raw import read_raw
@@ -76,7 +76,7 @@ def write_partitioned_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = []
     for name, (date_key, sort_cols) in FACT_LAYOUT.items():
         path = f"{w.root}/by_year/{name}"
-        write_fact_by_year(w.table(name), path, date_key, sort_cols)
+        write_fact_by_year(w.table(name).select(*STAR_COLUMNS[name]), path, date_key, sort_cols)
         back = spark.read.parquet(path)
         frames.append(back.groupBy("Year").agg(F.count(F.lit(1)).alias("Rows"))
                       .select(F.lit(name).alias("TableName"), F.col("Year").cast("int"), "Rows"))

@@ -100,7 +100,7 @@ def on_time_delivery_by_warehouse(spark: SparkSession, source_dir: str) -> DataF
 
 def shipment_performance_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipments, late shipments, transit statistics and days to ship per carrier."""
-    return kpis.shipment_performance_by_carrier(_ship_star(spark, source_dir, "fact_orders"))
+    return kpis.shipment_performance_by_carrier(_ship_star(spark, source_dir))
 
 
 def approx_transit_percentiles_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def rolling_28_day_on_time_by_carrier(spark: SparkSession, source_dir: str) -> D
 
 def warehouse_throughput_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipments, orders, units and on-time shipments per warehouse and month."""
-    return kpis.warehouse_throughput_by_month(_ship_star(spark, source_dir, "fact_orders"))
+    return kpis.warehouse_throughput_by_month(_ship_star(spark, source_dir))
 
 
 def late_shipment_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def supplier_lead_time_by_country(spark: SparkSession, source_dir: str) -> DataF
 def supplier_risk_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk score per supplier and product."""
     w = _w(spark, source_dir)
-    return kpis.supplier_risk_score(_star(w, "dim_supplier", "fact_orders", "fact_shipments", "dim_product"),
+    return kpis.supplier_risk_score(_star(w, "dim_supplier", "fact_shipments", "dim_product"),
                                     w.table("clean_inventory"))
 
 
@@ -223,5 +223,5 @@ def price_band_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def stock_cover_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of stock cover per warehouse and product on 2024-06-30, from 90 days of shipments."""
     w = _w(spark, source_dir)
-    return kpis.stock_cover_as_of(_star(w, "fact_orders", "fact_shipments", "dim_warehouse", "dim_product"),
+    return kpis.stock_cover_as_of(_star(w, "fact_shipments", "dim_warehouse", "dim_product"),
                                   w.table("clean_inventory"))

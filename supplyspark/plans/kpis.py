@@ -94,8 +94,7 @@ def shipment_performance(star, by: list[str]) -> DataFrame:
     The percentile is exact: Spark keeps one count per distinct transit time,
     a handful of values whatever the number of shipments.
     """
-    orders = star["fact_orders"].select("OrderKey", "OrderDateKey")
-    s = shipments_view(star).join(orders, "OrderKey")
+    s = shipments_view(star)
     to_ship = F.datediff(F.col("ShipDate"), date_from_key(F.col("OrderDateKey")))
     return s.groupBy(*by).agg(
         F.count(F.lit(1)).alias("Shipments"), F.count_if(F.col("OnTimeFlag") == 0).alias("Late"),
@@ -126,8 +125,8 @@ def inventory_turnover(star, inventory: DataFrame, start: dt.date, end: dt.date,
     if "WarehouseID" in by:
         wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
         moved = star["fact_shipments"].filter(_in_period("ShipDateKey", start, end)) \
-            .join(broadcast_if_small(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct() \
-            .join(star["fact_orders"].select("OrderKey", "ProductKey", "Quantity"), "OrderKey")
+            .join(broadcast_if_small(wh), "WarehouseKey") \
+            .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
     else:
         moved = orders
     if "ProductID" in by:
@@ -376,8 +375,7 @@ def rolling_28_day_on_time_by_carrier(star, days: int = 28) -> DataFrame:
 
 
 def warehouse_throughput_by_month(star) -> DataFrame:
-    orders = star["fact_orders"].select("OrderKey", "Quantity")
-    s = shipments_view(star).join(orders, "OrderKey")
+    s = shipments_view(star)
     return s.groupBy("WarehouseID", year_month(F.col("ShipDate")).alias("YearMonth")).agg(
         F.count(F.lit(1)).alias("Shipments"), F.count_distinct("OrderKey").alias("Orders"),
         F.sum("Quantity").cast("long").alias("Units"), F.sum("OnTimeFlag").cast("long").alias("OnTime"))
@@ -557,9 +555,8 @@ def supplier_risk_score(star, inventory: DataFrame, weights: tuple[float, float,
     inv = inventory.filter(F.col("StockLevel").isNotNull() & F.col("ReorderPoint").isNotNull())
     stock = inv.groupBy("ProductID").agg(F.avg((F.col("StockLevel") <= F.col("ReorderPoint")).cast("double"))
                                          .alias("_stock"))
-    orders = star["fact_orders"].select("OrderKey", "ProductKey").join(
-        star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
-    late = star["fact_shipments"].select("OrderKey", "OnTimeFlag").join(orders, "OrderKey") \
+    late = star["fact_shipments"].select("ProductKey", "OnTimeFlag") \
+        .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey") \
         .groupBy("ProductID").agg(F.avg((F.col("OnTimeFlag") == 0).cast("double")).alias("_late"))
     j = lead.join(stock, "ProductID", "left").join(late, "ProductID", "left")
     lead_part = F.coalesce(F.col("_lead") / F.lit(longest).cast("double"), F.lit(0.0)) if longest else F.lit(0.0)
@@ -597,11 +594,10 @@ def stock_cover_as_of(star, inventory: DataFrame, as_of: dt.date = dt.date(2024,
     risk = stock_risk_as_of(inventory, as_of)
     start = as_of - dt.timedelta(days=window_days - 1)
     wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
-    orders = star["fact_orders"].select("OrderKey", "ProductKey", "Quantity") \
-        .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
     shipped = (star["fact_shipments"].filter(_in_period("ShipDateKey", start, as_of))
-               .join(broadcast_if_small(wh), "WarehouseKey").select("WarehouseID", "OrderKey").distinct()
-               .join(orders, "OrderKey")
+               .join(broadcast_if_small(wh), "WarehouseKey")
+               .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
+               .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
                .groupBy("WarehouseID", "ProductID").agg(F.sum("Quantity").alias("_units")))
     j = risk.join(shipped, ["WarehouseID", "ProductID"], "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")

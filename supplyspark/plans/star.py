@@ -103,13 +103,19 @@ def fact_orders(orders: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
     return fact, rejects
 
 
+# Attributes of the shipped order row stored with each shipment fact row, so
+# reports on shipments need no join back to the (equally large) order fact.
+ORDER_ATTRIBUTES = ["OrderDateKey", "ProductKey", "Quantity"]
+
+
 def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame, dim_car: DataFrame,
                    rules: Rules = DEFAULT_RULES, carrier_col: str = "CarrierName") -> tuple[DataFrame, DataFrame]:
     """Shipment fact rows (without ShipmentKey) and rejected cleaned shipments.
 
     ``shipments`` is the staged cleaned table (carrier column ``carrier_col``).
     Warehouses and carriers are short, fixed lists, broadcast after a size
-    check; the order link shuffles on OrderID. Reasons: unknown order, unknown
+    check; the order link shuffles on OrderID. The stored rows also carry the
+    order's day, product and quantity (:data:`ORDER_ATTRIBUTES`). Reasons: unknown order, unknown
     warehouse, unknown carrier, date outside calendar.
     """
     carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
@@ -131,11 +137,11 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
               .join(broadcast_if_small(carriers), "_ck")
               .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
-              .join(fact_ord.select("OrderID", "OrderKey"), "OrderID"))
+              .join(fact_ord.select("OrderID", "OrderKey", "OrderDateKey", "ProductKey", "Quantity"), "OrderID"))
     fact = loaded.select(
         "ShipmentID", "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
         date_key(F.col("DeliveryDate")).cast("int").alias("DeliveryDateKey"), "WarehouseKey", "CarrierKey",
-        "DeliveryDays", "OnTimeFlag")
+        "DeliveryDays", "OnTimeFlag", *ORDER_ATTRIBUTES)
     rejects = flagged.filter(F.col("Reason").isNotNull()).drop("CarrierKey")
     return fact, rejects
 
