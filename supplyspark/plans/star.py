@@ -118,13 +118,13 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     order's day, product and quantity (:data:`ORDER_ATTRIBUTES`). Reasons: unknown order, unknown
     warehouse, unknown carrier, date outside calendar.
     """
-    carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
-                .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
+    carriers = broadcast_if_small(dim_car.filter(F.col("CarrierName").isNotNull())
+                                  .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
     flagged = (shipments
                .withColumn("_ck", carrier_match_key(F.col(carrier_col)))
                .join(_ids(fact_ord, "OrderID", "_has_order"), "OrderID", "left")
                .join(broadcast_if_small(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
-               .join(broadcast_if_small(carriers), "_ck", "left"))
+               .join(carriers, "_ck", "left"))
     dates_ok = (in_range(F.col("ShipDate"), rules.calendar_start, rules.calendar_end)
                 & in_range(F.col("DeliveryDate"), rules.calendar_start, rules.calendar_end))
     reason = _first_reason([
@@ -135,7 +135,7 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     ]).alias("Reason")
     flagged = flagged.select(*shipments.columns, "CarrierKey", reason)
     loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
-              .join(broadcast_if_small(carriers), "_ck")
+              .join(carriers, "_ck")
               .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
               .join(fact_ord.select("OrderID", "OrderKey", "OrderDateKey", "ProductKey", "Quantity"), "OrderID"))
     fact = loaded.select(
