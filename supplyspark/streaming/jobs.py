@@ -42,20 +42,21 @@ def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str,
         rows = keep(rows)
     order = ["IngestedAt", *[c for c in schema.fieldNames() if c not in (key, "IngestedAt")]]
 
-    # Defined here so that it travels to the Python workers by value.
+    # Defined here so that it travels to the Python workers by value. Rows of
+    # one id arrive in Arrow chunks; only the best row so far is kept, so an
+    # id with very many rows in a batch needs memory for one chunk, not all.
     def emit_first(_key, frames, state):
         import pandas as pd
 
-        if state.exists:
-            return
-        rows = [f for f in frames if len(f)]
-        if not rows:
-            return
-        batch = rows[0] if len(rows) == 1 else pd.concat(rows, ignore_index=True)
-        if len(batch) > 1:
-            batch = batch.sort_values(order, na_position="first", kind="mergesort").iloc[:1]
-        state.update((True,))
-        yield batch
+        best = None
+        for frame in frames:
+            if state.exists or not len(frame):
+                continue
+            candidates = frame if best is None else pd.concat([best, frame], ignore_index=True)
+            best = candidates.sort_values(order, na_position="first", kind="mergesort").iloc[:1]
+        if best is not None:
+            state.update((True,))
+            yield best
 
     firsts = rows.groupBy(key).applyInPandasWithState(
         emit_first,

@@ -67,3 +67,25 @@ def test_latest_stock_keeps_newest_snapshot(spark):
     out = jobs.stream_latest_stock(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", state_partitions=4)
     got = {(r.WarehouseID, r.ProductID): (r.StockLevel, r.Status) for r in out.collect()}
     assert got == {(1, 7): (15, "low"), (2, 7): (0, "out"), (3, 8): (9, "unknown")}
+
+
+def test_first_arrival_with_one_hot_id(spark):
+    # Made-up rows: one order id repeated 30,000 times in one file, split into many
+    # small Arrow chunks, with its earliest row in the middle.
+    root = tempfile.mkdtemp(prefix="stream-")
+    base = spark.range(0, 30000).selectExpr(
+        "CAST(7 AS BIGINT) AS OrderID", "DATE'2024-01-01' AS OrderDate", "CAST(id AS BIGINT) AS CustomerID",
+        "CAST(1 AS BIGINT) AS ProductID", "CAST(1 AS INT) AS Quantity", "CAST(1.00 AS DECIMAL(18,2)) AS UnitPrice",
+        "CAST(timestampadd(SECOND, abs(id - 15000) + 1, TIMESTAMP_NTZ'2024-01-01 00:00:00') AS TIMESTAMP_NTZ)"
+        " AS IngestedAt")
+    others = spark.createDataFrame([(8, D(2024, 1, 1), 1, 1, 1, Decimal("1.00"), T(2024, 1, 1, 1))],
+                                   RAW_SCHEMAS["raw_orders"])
+    base.unionByName(others).coalesce(1).write.parquet(f"{root}/landing/f0")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        out = jobs.stream_order_dedup(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", state_partitions=4)
+        got = {r.OrderID: r.CustomerID for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == {7: 15000, 8: 1}
