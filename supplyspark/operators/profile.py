@@ -46,19 +46,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """One row per column: Rows, Nulls, NullPct and distinct non-null values (exact).
 
-    Each column is profiled by its own count per value: Parquet reads only
-    that column, and the partial aggregate shuffles each column's distinct
-    values once, rather than expanding every row into one copy per column as
-    several distinct counts in a single aggregate would.
+    Each column becomes a narrow (column, value) scan that reads only that
+    column; the scans are unioned and counted per (column, value) in one
+    aggregation, whose partial step collapses repeated values before the
+    single shuffle. Values are compared in their canonical text form, which
+    is one-to-one for the integer, decimal, date, timestamp and text types of
+    the extracts.
     """
-    frames = []
-    for c in df.columns:
-        per_value = df.groupBy(F.col(c).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(per_value.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("Rows"),
-            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
-            F.count("_v").cast("long").alias("DistinctValues"),
-        ).select(F.lit(table).alias("TableName"), F.lit(c).alias("ColumnName"), "Rows", "Nulls",
-                 F.round(F.lit(100.0) * F.try_divide(F.col("Nulls").cast("double"), F.col("Rows").cast("double")), 2)
-                 .alias("NullPct"), "DistinctValues"))
-    return union_all(frames)
+    cells = union_all([df.select(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("_v"))
+                       for c in df.columns])
+    per_value = cells.groupBy("ColumnName", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    g = per_value.groupBy("ColumnName").agg(
+        F.sum("_n").cast("long").alias("Rows"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
+        F.count("_v").cast("long").alias("DistinctValues"))
+    return g.select(F.lit(table).alias("TableName"), "ColumnName", "Rows", "Nulls",
+                    F.round(F.lit(100.0) * F.try_divide(F.col("Nulls").cast("double"), F.col("Rows").cast("double")), 2)
+                    .alias("NullPct"), "DistinctValues")
