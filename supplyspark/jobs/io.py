@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.plans.warehouse import CLEANED_TABLES, Warehouse
@@ -30,21 +32,27 @@ def ingest_raw_with_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def export_cleaned_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+def export_cleaned_csv(spark: SparkSession, source_dir: str, parallel: int = 4) -> DataFrame:
     """Writes the cleaned tables and the quality report as header CSV folders and
-    checks that reading them back with the declared types gives the same rows."""
+    checks that reading them back with the declared types gives the same rows.
+
+    Rows that differ are counted as a multiset difference in both directions,
+    in one job per table; tables are exported concurrently.
+    """
     w = Warehouse(spark, source_dir)
     w.clean_all()
-    tables = {t: w.table(f"clean_{t}") for t in CLEANED_TABLES}
-    tables["quality_report"] = w.table("quality_report")
-    out_root = f"{w.root}/csv"
-    rows = []
-    for name, df in tables.items():
-        path = f"{out_root}/{name}"
+    names = [f"clean_{t}" for t in CLEANED_TABLES] + ["quality_report"]
+
+    def export(name: str) -> tuple[str, int, int, int]:
+        df = w.table(name)
+        path = f"{w.root}/csv/{name.removeprefix('clean_')}"
         write_csv(df, path)
         back = read_csv(spark, path, df.schema)
-        differing = df.exceptAll(back).count() + back.exceptAll(df).count()
-        rows.append((name, df.count(), back.count(), differing))
+        differing = df.exceptAll(back).unionByName(back.exceptAll(df)).count()
+        return name.removeprefix("clean_"), w.rows(name), back.count(), differing
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(export, names))
     return spark.createDataFrame(rows, "Table string, RowsWritten bigint, RowsReadBack bigint, RowsDiffering bigint")
 
 
