@@ -13,23 +13,26 @@ from supplyspark.sources.quarantine import quarantine
 from supplyspark.sources.raw import read_raw
 
 
-def ingest_raw_with_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_raw_with_schema(spark: SparkSession, source_dir: str, parallel: int = 4) -> DataFrame:
     """Reads the seven extracts against declared schemas and quarantines bad rows.
 
     Each extract is written once, partitioned by Outcome: accepted rows, and
     rejected rows with the first rule they break. Counts come from the
-    written tables.
+    written tables; extracts are ingested concurrently.
     """
     w = Warehouse(spark, source_dir, namespace="ingest")
-    rows = []
-    for short, raw_name in TABLE_NAMES.items():
+
+    def ingest(item: tuple[str, str]) -> tuple[str, int, int, int]:
+        short, raw_name = item
         flagged = quarantine(read_raw(spark, source_dir, raw_name), raw_name, w.rules)
         written = w.store.write(short, flagged, partition_by=["Outcome"])
         counts = {r["Outcome"]: r["n"] for r in written.groupBy("Outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
         accepted, rejected = counts.get("accepted", 0), counts.get("rejected", 0)
-        rows.append((short, accepted + rejected, accepted, rejected))
-    return spark.createDataFrame(rows, "Table string, RowsRead bigint, RowsAccepted bigint, RowsRejected bigint")
+        return short, accepted + rejected, accepted, rejected
 
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(ingest, TABLE_NAMES.items()))
+    return spark.createDataFrame(rows, "Table string, RowsRead bigint, RowsAccepted bigint, RowsRejected bigint")
 
 
 def export_cleaned_csv(spark: SparkSession, source_dir: str, parallel: int = 4) -> DataFrame:
