@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.functions.measures import clip_lower
 from supplyspark.operators.dedup import latest_per_key
+from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.plans import cleaning
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import RAW_SCHEMAS
@@ -147,13 +148,21 @@ def clean_shipments_stream(spark: SparkSession, landing_dir: str, orders: DataFr
                            on_batch: BatchHook = None) -> DataFrame:
     """Cleans shipments as they land into the cleaned shipment table, exactly once.
 
-    ``orders`` and ``customers`` are the cleaned tables, read whole; each
-    landed batch goes through the same cleaning as the batch job.
+    ``orders`` and ``customers`` are the cleaned tables; each landed batch
+    goes through the same cleaning as the batch job. Before joining, the
+    tables are cut down to the ids of the batch by a semi-join with the
+    batch's distinct ids (broadcast after a size check), so a batch scans the
+    large tables but never shuffles them whole.
     """
     stream = read_landing(spark, landing_dir, RAW_SCHEMAS["raw_shipments"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(cleaning.clean_shipments(batch, orders, customers, rules), output, batch_id)
+        order_ids = broadcast_if_small(batch.select("OrderID").filter(F.col("OrderID").isNotNull()).distinct())
+        batch_orders = orders.join(order_ids, "OrderID", "left_semi")
+        customer_ids = broadcast_if_small(
+            batch_orders.select("CustomerID").filter(F.col("CustomerID").isNotNull()).distinct())
+        batch_customers = customers.join(customer_ids, "CustomerID", "left_semi")
+        write_batch(cleaning.clean_shipments(batch, batch_orders, batch_customers, rules), output, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
 
