@@ -25,23 +25,36 @@ BatchHook = Callable[[int], None] | None
 
 
 def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str, output: str, checkpoint: str,
-                   keep: Callable[[DataFrame], DataFrame] | None = None,
-                   stop_after_batches: int | None = None, state_partitions: int | None = None) -> DataFrame:
+                   keep: Callable[[DataFrame], DataFrame] | None = None, expire: tuple[str, int] | None = None,
+                   stop_after_batches: int | None = None, state_partitions: int | None = None,
+                   slack: str = "1 day") -> DataFrame:
     """Appends each ``key`` once to ``output``: its earliest-landed row passing ``keep``.
 
-    A keyed state (one flag per id, in Spark's state store, so its size
-    grows with the number of ids and it is checkpointed with the query)
-    remembers which ids were emitted. Within a batch the row with the
-    smallest IngestedAt wins (remaining ties by the other columns, nulls
+    A keyed state (one flag per id, in Spark's state store, checkpointed with
+    the query) remembers which ids were emitted. Within a batch the row with
+    the smallest IngestedAt wins (remaining ties by the other columns, nulls
     first); files land in IngestedAt order, so that is the first arrival.
     Output goes to the Parquet file sink, whose commit log makes appends
     exactly-once across restarts.
+
+    ``expire = (event_column, days)`` bounds the state when ``keep`` drops
+    every row landing ``days`` or more after its event day: an id's flag is
+    removed once the IngestedAt watermark (``slack`` behind the newest row)
+    passes that point, since no later row of the id can pass ``keep``.
+    Without it the state keeps one flag per id ever seen.
     """
     schema = RAW_SCHEMAS[table]
+    columns = schema.fieldNames()
     rows = read_landing(spark, landing_dir, schema)
     if keep is not None:
         rows = keep(rows)
-    order = ["IngestedAt", *[c for c in schema.fieldNames() if c not in (key, "IngestedAt")]]
+    if expire is not None:
+        event, days = expire
+        rows = (rows.withColumn("_landed", F.col("IngestedAt").cast("timestamp"))
+                .withWatermark("_landed", slack)
+                .withColumn("_expires", F.unix_millis(F.date_add(F.col(event), days).cast("timestamp"))))
+    order = ["IngestedAt", *[c for c in columns if c not in (key, "IngestedAt")]]
+    expiring = expire is not None
 
     # Defined here so that it travels to the Python workers by value. Rows of
     # one id arrive in Arrow chunks; only the best row so far is kept, so an
@@ -49,6 +62,9 @@ def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str,
     def emit_first(_key, frames, state):
         import pandas as pd
 
+        if state.hasTimedOut:
+            state.remove()
+            return
         best = None
         for frame in frames:
             if state.exists or not len(frame):
@@ -57,12 +73,13 @@ def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str,
             best = candidates.sort_values(order, na_position="first", kind="mergesort").iloc[:1]
         if best is not None:
             state.update((True,))
-            yield best
+            if expiring:
+                state.setTimeoutTimestamp(max(int(best["_expires"].iloc[0]), state.getCurrentWatermarkMs() + 1))
+            yield best[columns]
 
     firsts = rows.groupBy(key).applyInPandasWithState(
-        emit_first,
-        outputStructType=schema, stateStructType="emitted boolean", outputMode="append",
-        timeoutConf="NoTimeout")
+        emit_first, outputStructType=schema, stateStructType="emitted boolean", outputMode="append",
+        timeoutConf="EventTimeTimeout" if expiring else "NoTimeout")
     run_to_end(firsts.writeStream.format("parquet").outputMode("append"), checkpoint,
                stop_after_batches, path=output, state_partitions=state_partitions)
     return read_output(spark, output, schema)
@@ -92,7 +109,8 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, che
     order day; each order counts once, with its earliest on-time row.
     """
     kept = first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          keep=_arrived_before("OrderDate", lateness_days), stop_after_batches=stop_after_batches,
+                          keep=_arrived_before("OrderDate", lateness_days), expire=("OrderDate", lateness_days),
+                          stop_after_batches=stop_after_batches,
                           state_partitions=state_partitions)
     revenue = F.when(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull(),
                      F.col("Quantity") * F.col("UnitPrice"))
@@ -106,7 +124,8 @@ def stream_shipments_by_warehouse_day(spark: SparkSession, landing_dir: str, out
                                       state_partitions: int | None = None) -> DataFrame:
     """Shipments and delivered shipments per (ship day, warehouse), late rows dropped."""
     kept = first_arrivals(spark, landing_dir, "raw_shipments", "ShipmentID", output, checkpoint,
-                          keep=_arrived_before("ShipDate", lateness_days), stop_after_batches=stop_after_batches,
+                          keep=_arrived_before("ShipDate", lateness_days), expire=("ShipDate", lateness_days),
+                          stop_after_batches=stop_after_batches,
                           state_partitions=state_partitions)
     return kept.groupBy("ShipDate", "WarehouseID").agg(
         F.count(F.lit(1)).alias("Shipments"), F.count("DeliveryDate").alias("Delivered"))

@@ -46,13 +46,22 @@ def run_to_end(stream_writer, checkpoint: str, stop_after_batches: int | None =
     """
     writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     spark = stream_writer._spark
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # Batches without new rows would only move the watermark; expired state
+    # is cleared with the next batch of rows instead.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if state_partitions is not None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = writer.start(path) if path is not None else writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     if stop_after_batches is None:
         query.awaitTermination()
         return
