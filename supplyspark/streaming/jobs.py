@@ -94,9 +94,19 @@ def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFram
 
 
 def stream_order_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                       stop_after_batches: int | None = None, state_partitions: int | None = None) -> DataFrame:
-    """One row per OrderID, the first to land; later corrections are not applied."""
-    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
+                       stop_after_batches: int | None = None, state_partitions: int | None = None,
+                       retention_days: int | None = None) -> DataFrame:
+    """One row per OrderID, the first to land; later corrections are not applied.
+
+    By default every id seen is remembered, which is exact but lets the state
+    grow with the number of orders. ``retention_days`` bounds it for data
+    where an order never lands again later than that many days after its
+    order day: rows landing later, or without an order day, are then left
+    out, and each id's state expires after that time.
+    """
+    keep = _arrived_before("OrderDate", retention_days) if retention_days is not None else None
+    expire = ("OrderDate", retention_days) if retention_days is not None else None
+    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint, keep=keep, expire=expire,
                           stop_after_batches=stop_after_batches, state_partitions=state_partitions)
 
 

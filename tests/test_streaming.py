@@ -89,3 +89,12 @@ def test_first_arrival_with_one_hot_id(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == {7: 15000, 8: 1}
+
+
+def test_order_dedup_with_retention(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = _land(spark, root)
+    out = jobs.stream_order_dedup(spark, landing, f"{root}/out", f"{root}/ckpt", state_partitions=4,
+                                  retention_days=3)
+    # Order 3 lands more than three days after its day and order 4 has no day.
+    assert sorted(r.OrderID for r in out.collect()) == [1, 2, 5]
