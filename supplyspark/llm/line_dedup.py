@@ -24,57 +24,47 @@ MIN_WORDS = 8
 #: Edits allowed as a share of the longer line.
 MAX_EDITS = 0.1
 BLOCKS = 4
-#: Bits taken from each word hash. Two hashes give blocks of 28 bits.
-HASH_BITS = 56
+#: Bits taken from each word hash; two hashes give blocks of 28 bits. Counters for
+#: four of the bits share one long, so bits of lines over 8,191 words may spill into
+#: a neighbour: equal lines still get equal fingerprints.
+HASH_BITS, WIDTH = 56, 14
 
 
 def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def fingerprint(words: Column, hashes: int = 2) -> list[Column]:
-    """SimHash of an array of words, ``HASH_BITS`` bits to a column.
+def _counters(hashes: int = 2) -> dict[str, Column]:
+    """For a column ``word``: how many words of a group have each hash bit set, four bits to a sum."""
+    ones = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
+    return {
+        f"bits_{seed}_{shift}": F.sum(F.shiftright(F.xxhash64("word", F.lit(seed)), shift).bitwiseAND(F.lit(ones)))
+        for seed in range(hashes) for shift in range(WIDTH)
+    }
 
-    A bit is set when over half of the words have it set in their hash. Counters
-    for several bits share one long; lines too long for narrow counters get wide
-    ones, with the same result.
-    """
-    columns = []
-    for seed in range(hashes):
-        codes = F.transform(words, lambda w: F.xxhash64(w, F.lit(seed)))
-        columns.append(let(codes, lambda c: F.when(F.size(c) < 256, _majority(c, 8)).otherwise(_majority(c, 28))))
-    return columns
-
-
-def _majority(codes: Column, width: int) -> Column:
-    """Bits set in over half of the codes, counted in fields of ``width`` bits."""
-    ones = sum(1 << at for at in range(0, HASH_BITS, width))
-    half = (F.lit((1 << (width - 1)) - 1) - F.floor(F.size(codes) / 2)) * F.lit(ones)
 
-    def bits(shift: int) -> Column:
-        total = F.aggregate(codes, F.lit(0).cast("long"),
-                            lambda sum_, code: sum_ + F.shiftright(code, shift).bitwiseAND(F.lit(ones)))
-        top = (total + half).bitwiseAND(F.lit(ones << (width - 1)))
-        return F.shiftright(top, width - 1 - shift)
-
-    return reduce(lambda a, b: a.bitwiseOR(b), (bits(shift) for shift in range(width)))
-
-
-def _blocks(prints: list[Column]) -> Column:
-    per_print = BLOCKS // len(prints)
-    size = HASH_BITS // per_print
-    return F.array(*(F.shiftright(p, size * k).bitwiseAND(F.lit((1 << size) - 1)) for p in prints for k in range(per_print)))
+def _blocks(count: Column, hashes: int = 2) -> Column:
+    """Blocks of the SimHash: bits that over half of the ``count`` words have set."""
+    ones = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
+    half = (F.lit((1 << (WIDTH - 1)) - 1) - F.floor(count / 2)) * F.lit(ones)
+    blocks, per_hash = [], BLOCKS // hashes
+    for seed in range(hashes):
+        tops = ((F.col(f"bits_{seed}_{shift}") + half).bitwiseAND(F.lit(ones << (WIDTH - 1))) for shift in range(WIDTH))
+        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(top, WIDTH - 1 - shift) for shift, top in enumerate(tops)))
+        size = HASH_BITS // per_hash
+        blocks += [F.shiftright(bits, size * k).bitwiseAND(F.lit((1 << size) - 1)) for k in range(per_hash)]
+    return F.array(*blocks)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``line_no`` and ``group`` of every line that repeats an earlier one, exactly or nearly."""
     docs = docs.select("doc_id", "text")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split(normalised(F.col("line")), " ")
-    print_ = let(words, lambda w: F.when(F.size(w) >= min_words, F.struct(
-        F.xxhash64(w).alias("line_id"), _blocks(fingerprint(w)).alias("blocks"))))
-    lines = saved(lines.select("doc_id", "line_no", print_.alias("print"))).where("print is not null").select(
-        "doc_id", "line_no", "print.*")
+    said = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("said"))
+    words = said.select("doc_id", "line_no", F.xxhash64("said").alias("line_id"), F.explode(F.split("said", " ")).alias("word"))
+    counted = words.groupBy("doc_id", "line_no", "line_id").agg(
+        F.count("*").alias("n"), *(column.alias(name) for name, column in _counters().items()))
+    lines = saved(counted.where(F.col("n") >= min_words).select("doc_id", "line_no", "line_id", _blocks(F.col("n")).alias("blocks")))
     distinct = lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("blocks").alias("blocks"))
     distinct = saved(distinct)
@@ -124,8 +114,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edit
     and so do lines of under ``min_words`` words. Rows without a doc_id are not
     searched. Repeated rows of one document are cut alike.
     """
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    removed = repeated_lines(named, min_words, max_edits).groupBy("doc_id").agg(F.collect_list("line_no").alias("_removed"))
+    named = docs.where("doc_id is not null")
+    removed = repeated_lines(named, min_words, max_edits).groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))
 
     def left(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
