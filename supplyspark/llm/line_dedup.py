@@ -82,22 +82,22 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> Da
     In each list of lines that share a block, all are compared with the first.
     Those unlike it make up the list of the next pass, until no list is left.
     """
-    postings = distinct.select("line_id", "first", F.posexplode("blocks").alias("block", "value"))
+    postings = distinct.select("line_id", F.posexplode("blocks").alias("block", "value"))
     lists = postings.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     postings = saved(postings.join(lists, ["block", "value"]))
-    wanted = postings.select("line_id", "first.*").distinct().groupBy("doc_id").agg(
+    wanted = distinct.join(postings, "line_id", "left_semi").select("line_id", "first.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
     said = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    said = saved(said.select("at.line_id", normalised(F.get("lines", F.col("at.line_no"))).alias("said")).dropDuplicates(["line_id"]))
+    said = saved(said.select("at.line_id", normalised(F.get("lines", F.col("at.line_no"))).alias("said")))
     heads = said.select(F.col("line_id").alias("head_id"), F.col("said").alias("head_said"))
-    postings, links = postings.drop("first"), None
+    links = None
     while True:
         first = postings.groupBy("block", "value").agg(F.min("line_id").alias("head_id"))
         open_lists = postings.join(first, ["block", "value"]).where("line_id != head_id")
         pairs = open_lists.select("head_id", "line_id").distinct()
         edits = F.floor(F.lit(max_edits) * F.greatest(F.length("said"), F.length("head_said"))).cast("int")
         judged = pairs.join(said, "line_id").join(heads, "head_id").withColumn("edits", edits).select(
-            "head_id", "line_id", F.expr("levenshtein(said, head_said, edits) >= 0").alias("similar"))
+            "head_id", "line_id", F.expr("levenshtein(said, head_said, edits) >= 0").alias("similar")).distinct()
         judged = saved(judged)
         found = judged.where("similar").drop("similar")
         links = found if links is None else links.union(found)
