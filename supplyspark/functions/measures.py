@@ -33,5 +33,4 @@ def sla_flag(days: Column, region: Column, rules: Rules = DEFAULT_RULES) -> Colu
 
 def percent(part: Column, whole: Column, digits: int = 2) -> Column:
     """``round(100 * part / whole, digits)`` as a double; null when ``whole`` is 0."""
-    ratio = F.try_divide(part.cast("double"), whole.cast("double"))
-    return F.round(F.lit(100.0) * ratio, digits)
+    return F.round(F.try_divide(F.lit(100.0) * part.cast("double"), whole.cast("double")), digits)

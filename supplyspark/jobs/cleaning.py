@@ -44,9 +44,12 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Runs the whole cleaning stage and reports rows read and written per table."""
+    """Runs the whole cleaning stage and reports rows read and written per table.
+
+    Every run writes all cleaned tables anew.
+    """
     w = Warehouse(spark, source_dir)
-    w.clean_all()
+    w.clean_all(renew=True)
     rows = []
     for table in CLEANED_TABLES:
         rows_in = w.raw(TABLE_NAMES[table]).count()

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.plans.checks import assert_keys_unique
-from supplyspark.plans.warehouse import FACT_REJECTS, Warehouse
+from supplyspark.plans.warehouse import FACT_REJECTS, STEPS, Warehouse
 from supplyspark.schemas import STAR_COLUMNS, STAR_TABLES
 
 DIMENSIONS = ["dim_customer", "dim_product", "dim_supplier", "dim_warehouse", "dim_carrier", "dim_date"]
@@ -43,11 +43,6 @@ def dim_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir, "dim_carrier")
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar dimension: every day of the calendar with twenty attributes."""
-    return _star(spark, source_dir, "dim_date")
-
-
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact: cleaned orders keyed to customers, products and order day."""
     return _star(spark, source_dir, "fact_orders")
@@ -82,9 +77,11 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleans the raw tables and loads the star schema; rows and rejects per table.
 
     Integrity checks run after loading and are written as the table
-    ``integrity_report``; a null or repeated surrogate key raises.
+    ``integrity_report``; a null or repeated surrogate key raises. Every run
+    builds all tables anew.
     """
     w = Warehouse(spark, source_dir)
+    w.renew(list(STEPS))
     w.build()
     assert_keys_unique(w.table("integrity_report"))
     return _summary(spark, w, STAR_TABLES)
@@ -94,6 +91,7 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages the cleaned tables and loads the five dimensions and the calendar."""
     w = Warehouse(spark, source_dir)
     w.clean_all()
+    w.renew(["stage_shipments", "stage_inventory", *DIMENSIONS])
     w.ensure("stage_shipments")
     w.ensure("stage_inventory")
     for name in DIMENSIONS:
@@ -104,6 +102,7 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loads the order, shipment and inventory facts, orders first."""
     w = Warehouse(spark, source_dir)
+    w.renew(FACTS)
     for name in FACTS:
         w.ensure(name)
     return _summary(spark, w, FACTS)

@@ -6,6 +6,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from supplyspark.functions.measures import percent
+
 
 def _null_cells(cols: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in cols], F.lit(0).cast("long"))
@@ -51,7 +53,7 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     aggregation, whose partial step collapses repeated values before the
     single shuffle. Values are compared in their canonical text form, which
     is one-to-one for the integer, decimal, date, timestamp and text types of
-    the extracts.
+    the extracts. Columns of an empty table get a row of zeros.
     """
     cells = union_all([df.select(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("_v"))
                        for c in df.columns])
@@ -60,6 +62,9 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         F.sum("_n").cast("long").alias("Rows"),
         F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
         F.count("_v").cast("long").alias("DistinctValues"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "ColumnName string")
+    counts = ["Rows", "Nulls", "DistinctValues"]
+    g = names.join(g, "ColumnName", "left").select(
+        "ColumnName", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts])
     return g.select(F.lit(table).alias("TableName"), "ColumnName", "Rows", "Nulls",
-                    F.round(F.lit(100.0) * F.try_divide(F.col("Nulls").cast("double"), F.col("Rows").cast("double")), 2)
-                    .alias("NullPct"), "DistinctValues")
+                    percent(F.col("Nulls"), F.col("Rows")).alias("NullPct"), "DistinctValues")

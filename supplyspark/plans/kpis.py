@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from supplyspark.functions.dates import date_from_key, year_month
 from supplyspark.functions.measures import percent, sla_days
 from supplyspark.operators.dedup import keep_first, latest_per_key
-from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.operators.periods import day_spine, month_index, month_label, month_spine, trailing_sums
 from supplyspark.rules import DEFAULT_RULES, Rules
 
@@ -53,7 +52,7 @@ def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
     car = star["dim_carrier"].select("CarrierKey", "CarrierName")
     wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID", "WarehouseName",
                                       F.col("Region").alias("WarehouseRegion"))
-    return (star["fact_shipments"].join(broadcast_if_small(car), "CarrierKey").join(broadcast_if_small(wh), "WarehouseKey")
+    return (star["fact_shipments"].join(car, "CarrierKey").join(wh, "WarehouseKey")
             .withColumn("ShipDate", date_from_key(F.col("ShipDateKey")))
             .withColumn("YearMonth", year_month(F.col("ShipDate"))))
 
@@ -125,7 +124,7 @@ def inventory_turnover(star, inventory: DataFrame, start: dt.date, end: dt.date,
     if "WarehouseID" in by:
         wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
         moved = star["fact_shipments"].filter(_in_period("ShipDateKey", start, end)) \
-            .join(broadcast_if_small(wh), "WarehouseKey") \
+            .join(wh, "WarehouseKey") \
             .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
     else:
         moved = orders
@@ -195,7 +194,7 @@ def revenue_rollup_region_segment(star) -> DataFrame:
 
 def revenue_by_weekday(star) -> DataFrame:
     cal = star["dim_date"].select(F.col("DateKey").alias("OrderDateKey"), "DayOfWeek", "DayName", "IsWeekend")
-    g = star["fact_orders"].join(broadcast_if_small(cal), "OrderDateKey").groupBy("DayOfWeek", "DayName", "IsWeekend") \
+    g = star["fact_orders"].join(cal, "OrderDateKey").groupBy("DayOfWeek", "DayName", "IsWeekend") \
         .agg(F.count(F.lit(1)).alias("Orders"), _money("Revenue").alias("Revenue"))
     return g.select("DayOfWeek", "DayName", "IsWeekend", "Orders", "Revenue",
                     (F.col("Revenue").cast("double") / F.col("Orders")).alias("AvgOrderRevenue"))
@@ -277,8 +276,7 @@ def revenue_period_over_period(spark: SparkSession, star, start: dt.date = REPOR
     out = j.select("YearMonth", cur.alias("Revenue"), pm.alias("PrevMonthRevenue"), py.alias("PrevYearRevenue"))
 
     def growth(prev: str) -> F.Column:
-        return F.round(F.lit(100.0) * F.try_divide(
-            (F.col("Revenue") - F.col(prev)).cast("double"), F.col(prev).cast("double")), 2)
+        return percent(F.col("Revenue") - F.col(prev), F.col(prev))
 
     def nonzero(prev: str) -> F.Column:
         return F.when(F.col(prev) != 0, growth(prev))
@@ -392,7 +390,7 @@ def late_shipment_detail(shipments: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def cross_region_shipments(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     wh = warehouses.select("WarehouseID", F.col("Region").alias("WarehouseRegion"))
-    j = shipments.join(broadcast_if_small(wh), "WarehouseID")
+    j = shipments.join(wh, "WarehouseID")
     g = j.groupBy(F.col("Region").alias("CustomerRegion"), "WarehouseRegion").agg(
         F.count(F.lit(1)).alias("Shipments"), F.sum("OnTimeFlag").cast("long").alias("OnTime"),
         F.avg("DeliveryDays").alias("AvgDeliveryDays"))
@@ -451,7 +449,7 @@ def stock_risk_summary_by_warehouse(risk: DataFrame, warehouses: DataFrame) -> D
         F.count_if(F.col("Status") == "unknown").alias("UnknownCount"),
         F.coalesce(F.sum("Shortfall"), F.lit(0)).cast("long").alias("TotalShortfall"))
     wh = warehouses.select("WarehouseID", "WarehouseName", "Region")
-    return g.join(broadcast_if_small(wh), "WarehouseID", "left").select(
+    return g.join(wh, "WarehouseID", "left").select(
         "WarehouseID", "WarehouseName", "Region", "Pairs", "OutCount", "LowCount", "OkCount", "UnknownCount",
         "TotalShortfall")
 
@@ -595,7 +593,7 @@ def stock_cover_as_of(star, inventory: DataFrame, as_of: dt.date = dt.date(2024,
     start = as_of - dt.timedelta(days=window_days - 1)
     wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
     shipped = (star["fact_shipments"].filter(_in_period("ShipDateKey", start, as_of))
-               .join(broadcast_if_small(wh), "WarehouseKey")
+               .join(wh, "WarehouseKey")
                .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
                .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
                .groupBy("WarehouseID", "ProductID").agg(F.sum("Quantity").alias("_units")))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from supplyspark.functions.dates import calendar_columns, date_key, in_range
 from supplyspark.functions.labels import carrier_match_key
-from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.rules import DEFAULT_RULES, Rules
 
 
@@ -118,12 +117,12 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     order's day, product and quantity (:data:`ORDER_ATTRIBUTES`). Reasons: unknown order, unknown
     warehouse, unknown carrier, date outside calendar.
     """
-    carriers = broadcast_if_small(dim_car.filter(F.col("CarrierName").isNotNull())
-                                  .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
+    carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
+                .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
     flagged = (shipments
                .withColumn("_ck", carrier_match_key(F.col(carrier_col)))
                .join(_ids(fact_ord, "OrderID", "_has_order"), "OrderID", "left")
-               .join(broadcast_if_small(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
+               .join(_ids(dim_wh, "WarehouseID", "_has_warehouse"), "WarehouseID", "left")
                .join(carriers, "_ck", "left"))
     dates_ok = (in_range(F.col("ShipDate"), rules.calendar_start, rules.calendar_end)
                 & in_range(F.col("DeliveryDate"), rules.calendar_start, rules.calendar_end))
@@ -136,7 +135,7 @@ def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame,
     flagged = flagged.select(*shipments.columns, "CarrierKey", reason)
     loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
               .join(carriers, "_ck")
-              .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID")
+              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID")
               .join(fact_ord.select("OrderID", "OrderKey", "OrderDateKey", "ProductKey", "Quantity"), "OrderID"))
     fact = loaded.select(
         "ShipmentID", "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
@@ -158,7 +157,7 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
     """
     flagged = (inventory
                .join(_ids(dim_prod, "ProductID", "_has_product"), "ProductID", "left")
-               .join(broadcast_if_small(_ids(dim_wh, "WarehouseID", "_has_warehouse")), "WarehouseID", "left")
+               .join(_ids(dim_wh, "WarehouseID", "_has_warehouse"), "WarehouseID", "left")
                .join(_ids(dim_sup, "ProductID", "_has_supplier"), "ProductID", "left"))
     reason = _first_reason([
         (F.col("_has_product").isNull(), "unknown product"),
@@ -173,7 +172,7 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
     loaded = (inventory.filter(loadable)
               .join(dim_prod.select("ProductID", "ProductKey"), "ProductID")
               .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID")
-              .join(broadcast_if_small(dim_wh.select("WarehouseID", "WarehouseKey")), "WarehouseID"))
+              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID"))
     fact = loaded.select(date_key(F.col("InventoryDate")).cast("int").alias("DateKey"), "ProductKey",
                          "WarehouseKey", "SupplierKey", "StockQuantity", "ReorderLevel")
     rejects = flagged.filter(F.col("Reason").isNotNull())

@@ -112,8 +112,12 @@ FACT_REJECTS = {"fact_orders": "fact_orders_rejects", "fact_shipments": "fact_sh
                 "fact_inventory": "fact_inventory_rejects"}
 
 
+CLEAN_OUTPUTS = [*(f"clean_{t}" for t in CLEANED_TABLES), "quality_report"]
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str, rules: Rules) -> str:
-    listing = files.listing_fingerprint(spark, [raw_path(source_dir, t) for t in RAW_SCHEMAS])
+    paths = [raw_path(source_dir, t) for t in RAW_SCHEMAS]
+    listing = [(path, *files.summary(spark, path)) for path in paths]
     payload = json.dumps([listing, repr(rules), CODE_VERSION])
     return hashlib.sha1(payload.encode()).hexdigest()
 
@@ -146,6 +150,12 @@ class Warehouse:
     def _done(self, step: Step) -> bool:
         return all(self.store.is_done(out, list(step.deps)) for out in step.outputs)
 
+    def renew(self, names: list[str]) -> None:
+        """Have ``names`` built again by their next use, whatever is stored."""
+        for name in names:
+            for out in STEPS[name].outputs:
+                self.store.forget(out)
+
     def ensure(self, name: str) -> None:
         """Builds ``name`` and anything it needs that is missing or stale.
 
@@ -190,13 +200,16 @@ class Warehouse:
         self.ensure(name)
         return self.store.rows(name)
 
-    def clean_all(self, parallel: int = 4) -> dict[str, DataFrame]:
-        self.ensure_all([f"clean_{t}" for t in CLEANED_TABLES] + ["quality_report"], parallel)
+    def clean_all(self, parallel: int = 4, renew: bool = False) -> dict[str, DataFrame]:
+        """The cleaned tables; with ``renew``, all written anew."""
+        if renew:
+            self.renew(CLEAN_OUTPUTS)
+        self.ensure_all(CLEAN_OUTPUTS, parallel)
         return {t: self.store.read(f"clean_{t}") for t in CLEANED_TABLES}
 
     def build(self, parallel: int = 4) -> dict[str, DataFrame]:
         """Builds the cleaned tables and every star table, inputs first, and returns the star."""
-        self.ensure_all([f"clean_{t}" for t in CLEANED_TABLES] + ["quality_report"] + STAR_TABLES, parallel)
+        self.ensure_all(CLEAN_OUTPUTS + STAR_TABLES, parallel)
         return {name: self.store.read(name) for name in STAR_TABLES}
 
     def rejects(self) -> DataFrame:

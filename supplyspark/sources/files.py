@@ -51,16 +51,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def listing_fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under the given paths."""
-    out: list[tuple[str, int, int]] = []
-    for path in paths:
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
-            out.append((path, -1, -1))
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)
+def summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and last change of a file or folder; -1 each if it does not exist.
+
+    Two calls however many files the folder holds.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return -1, -1, -1
+    content = fs.getContentSummary(p)
+    return int(content.getLength()), int(content.getFileCount()), int(fs.getFileStatus(p).getModificationTime())

@@ -3,7 +3,8 @@
 Every table is written with Spark's overwrite mode, so a rerun replaces it and
 never appends. A manifest entry is written only after the table's files are
 committed and records the input fingerprint, the build id and the build ids of
-the tables it was made from. A build that stops part way therefore leaves each
+the tables it was made from, and the size of its files, so a table that was
+damaged since counts as unfinished. A build that stops part way therefore leaves each
 table either finished (and listed) or unlisted; a restart rebuilds exactly the
 unlisted tables and the ones depending on anything rebuilt.
 """
@@ -56,8 +57,14 @@ class TableStore:
             return None
         if entry.get("state") != "done" or entry.get("fingerprint") != self.fingerprint:
             return None
+        if entry.get("bytes") != files.summary(self.spark, self.path(name))[0]:
+            return None
         return entry
 
+    def forget(self, name: str) -> None:
+        """Treat ``name`` as unfinished until it is written again."""
+        self._entries[name] = None
+
     def is_done(self, name: str, deps: list[str] = ()) -> bool:
         entry = self.entry(name)
         if entry is None:
@@ -103,7 +110,8 @@ class TableStore:
             files.delete_own(self.spark, scratch)
         rows = int(counted.get["rows"])
         entry = {"state": "done", "build_id": build_id, "fingerprint": self.fingerprint,
-                 "deps": dep_ids, "rows": rows, "format": "parquet"}
+                 "deps": dep_ids, "rows": rows, "format": "parquet",
+                 "bytes": files.summary(self.spark, self.path(name))[0]}
         files.write_text(self.spark, self._manifest_path(name), json.dumps(entry))
         self._entries[name] = entry
         written = self.spark.read.parquet(self.path(name))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from supplyspark.functions.measures import clip_lower
 from supplyspark.operators.dedup import latest_per_key
-from supplyspark.operators.joins import broadcast_if_small
 from supplyspark.plans import cleaning
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import RAW_SCHEMAS
@@ -25,64 +24,31 @@ BatchHook = Callable[[int], None] | None
 
 
 def first_arrivals(spark: SparkSession, landing_dir: str, table: str, key: str, output: str, checkpoint: str,
-                   keep: Callable[[DataFrame], DataFrame] | None = None, expire: tuple[str, int] | None = None,
-                   stop_after_batches: int | None = None, state_partitions: int | None = None,
-                   slack: str = "1 day") -> DataFrame:
-    """Appends each ``key`` once to ``output``: its earliest-landed row passing ``keep``.
-
-    A keyed state (one flag per id, in Spark's state store, checkpointed with
-    the query) remembers which ids were emitted. Within a batch the row with
-    the smallest IngestedAt wins (remaining ties by the other columns, nulls
-    first); files land in IngestedAt order, so that is the first arrival.
-    Output goes to the Parquet file sink, whose commit log makes appends
-    exactly-once across restarts.
-
-    ``expire = (event_column, days)`` bounds the state when ``keep`` drops
-    every row landing ``days`` or more after its event day: an id's flag is
-    removed once the IngestedAt watermark (``slack`` behind the newest row)
-    passes that point, since no later row of the id can pass ``keep``.
-    Without it the state keeps one flag per id ever seen.
+                   keep: Callable[[DataFrame], DataFrame] | None = None, stop_after_batches: int | None = None,
+                   state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
+    """One row per ``key``: its earliest-landed row passing ``keep``.
+
+    A streaming aggregate keeps the smallest row of each id, IngestedAt first
+    and ties by the other columns, nulls lowest. Each batch writes the ids it
+    touched, and the result takes the smallest row over those updates, so
+    neither a file that lands late nor a later correction can drop an id or
+    count it twice. The state holds one row per id; no row ever expires.
     """
     schema = RAW_SCHEMAS[table]
-    columns = schema.fieldNames()
-    rows = read_landing(spark, landing_dir, schema)
+    rows = read_landing(spark, landing_dir, schema, files_per_batch)
     if keep is not None:
         rows = keep(rows)
-    if expire is not None:
-        event, days = expire
-        rows = (rows.withColumn("_landed", F.col("IngestedAt").cast("timestamp"))
-                .withWatermark("_landed", slack)
-                .withColumn("_expires", F.unix_millis(F.date_add(F.col(event), days).cast("timestamp"))))
-    order = ["IngestedAt", *[c for c in columns if c not in (key, "IngestedAt")]]
-    expiring = expire is not None
-
-    # Defined here so that it travels to the Python workers by value. Rows of
-    # one id arrive in Arrow chunks; only the best row so far is kept, so an
-    # id with very many rows in a batch needs memory for one chunk, not all.
-    def emit_first(_key, frames, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for frame in frames:
-            if state.exists or not len(frame):
-                continue
-            candidates = frame if best is None else pd.concat([best, frame], ignore_index=True)
-            best = candidates.sort_values(order, na_position="first", kind="mergesort").iloc[:1]
-        if best is not None:
-            state.update((True,))
-            if expiring:
-                state.setTimeoutTimestamp(max(int(best["_expires"].iloc[0]), state.getCurrentWatermarkMs() + 1))
-            yield best[columns]
-
-    firsts = rows.groupBy(key).applyInPandasWithState(
-        emit_first, outputStructType=schema, stateStructType="emitted boolean", outputMode="append",
-        timeoutConf="EventTimeTimeout" if expiring else "NoTimeout")
-    run_to_end(firsts.writeStream.format("parquet").outputMode("append"), checkpoint,
-               stop_after_batches, path=output, state_partitions=state_partitions)
-    return read_output(spark, output, schema)
+    order = ["IngestedAt", *[c for c in schema.fieldNames() if c not in (key, "IngestedAt")]]
+
+    def earliest(df: DataFrame) -> DataFrame:
+        return df.groupBy(key).agg(F.min(F.struct(*order)).alias("_first")).select(key, "_first.*")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, output, batch_id)
+
+    run_to_end(earliest(rows).writeStream.outputMode("update").foreachBatch(process), checkpoint,
+               stop_after_batches, state_partitions=state_partitions)
+    return earliest(read_output(spark, output, schema)).select(*schema.fieldNames())
 
 
 def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFrame]:
@@ -95,33 +61,25 @@ def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFram
 
 def stream_order_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                        stop_after_batches: int | None = None, state_partitions: int | None = None,
-                       retention_days: int | None = None) -> DataFrame:
-    """One row per OrderID, the first to land; later corrections are not applied.
-
-    By default every id seen is remembered, which is exact but lets the state
-    grow with the number of orders. ``retention_days`` bounds it for data
-    where an order never lands again later than that many days after its
-    order day: rows landing later, or without an order day, are then left
-    out, and each id's state expires after that time.
-    """
-    keep = _arrived_before("OrderDate", retention_days) if retention_days is not None else None
-    expire = ("OrderDate", retention_days) if retention_days is not None else None
-    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint, keep=keep, expire=expire,
-                          stop_after_batches=stop_after_batches, state_partitions=state_partitions)
+                       files_per_batch: int = 1) -> DataFrame:
+    """One row per OrderID, the first to land; later corrections are not applied."""
+    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
+                          stop_after_batches=stop_after_batches, state_partitions=state_partitions,
+                          files_per_batch=files_per_batch)
 
 
 def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                          lateness_days: int = 3, stop_after_batches: int | None = None,
-                         state_partitions: int | None = None) -> DataFrame:
+                         state_partitions: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Daily orders, units and revenue from on-time, deduplicated order rows.
 
     A row is on time when it lands before midnight ``lateness_days`` after its
     order day; each order counts once, with its earliest on-time row.
     """
     kept = first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          keep=_arrived_before("OrderDate", lateness_days), expire=("OrderDate", lateness_days),
-                          stop_after_batches=stop_after_batches,
-                          state_partitions=state_partitions)
+                          keep=_arrived_before("OrderDate", lateness_days),
+                          stop_after_batches=stop_after_batches, state_partitions=state_partitions,
+                          files_per_batch=files_per_batch)
     revenue = F.when(F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull(),
                      F.col("Quantity") * F.col("UnitPrice"))
     return kept.groupBy("OrderDate").agg(
@@ -131,18 +89,20 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, che
 
 def stream_shipments_by_warehouse_day(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                                       lateness_days: int = 30, stop_after_batches: int | None = None,
-                                      state_partitions: int | None = None) -> DataFrame:
+                                      state_partitions: int | None = None,
+                                      files_per_batch: int = 1) -> DataFrame:
     """Shipments and delivered shipments per (ship day, warehouse), late rows dropped."""
     kept = first_arrivals(spark, landing_dir, "raw_shipments", "ShipmentID", output, checkpoint,
-                          keep=_arrived_before("ShipDate", lateness_days), expire=("ShipDate", lateness_days),
-                          stop_after_batches=stop_after_batches,
-                          state_partitions=state_partitions)
+                          keep=_arrived_before("ShipDate", lateness_days),
+                          stop_after_batches=stop_after_batches, state_partitions=state_partitions,
+                          files_per_batch=files_per_batch)
     return kept.groupBy("ShipDate", "WarehouseID").agg(
         F.count(F.lit(1)).alias("Shipments"), F.count("DeliveryDate").alias("Delivered"))
 
 
 def stream_latest_stock(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
-                        on_batch: BatchHook = None, state_partitions: int | None = None) -> DataFrame:
+                        on_batch: BatchHook = None, state_partitions: int | None = None,
+                        files_per_batch: int = 1) -> DataFrame:
     """Latest snapshot per (warehouse, product) with its stock status.
 
     A streaming aggregate keeps the greatest (InventoryDate, IngestedAt, ...)
@@ -150,7 +110,7 @@ def stream_latest_stock(spark: SparkSession, landing_dir: str, output: str, chec
     the result takes the latest row per pair over those updates.
     """
     schema = RAW_SCHEMAS["raw_inventory"]
-    stream = read_landing(spark, landing_dir, schema)
+    stream = read_landing(spark, landing_dir, schema, files_per_batch)
     order = ["InventoryDate", "IngestedAt", "StockLevel", "ReorderPoint"]
     latest = stream.groupBy("WarehouseID", "ProductID").agg(F.max(F.struct(*order)).alias("_last")) \
         .select("WarehouseID", "ProductID", *[F.col(f"_last.{c}").alias(c) for c in order])
@@ -174,21 +134,20 @@ def stream_latest_stock(spark: SparkSession, landing_dir: str, output: str, chec
 
 def clean_shipments_stream(spark: SparkSession, landing_dir: str, orders: DataFrame, customers: DataFrame,
                            output: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
-                           on_batch: BatchHook = None) -> DataFrame:
+                           on_batch: BatchHook = None, files_per_batch: int = 1) -> DataFrame:
     """Cleans shipments as they land into the cleaned shipment table, exactly once.
 
     ``orders`` and ``customers`` are the cleaned tables; each landed batch
     goes through the same cleaning as the batch job. Before joining, the
     tables are cut down to the ids of the batch by a semi-join with the
-    batch's distinct ids (broadcast after a size check), so a batch scans the
-    large tables but never shuffles them whole.
+    batch's distinct ids, which Spark broadcasts while they are small.
     """
-    stream = read_landing(spark, landing_dir, RAW_SCHEMAS["raw_shipments"])
+    stream = read_landing(spark, landing_dir, RAW_SCHEMAS["raw_shipments"], files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        order_ids = broadcast_if_small(batch.select("OrderID").filter(F.col("OrderID").isNotNull()).distinct())
+        order_ids = (batch.select("OrderID").filter(F.col("OrderID").isNotNull()).distinct())
         batch_orders = orders.join(order_ids, "OrderID", "left_semi")
-        customer_ids = broadcast_if_small(
+        customer_ids = (
             batch_orders.select("CustomerID").filter(F.col("CustomerID").isNotNull()).distinct())
         batch_customers = customers.join(customer_ids, "CustomerID", "left_semi")
         write_batch(cleaning.clean_shipments(batch, batch_orders, batch_customers, rules), output, batch_id)

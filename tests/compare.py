@@ -27,11 +27,11 @@ def _norm(v):
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 4)
+        return v.normalize()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 4)
+        return v
     if isinstance(v, int):
         return v
     if isinstance(v, (dt.datetime, dt.date, str)):
@@ -58,7 +58,7 @@ def assert_same_rows(spark_df, source_dir: str, sql: str):
     for g, e in zip(got_n, exp_n):
         if g != e:
             same = len(g) == len(e) and all(
-                (a == b) or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-3 * max(1, abs(b)))
+                (a == b) or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9 * max(1, abs(b)))
                 for a, b in zip(g, e))
             if not same:
                 mismatches.append((g, e))

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from supplyspark.operators.defects import (
+from tests.defects import (
     inject_duplicates, inject_inverted_dates, inject_label_variants, inject_nulls, random_timestamp, uniform,
 )
 from supplyspark.operators.profile import quality_summary

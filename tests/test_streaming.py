@@ -91,10 +91,15 @@ def test_first_arrival_with_one_hot_id(spark):
     assert got == {7: 15000, 8: 1}
 
 
-def test_order_dedup_with_retention(spark):
+def test_correction_to_a_later_day_counts_once(spark):
+    # Made-up orders: order 1 is corrected to a later day many batches on, and the
+    # file with order 2 lands after newer files.
     root = tempfile.mkdtemp(prefix="stream-")
-    landing = _land(spark, root)
-    out = jobs.stream_order_dedup(spark, landing, f"{root}/out", f"{root}/ckpt", state_partitions=4,
-                                  retention_days=3)
-    # Order 3 lands more than three days after its day and order 4 has no day.
-    assert sorted(r.OrderID for r in out.collect()) == [1, 2, 5]
+    files = [(1, 1, 2), (9, 40, 1), (9, 80, 1), (1, 90, 7), (2, 3, 5)]
+    args = (spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    for i, (order, day, units) in enumerate(files):
+        row = (order, D(2024, 1, 1) + dt.timedelta(day), 10, 5, units, Decimal("1.00"),
+               T(2024, 1, 1, 8) + dt.timedelta(day))
+        spark.createDataFrame([row], RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{root}/landing/f{i}")
+        out = jobs.stream_daily_revenue(*args, state_partitions=2)
+    assert {r.OrderDate: r.Units for r in out.collect()} == {D(2024, 1, 2): 2, D(2024, 1, 4): 5, D(2024, 2, 10): 1}
