@@ -26,7 +26,9 @@ PREFIX_BYTES = 5
 MEMBERS = 4
 #: Texts that each classifier is trained on, at most.
 POSITIVES, UNLABELLED = 3_000, 4_000
-STEPS, RATE, DECAY = 150, 0.1, 1e-4
+STEPS, RATE, DECAY = 100, 0.1, 1e-4
+#: Words seen less often in the training texts have no weight of their own.
+LEAST_USES = 4
 
 
 def features(words: WordBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -46,18 +48,22 @@ def text_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: pa.Array, positive: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and offset of a linear classifier with the least non-negative PU risk."""
+    """Weights and offset of a linear classifier with the least non-negative PU risk, averaged over the later steps."""
     codes, values, owners = [], [], []
     for words in word_blocks(texts):
-        code, weight = features(words)
+        pair, weight = features(words)
         owner = np.repeat(np.arange(words.first, words.last), np.diff(words.bounds))
-        codes += list(code)
+        codes += list(pair)
         values += [weight, weight]
         owners += [owner, owner]
-    used, columns = np.unique(np.concatenate(codes), return_inverse=True)
-    value, owner, n = np.concatenate(values), np.concatenate(owners), len(texts)
+    code, value, owner, n = np.concatenate(codes), np.concatenate(values), np.concatenate(owners), len(texts)
+    common = np.bincount(code, minlength=2 << BITS)[code] >= LEAST_USES
+    value, owner = value[common], owner[common]
+    used, columns = np.unique(code[common], return_inverse=True)
+    evidence = _evidence(columns, owner, positive, len(used))
+    value = value * evidence[columns]
     weights, offset = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
-    moments = np.zeros((2, len(used) + 1))
+    moments, mean = np.zeros((2, len(used) + 1)), np.zeros(len(used) + 1)
     known = positive.sum()
     share_known = np.where(positive, prior / known, 0.0)
     share_open = np.where(positive, 0.0, 1 / (n - known))
@@ -74,9 +80,19 @@ def fit(texts: pa.Array, positive: np.ndarray, prior: float) -> tuple[np.ndarray
         move = RATE * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights -= move[:-1]
         offset -= move[-1]
+        if step > STEPS // 2:
+            mean += np.append(weights, offset) / (STEPS - STEPS // 2)
     full = np.zeros(2 << BITS, np.float32)
-    full[used] = weights
-    return full, offset
+    full[used] = mean[:-1] * evidence
+    return full, float(mean[-1])
+
+
+def _evidence(columns: np.ndarray, owner: np.ndarray, positive: np.ndarray, size: int) -> np.ndarray:
+    """Log ratio of the share of toxic texts to the share of unlabelled texts that have each feature."""
+    pairs = np.unique(columns.astype(np.int64) * len(positive) + owner)
+    texts = np.bincount(pairs // len(positive), minlength=size)
+    toxic = np.bincount(pairs[positive[pairs % len(positive)]] // len(positive), minlength=size)
+    return np.log((toxic + 1) / (positive.sum() + 2)) - np.log((texts - toxic + 1) / ((~positive).sum() + 2))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, float]]:
