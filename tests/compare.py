@@ -40,7 +40,18 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, _is_number(x), float(x) if _is_number(x) else x if x is not None else 0) for x in row)
+
+
+def _is_number(v) -> bool:
+    return isinstance(v, (int, float, decimal.Decimal))
+
+
+def _equal(a, b) -> bool:
+    """Whole numbers and decimals must be equal; where either side is a float, rounding errors may differ."""
+    if isinstance(a, float) and _is_number(b) or isinstance(b, float) and _is_number(a):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def normalized(rows):
@@ -56,10 +67,6 @@ def assert_same_rows(spark_df, source_dir: str, sql: str):
     assert len(got_n) == len(exp_n), f"row count {len(got_n)} != {len(exp_n)}"
     mismatches = []
     for g, e in zip(got_n, exp_n):
-        if g != e:
-            same = len(g) == len(e) and all(
-                (a == b) or (isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9 * max(1, abs(b)))
-                for a, b in zip(g, e))
-            if not same:
-                mismatches.append((g, e))
+        if len(g) != len(e) or not all(map(_equal, g, e)):
+            mismatches.append((g, e))
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
