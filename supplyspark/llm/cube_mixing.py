@@ -86,7 +86,7 @@ def _draw(units: DataFrame, seed: int, block: int) -> DataFrame:
     chosen = None
     for turn in itertools.count():
         strata = units.groupBy("stratum").agg(F.ceil(F.count("*") / block).alias("blocks"))
-        placed = units.join(strata, "stratum").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks"))
+        placed = units.join(F.broadcast(strata), "stratum").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks"))
         moved = saved(placed.groupBy("stratum", "block").applyInPandas(
             _settler(seed, turn), "stratum long, doc_id long, size long, chance double"))
         now = moved.where("chance = 1").select("doc_id", F.lit(1).alias("drawn"))
