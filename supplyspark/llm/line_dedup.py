@@ -1,9 +1,9 @@
 """Fuzzy removal of lines that repeat across or within documents.
 
-Lines are normalised (lower case, letters and digits only) and get a SimHash
-fingerprint of their words. Fingerprints are cut into four blocks; lines that
-agree in a block meet, so any two lines whose fingerprints differ in up to three
-bits do, and most pairs that differ in a few more. Those that meet are compared
+Lines are normalised (lower case, ASCII punctuation dropped) and get a SimHash
+fingerprint of their distinct words. Fingerprints are cut into four blocks; lines
+that agree in a block meet, so any two lines whose fingerprints differ in up to
+three bits do, and many that differ in a few more. Those that meet are compared
 by edit distance. One occurrence of each connected group stays: the first by
 document id and line number.
 """
@@ -23,51 +23,59 @@ from supplyspark.llm.storage import saved, table
 MIN_WORDS = 8
 #: Edits allowed as a share of the longer line.
 MAX_EDITS = 0.1
-BLOCKS = 4
-#: Bits taken from each word hash; two hashes give blocks of 28 bits. Counters for
-#: four of the bits share one long, so bits of lines over 8,191 words may spill into
-#: a neighbour: equal lines still get equal fingerprints.
-HASH_BITS, WIDTH = 56, 14
+#: What separates words in lower-case text: ASCII characters other than letters and digits.
+BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Bits taken from each of two word hashes, and the blocks they are cut into. Counters
+#: for six bits share one long, so bits of lines over 511 distinct words may spill
+#: into a neighbour: equal lines still get equal fingerprints.
+HASHES, HASH_BITS, WIDTH, BLOCKS = 2, 60, 10, 4
+_ONES = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def line_words(line: Column) -> Column:
+    return F.array_remove(F.split(F.lower(line), BREAKS), "")
 
 
-def _counters(hashes: int = 2) -> dict[str, Column]:
-    """For a column ``word``: how many words of a group have each hash bit set, four bits to a sum."""
-    ones = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
-    return {
-        f"bits_{seed}_{shift}": F.sum(F.shiftright(F.xxhash64("word", F.lit(seed)), shift).bitwiseAND(F.lit(ones)))
-        for seed in range(hashes) for shift in range(WIDTH)
-    }
+def _counters() -> list[Column]:
+    """How many words of a group have each hash bit set, six bits to a sum."""
+    return [
+        F.sum(F.shiftright(f"hash_{seed}", shift).bitwiseAND(F.lit(_ONES))).alias(f"bits_{seed}_{shift}")
+        for seed in range(HASHES) for shift in range(WIDTH)
+    ]
 
 
-def _blocks(count: Column, hashes: int = 2) -> Column:
+def _blocks(count: Column) -> Column:
     """Blocks of the SimHash: bits that over half of the ``count`` words have set."""
-    ones = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
-    half = (F.lit((1 << (WIDTH - 1)) - 1) - F.floor(count / 2)) * F.lit(ones)
-    blocks, per_hash = [], BLOCKS // hashes
-    for seed in range(hashes):
-        tops = ((F.col(f"bits_{seed}_{shift}") + half).bitwiseAND(F.lit(ones << (WIDTH - 1))) for shift in range(WIDTH))
+    half = (F.lit((1 << (WIDTH - 1)) - 1) - F.floor(count / 2)) * F.lit(_ONES)
+    blocks, per_hash = [], BLOCKS // HASHES
+    size = HASH_BITS // per_hash
+    for seed in range(HASHES):
+        tops = ((F.col(f"bits_{seed}_{shift}") + half).bitwiseAND(F.lit(_ONES << (WIDTH - 1))) for shift in range(WIDTH))
         bits = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(top, WIDTH - 1 - shift) for shift, top in enumerate(tops)))
-        size = HASH_BITS // per_hash
         blocks += [F.shiftright(bits, size * k).bitwiseAND(F.lit((1 << size) - 1)) for k in range(per_hash)]
     return F.array(*blocks)
 
 
+def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``blocks`` of lines that are long enough."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = lines.select("doc_id", "line_no", line_words(F.col("line")).alias("words"))
+    # The line's own values are computed before the words are exploded, not once per word.
+    line = words.select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), F.size("words").alias("size"),
+                        F.array_distinct("words").alias("words"))
+    hashed = line.select("doc_id", "line_no", "line_id", "size", F.explode("words").alias("word")).select(
+        "doc_id", "line_no", "line_id", "size", *(F.xxhash64("word", F.lit(seed)).alias(f"hash_{seed}") for seed in range(HASHES)))
+    counted = hashed.groupBy("doc_id", "line_no", "line_id").agg(
+        F.max("size").alias("size"), F.count("*").alias("n"), *_counters())
+    return counted.where(F.col("size") >= min_words).select("doc_id", "line_no", "line_id", _blocks(F.col("n")).alias("blocks"))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``line_no`` and ``group`` of every line that repeats an earlier one, exactly or nearly."""
     docs = docs.select("doc_id", "text")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    said = lines.select("doc_id", "line_no", normalised(F.col("line")).alias("said"))
-    words = said.select("doc_id", "line_no", F.xxhash64("said").alias("line_id"), F.explode(F.split("said", " ")).alias("word"))
-    counted = words.groupBy("doc_id", "line_no", "line_id").agg(
-        F.count("*").alias("n"), *(column.alias(name) for name, column in _counters().items()))
-    lines = saved(counted.where(F.col("n") >= min_words).select("doc_id", "line_no", "line_id", _blocks(F.col("n")).alias("blocks")))
-    distinct = lines.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("blocks").alias("blocks"))
-    distinct = saved(distinct)
+    lines = saved(_fingerprints(docs, min_words))
+    distinct = saved(lines.groupBy("line_id").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("blocks").alias("blocks")))
     groups = connected_components(_similar_lines(docs, distinct, max_edits), "head_id", "line_id")
     grouped = distinct.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").select(
         "line_id", "first", F.coalesce("component", "line_id").alias("group"))
@@ -79,8 +87,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float
 def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> DataFrame:
     """Links between distinct lines that share a block and are within ``max_edits``.
 
-    In each list of lines that share a block, all are compared with the first.
-    Those unlike it make up the list of the next pass, until no list is left.
+    In each list of lines that share a block, all are compared with one of them, the
+    head. Of those unlike it, one is the head of the next pass and again compared
+    with the whole list, until every line has been a head or is like one.
     """
     postings = distinct.select("line_id", F.posexplode("blocks").alias("block", "value"))
     lists = postings.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -88,22 +97,21 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> Da
     wanted = distinct.join(postings, "line_id", "left_semi").select("line_id", "first.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
     said = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    said = saved(said.select("at.line_id", normalised(F.get("lines", F.col("at.line_no"))).alias("said")))
+    said = saved(said.select("at.line_id", F.array_join(line_words(F.get("lines", F.col("at.line_no"))), " ").alias("said"))
+                 .dropDuplicates(["line_id"]))
     heads = said.select(F.col("line_id").alias("head_id"), F.col("said").alias("head_said"))
-    links = None
+    edits = F.floor(F.lit(max_edits) * F.greatest(F.length("said"), F.length("head_said"))).cast("int")
+    links, waiting = None, postings
     while True:
-        first = postings.groupBy("block", "value").agg(F.min("line_id").alias("head_id"))
-        open_lists = postings.join(first, ["block", "value"]).where("line_id != head_id")
-        pairs = open_lists.select("head_id", "line_id").distinct()
-        edits = F.floor(F.lit(max_edits) * F.greatest(F.length("said"), F.length("head_said"))).cast("int")
-        judged = pairs.join(said, "line_id").join(heads, "head_id").withColumn("edits", edits).select(
-            "head_id", "line_id", F.expr("levenshtein(said, head_said, edits) >= 0").alias("similar")).distinct()
-        judged = saved(judged)
-        found = judged.where("similar").drop("similar")
+        first = waiting.groupBy("block", "value").agg(F.min("line_id").alias("head_id"))
+        met = postings.join(first, ["block", "value"]).where("line_id != head_id")
+        judged = met.select("head_id", "line_id").distinct().join(said, "line_id").join(heads, "head_id")
+        found = saved(judged.withColumn("edits", edits).where("levenshtein(said, head_said, edits) >= 0").select("head_id", "line_id"))
         links = found if links is None else links.union(found)
-        if judged.where("not similar").isEmpty():
+        unlike = waiting.join(first, ["block", "value"]).where("line_id != head_id").join(found, ["head_id", "line_id"], "left_anti")
+        waiting = saved(unlike.select("line_id", "block", "value"))
+        if waiting.isEmpty():
             return links
-        postings = saved(open_lists.join(judged.where("not similar"), ["head_id", "line_id"]).select("line_id", "block", "value"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
