@@ -70,14 +70,14 @@ FACT_LAYOUT = {
 def write_fact_by_year(df: DataFrame, path: str, date_key: str, sort_cols: list[str]) -> None:
     """Writes a fact partitioned by year, each file sorted by date then lookup keys.
 
-    Range partitioning on (Year, date key) gives each task a contiguous slice
-    of days, so files within a year cover narrow date ranges and Parquet
-    min/max statistics skip most of them for a date filter; the year folders
-    let a year filter skip whole directories.
+    Range partitioning on the year and all sort columns gives each task a
+    contiguous slice, and a busy day several tasks. Files within a year cover
+    narrow date ranges, so Parquet min/max statistics skip most of them for a
+    date filter; the year folders let a year filter skip whole directories.
+    Adaptive execution sets the number of tasks from the size of the data.
     """
     laid = df.withColumn("Year", (F.col(date_key) / 10000).cast("int"))
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (laid.repartitionByRange(parts, "Year", date_key).sortWithinPartitions(*sort_cols)
+    (laid.repartitionByRange("Year", *sort_cols).sortWithinPartitions(*sort_cols)
      .write.mode("overwrite").partitionBy("Year").parquet(path))
 
 

@@ -20,6 +20,22 @@ RAW_REFERENCES = [
     ("raw_inventory", "WarehouseID", "raw_warehouses"),
 ]
 
+# References of the star schema: (child table, column, parent table).
+STAR_REFERENCES = [
+    ("fact_orders", "OrderDateKey", "dim_date"),
+    ("fact_orders", "CustomerKey", "dim_customer"),
+    ("fact_orders", "ProductKey", "dim_product"),
+    ("fact_shipments", "OrderKey", "fact_orders"),
+    ("fact_shipments", "ShipDateKey", "dim_date"),
+    ("fact_shipments", "DeliveryDateKey", "dim_date"),
+    ("fact_shipments", "WarehouseKey", "dim_warehouse"),
+    ("fact_shipments", "CarrierKey", "dim_carrier"),
+    ("fact_inventory", "DateKey", "dim_date"),
+    ("fact_inventory", "ProductKey", "dim_product"),
+    ("fact_inventory", "WarehouseKey", "dim_warehouse"),
+    ("fact_inventory", "SupplierKey", "dim_supplier"),
+]
+
 
 def required_columns(table: str) -> list[str]:
     return [c for c in STAR_COLUMNS[table] if c not in STAR_NULLABLE.get(table, ())]
@@ -62,6 +78,7 @@ def integrity_report(star: dict[str, DataFrame]) -> DataFrame:
     Nulls in required columns come from the data (a supplier row without a
     product, say) and are reported; a null or repeated surrogate key would be
     a load error, which :func:`assert_keys_unique` turns into an exception.
+    References count the rows whose key is missing from the table it points to.
     """
     from pyspark.sql import functions as F
 
@@ -69,7 +86,11 @@ def integrity_report(star: dict[str, DataFrame]) -> DataFrame:
     keys = check_primary_key(star).select(
         F.lit("unique key").alias("Check"), "TableName", F.col("KeyColumn").alias("ColumnName"),
         (F.col("NullKeys") + F.col("RepeatedRows")).alias("Violations"))
-    return nulls.unionByName(keys)
+    references = union_all([orphans(star[child], child, col, star[parent], parent, STAR_KEYS[parent])
+                            for child, col, parent in STAR_REFERENCES]).select(
+        F.lit("reference").alias("Check"), F.col("ChildTable").alias("TableName"),
+        F.col("ChildColumn").alias("ColumnName"), F.col("OrphanRows").alias("Violations"))
+    return nulls.unionByName(keys).unionByName(references)
 
 
 def assert_keys_unique(report: DataFrame) -> None:

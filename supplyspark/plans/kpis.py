@@ -38,15 +38,38 @@ def orders_view(star: dict[str, DataFrame], customer: bool = True, product: bool
     Every fact row has both keys (the load joins them in), so leaving a
     dimension out changes no row, only saves its join.
     """
-    view = star["fact_orders"]
-    if customer:
-        view = view.join(star["dim_customer"].select("CustomerKey", "CustomerID", "Segment", "Region"), "CustomerKey")
-    if product:
-        view = view.join(star["dim_product"].select("ProductKey", "ProductID", "Category"), "ProductKey")
+    view = _with_attributes(star["fact_orders"], star, customer, product)
     return (view.withColumn("OrderDate", date_from_key(F.col("OrderDateKey")))
             .withColumn("YearMonth", year_month(F.col("OrderDate"))))
 
 
+def _with_attributes(df: DataFrame, star: dict[str, DataFrame], customer: bool, product: bool) -> DataFrame:
+    if customer:
+        df = df.join(star["dim_customer"].select("CustomerKey", "CustomerID", "Segment", "Region"), "CustomerKey")
+    if product:
+        df = df.join(star["dim_product"].select("ProductKey", "ProductID", "Category"), "ProductKey")
+    return df
+
+
+def _order_totals(star: dict[str, DataFrame], customer: bool = False, product: bool = False,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Orders, units, revenue and first and last day per dimension key and order column ``by``, with attributes.
+
+    Orders are summed before the join, so one row per key crosses it, however
+    many orders a customer or product has.
+    """
+    keys = ["CustomerKey"] * customer + ["ProductKey"] * product
+    totals = orders_view(star, customer=False, product=False).groupBy(*keys, *by).agg(
+        F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
+        F.sum("Revenue").alias("Revenue"), F.min("OrderDate").alias("FirstOrderDate"),
+        F.max("OrderDate").alias("LastOrderDate"))
+    return _with_attributes(totals, star, customer, product)
+
+
+def _orders(col: str = "Orders") -> F.Column:
+    return F.coalesce(F.sum(col), F.lit(0)).cast("long")
+
+
 def shipments_view(star: dict[str, DataFrame]) -> DataFrame:
     """Shipment fact rows with carrier and warehouse attributes and the ship day."""
     car = star["dim_carrier"].select("CarrierKey", "CarrierName")
@@ -70,10 +93,10 @@ def total_revenue(star, by: list[str], rollup: bool = False) -> DataFrame:
     """Orders, units and revenue per ``by``; with ``rollup``, subtotals and a total too."""
     need_c = any(c in ("CustomerID", "Segment", "Region") for c in by)
     need_p = any(c in ("ProductID", "Category") for c in by)
-    o = orders_view(star, customer=need_c, product=need_p)
+    attributes = ("CustomerID", "Segment", "Region", "ProductID", "Category")
+    o = _order_totals(star, need_c, need_p, tuple(c for c in by if c not in attributes))
     grouped = o.rollup(*by) if rollup else o.groupBy(*by)
-    aggs = [F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
-            _money("Revenue").alias("Revenue")]
+    aggs = [_orders().alias("Orders"), F.sum("Units").cast("long").alias("Units"), _money("Revenue").alias("Revenue")]
     return grouped.agg(*aggs, F.grouping_id().alias("GroupingLevel")) if rollup else grouped.agg(*aggs)
 
 
@@ -201,12 +224,11 @@ def revenue_by_weekday(star) -> DataFrame:
 
 
 def revenue_by_customer(star) -> DataFrame:
-    """Per customer totals; the partial aggregate absorbs a customer with many orders."""
-    o = orders_view(star, product=False)
-    return o.groupBy("CustomerID").agg(
-        F.count(F.lit(1)).alias("Orders"), F.sum("Quantity").cast("long").alias("Units"),
-        _money("Revenue").alias("Revenue"), F.min("OrderDate").alias("FirstOrderDate"),
-        F.max("OrderDate").alias("LastOrderDate"))
+    """Per customer totals with the first and last order day."""
+    return _order_totals(star, customer=True).groupBy("CustomerID").agg(
+        _orders().alias("Orders"), F.sum("Units").cast("long").alias("Units"),
+        _money("Revenue").alias("Revenue"), F.min("FirstOrderDate").alias("FirstOrderDate"),
+        F.max("LastOrderDate").alias("LastOrderDate"))
 
 
 def customer_segment_mix(star) -> DataFrame:
@@ -224,17 +246,15 @@ def _top_n(df: DataFrame, part: str, order: list, n: int) -> DataFrame:
 
 
 def top_customers_by_revenue(star, n: int = 10) -> DataFrame:
-    o = orders_view(star, product=False)
-    per = o.groupBy("Region", "CustomerID").agg(_money("Revenue").alias("Revenue"),
-                                                 F.count(F.lit(1)).alias("Orders"))
+    per = _order_totals(star, customer=True).groupBy("Region", "CustomerID").agg(
+        _money("Revenue").alias("Revenue"), _orders().alias("Orders"))
     top = _top_n(per, "Region", [F.col("Revenue").desc(), F.col("CustomerID").asc()], n)
     return top.select("Region", F.col("Rank").cast("int"), "CustomerID", "Revenue", "Orders")
 
 
 def top_products_per_category(star, n: int = 5) -> DataFrame:
-    o = orders_view(star, customer=False)
-    per = o.groupBy("Category", "ProductID").agg(F.sum("Quantity").cast("long").alias("Units"),
-                                                  _money("Revenue").alias("Revenue"))
+    per = _order_totals(star, product=True).groupBy("Category", "ProductID").agg(
+        F.sum("Units").cast("long").alias("Units"), _money("Revenue").alias("Revenue"))
     top = _top_n(per, "Category", [F.col("Units").desc(), F.col("Revenue").desc(), F.col("ProductID").asc()], n)
     return top.select("Category", F.col("Rank").cast("int"), "ProductID", "Units", "Revenue")
 

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyspark.jobs import JOBS
+from supplyspark.plans.checks import integrity_report
 from supplyspark.plans.star_sql import with_star
 from supplyspark.plans.warehouse import Warehouse
-from supplyspark.schemas import STAR_KEYS
+from supplyspark.schemas import STAR_KEYS, STAR_TABLES
 from tests.compare import assert_same_rows
 
 DIM_SQL = {
@@ -86,6 +87,17 @@ def test_integrity_report_flags_only_data_nulls(spark, data_root):
     report = Warehouse(spark, f"{data_root}/odd").table("integrity_report")
     bad_keys = report.filter("Check = 'unique key' AND Violations > 0 AND ColumnName LIKE '%Key'").count()
     assert bad_keys == 0
+    references = report.filter("Check = 'reference'").collect()
+    assert len(references) == 12 and all(r.Violations == 0 for r in references)
+
+
+def test_integrity_report_counts_orphan_keys(spark, data_root):
+    w = Warehouse(spark, f"{data_root}/odd")
+    star = {name: w.table(name) for name in STAR_TABLES}
+    star["dim_carrier"] = star["dim_carrier"].limit(0)
+    shipments = star["fact_shipments"].count()
+    found = integrity_report(star).filter("Check = 'reference' AND Violations > 0").collect()
+    assert [(r.TableName, r.ColumnName, r.Violations) for r in found] == [("fact_shipments", "CarrierKey", shipments)]
 
 
 def test_generic_kpis_agree_with_reports(spark, data_root):
