@@ -1,16 +1,16 @@
 """Fuzzy removal of lines that repeat across or within documents.
 
-Lines are normalised (lower case, ASCII punctuation dropped) and get a SimHash
-fingerprint of their distinct words. Fingerprints are cut into four blocks; lines
-that agree in a block meet, so any two lines whose fingerprints differ in up to
-three bits do, and many that differ in a few more. Those that meet are compared
-by edit distance. One occurrence of each connected group stays: the first by
-document id and line number.
+Lines are normalised (lower case, ASCII punctuation dropped). Every line is marked by its first
+few words in one fixed pseudo-random order of all words, and lines that share most
+marks meet. A changed word displaces at most one mark of either line, so lines
+that differ in up to ``MARKS - TOGETHER`` words always meet, and most that differ
+in more. Those that meet are compared by edit distance. One occurrence of each
+connected group stays: the first by document id and line number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,57 +25,42 @@ MIN_WORDS = 8
 MAX_EDITS = 0.1
 #: What separates words in lower-case text: ASCII characters other than letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Bits taken from each of two word hashes, and the blocks they are cut into. Counters
-#: for six bits share one long, so bits of lines over 511 distinct words may spill
-#: into a neighbour: equal lines still get equal fingerprints.
-HASHES, HASH_BITS, WIDTH, BLOCKS = 2, 60, 10, 4
-_ONES = sum(1 << at for at in range(0, HASH_BITS, WIDTH))
+#: Marks of a line, and how many of them two lines must share to meet.
+MARKS, TOGETHER = 6, 4
+#: Shorter words, which most lines have, become marks only where longer ones run out.
+TELLING_LENGTH = 5
+#: How many times as many heads each pass takes from a list as the one before.
+MORE_HEADS = 4
 
 
 def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), BREAKS), "")
 
 
-def _counters() -> list[Column]:
-    """How many words of a group have each hash bit set, six bits to a sum."""
-    return [
-        F.sum(F.shiftright(f"hash_{seed}", shift).bitwiseAND(F.lit(_ONES))).alias(f"bits_{seed}_{shift}")
-        for seed in range(HASHES) for shift in range(WIDTH)
-    ]
+def _marks(words: Column) -> Column:
+    """The first ``MARKS`` distinct words in the order of all words, as codes; negative codes fill up what is missing."""
+    codes = F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 2).bitwiseOR(
+        F.when(F.length(word) < TELLING_LENGTH, F.lit(1 << 62)).otherwise(F.lit(0))))
+    fill = F.array(*(F.lit(-1 - i).cast("long") for i in range(MARKS)))
+    return F.slice(F.concat(F.slice(F.sort_array(F.array_distinct(codes)), 1, MARKS), fill), 1, MARKS)
 
 
-def _blocks(count: Column) -> Column:
-    """Blocks of the SimHash: bits that over half of the ``count`` words have set."""
-    half = (F.lit((1 << (WIDTH - 1)) - 1) - F.floor(count / 2)) * F.lit(_ONES)
-    blocks, per_hash = [], BLOCKS // HASHES
-    size = HASH_BITS // per_hash
-    for seed in range(HASHES):
-        tops = ((F.col(f"bits_{seed}_{shift}") + half).bitwiseAND(F.lit(_ONES << (WIDTH - 1))) for shift in range(WIDTH))
-        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(top, WIDTH - 1 - shift) for shift, top in enumerate(tops)))
-        blocks += [F.shiftright(bits, size * k).bitwiseAND(F.lit((1 << size) - 1)) for k in range(per_hash)]
-    return F.array(*blocks)
-
-
-def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``blocks`` of lines that are long enough."""
+def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``marks`` of lines that are long enough."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", line_words(F.col("line")).alias("words"))
-    # The line's own values are computed before the words are exploded, not once per word.
-    line = words.select("doc_id", "line_no", F.xxhash64("words").alias("line_id"), F.size("words").alias("size"),
-                        F.array_distinct("words").alias("words"))
-    hashed = line.select("doc_id", "line_no", "line_id", "size", F.explode("words").alias("word")).select(
-        "doc_id", "line_no", "line_id", "size", *(F.xxhash64("word", F.lit(seed)).alias(f"hash_{seed}") for seed in range(HASHES)))
-    counted = hashed.groupBy("doc_id", "line_no", "line_id").agg(
-        F.max("size").alias("size"), F.count("*").alias("n"), *_counters())
-    return counted.where(F.col("size") >= min_words).select("doc_id", "line_no", "line_id", _blocks(F.col("n")).alias("blocks"))
+    values = let(line_words(F.col("line")), lambda words: F.struct(
+        F.size(words).alias("size"), F.xxhash64(words).alias("line_id"),
+        F.when(F.size(words) >= min_words, _marks(words)).alias("marks")))
+    return lines.select("doc_id", "line_no", values.alias("of")).where(F.col("of.size") >= min_words).select(
+        "doc_id", "line_no", "of.line_id", "of.marks")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``line_no`` and ``group`` of every line that repeats an earlier one, exactly or nearly."""
     docs = docs.select("doc_id", "text")
-    lines = saved(_fingerprints(docs, min_words))
+    lines = saved(_marked_lines(docs, min_words))
     distinct = saved(lines.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("blocks").alias("blocks")))
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("marks").alias("marks")))
     groups = connected_components(_similar_lines(docs, distinct, max_edits), "head_id", "line_id")
     grouped = distinct.join(groups.withColumnRenamed("node", "line_id"), "line_id", "left").select(
         "line_id", "first", F.coalesce("component", "line_id").alias("group"))
@@ -85,15 +70,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float
 
 
 def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> DataFrame:
-    """Links between distinct lines that share a block and are within ``max_edits``.
+    """Links between distinct lines that share ``TOGETHER`` marks and are within ``max_edits``.
 
-    In each list of lines that share a block, all are compared with one of them, the
-    head. Of those unlike it, one is the head of the next pass and again compared
-    with the whole list, until every line has been a head or is like one.
+    Lines that share the same marks form a list. In each list, all are compared
+    with one of them, the head. Of those unlike it, several are the heads of the
+    next pass and again compared with the whole list, until every line has been a
+    head or is like one.
     """
-    postings = distinct.select("line_id", F.posexplode("blocks").alias("block", "value"))
-    lists = postings.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    postings = saved(postings.join(lists, ["block", "value"]))
+    # A line's own marks come before the codes that fill up, so a set that starts with one of those has no word.
+    keys = F.array(*(F.when(F.col("marks")[at[0]] >= 0, F.xxhash64(*(F.col("marks")[i] for i in at)))
+                     for at in combinations(range(MARKS), TOGETHER)))
+    postings = distinct.where("marks is not null").select("line_id", F.explode(keys).alias("shared")).where("shared is not null")
+    lists = postings.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    postings = saved(postings.join(lists, "shared"))
     wanted = distinct.join(postings, "line_id", "left_semi").select("line_id", "first.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
     said = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
@@ -101,17 +90,22 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> Da
                  .dropDuplicates(["line_id"]))
     heads = said.select(F.col("line_id").alias("head_id"), F.col("said").alias("head_said"))
     edits = F.floor(F.lit(max_edits) * F.greatest(F.length("said"), F.length("head_said"))).cast("int")
-    links, waiting = None, postings
+
+    # Pairs take few bytes and much time, so they are dealt out by number and not by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links, waiting, most = None, postings, 1
     while True:
-        first = waiting.groupBy("block", "value").agg(F.min("line_id").alias("head_id"))
-        met = postings.join(first, ["block", "value"]).where("line_id != head_id")
-        judged = met.select("head_id", "line_id").distinct().join(said, "line_id").join(heads, "head_id")
+        first = waiting.groupBy("shared", F.pmod("line_id", F.lit(most)).alias("part")).agg(F.min("line_id").alias("head_id")).drop("part")
+        met = postings.join(first, "shared").where("line_id != head_id").select(
+            F.least("head_id", "line_id").alias("head_id"), F.greatest("head_id", "line_id").alias("line_id"))
+        judged = met.repartition(tasks, "head_id", "line_id").distinct().join(said, "line_id").join(heads, "head_id")
         found = saved(judged.withColumn("edits", edits).where("levenshtein(said, head_said, edits) >= 0").select("head_id", "line_id"))
         links = found if links is None else links.union(found)
-        unlike = waiting.join(first, ["block", "value"]).where("line_id != head_id").join(found, ["head_id", "line_id"], "left_anti")
-        waiting = saved(unlike.select("line_id", "block", "value"))
+        like = found.union(found.select("line_id", "head_id")).join(first, "head_id").select("shared", "line_id")
+        waiting = saved(waiting.join(like.union(first), ["shared", "line_id"], "left_anti"))
         if waiting.isEmpty():
             return links
+        most *= MORE_HEADS
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
@@ -119,8 +113,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edit
 
     Needs ``doc_id`` and ``text``; other columns pass through, but for one named
     ``lines_removed``, which is replaced. Null and empty texts stay as they are,
-    and so do lines of under ``min_words`` words. Rows without a doc_id are not
-    searched. Repeated rows of one document are cut alike.
+    and so do lines of under ``min_words`` words. Rows without a doc_id are not searched.
+    Repeated rows of one document are cut alike.
     """
     named = docs.where("doc_id is not null")
     removed = repeated_lines(named, min_words, max_edits).groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed"))

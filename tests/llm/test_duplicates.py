@@ -121,3 +121,30 @@ def test_lines_with_small_edits_are_one_group(spark):
         rows.append((i, " ".join(words)))
     got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1").count()
     assert got >= 9
+
+
+def edit_distance(a: str, b: str) -> int:
+    last = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        last = row
+    return last[-1]
+
+
+def test_changed_lines_of_all_lengths_are_found(spark):
+    rng = random.Random(7)
+    pairs = []
+    while len(pairs) < 200:
+        words = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(rng.randrange(8, 51))]
+        changed = list(words)
+        for _ in range(rng.randrange(1, 2 + len(words) // 12)):
+            changed[rng.randrange(len(words))] = rng.choice(WORDS) + rng.choice(WORDS)
+        a, b = " ".join(words), " ".join(changed)
+        if a != b and edit_distance(a, b) <= int(0.1 * max(len(a), len(b))):
+            pairs.append((a, b))
+    rows = [(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1")
+    found = {r.doc_id for r in got.collect()}
+    assert all(i % 2 for i in found) and len(found) >= 196
