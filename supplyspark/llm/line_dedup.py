@@ -1,6 +1,7 @@
 """Fuzzy removal of lines that repeat across or within documents.
 
-Lines are normalised (lower case, ASCII punctuation dropped). Every line is marked by its first
+Lines are normalised (lower case, ASCII punctuation dropped); equal wording is a
+repeat at any length. For the fuzzy comparison every line is marked by its first
 few words in one fixed pseudo-random order of all words, and lines that share most
 marks meet. A changed word displaces at most one mark of either line, so lines
 that differ in up to ``MARKS - TOGETHER`` words always meet, and most that differ
@@ -19,7 +20,7 @@ from supplyspark.llm.components import connected_components
 from supplyspark.llm.expressions import let
 from supplyspark.llm.storage import saved, table
 
-#: Lines with fewer words (headings, list items, table cells) are left alone.
+#: Lines with fewer words (headings, list items, table cells) repeat only if equal.
 MIN_WORDS = 8
 #: Edits allowed as a share of the longer line.
 MAX_EDITS = 0.1
@@ -46,12 +47,12 @@ def _marks(words: Column) -> Column:
 
 
 def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``marks`` of lines that are long enough."""
+    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``marks`` (null for short lines) of lines with words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     values = let(line_words(F.col("line")), lambda words: F.struct(
         F.size(words).alias("size"), F.xxhash64(words).alias("line_id"),
         F.when(F.size(words) >= min_words, _marks(words)).alias("marks")))
-    return lines.select("doc_id", "line_no", values.alias("of")).where(F.col("of.size") >= min_words).select(
+    return lines.select("doc_id", "line_no", values.alias("of")).where("of.size > 0").select(
         "doc_id", "line_no", "of.line_id", "of.marks")
 
 
@@ -113,7 +114,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edit
 
     Needs ``doc_id`` and ``text``; other columns pass through, but for one named
     ``lines_removed``, which is replaced. Null and empty texts stay as they are,
-    and so do lines of under ``min_words`` words. Rows without a doc_id are not searched.
+    and so do lines without a word. Lines of under ``min_words`` words go only if
+    an earlier line has the same wording. Rows without a doc_id are not searched.
     Repeated rows of one document are cut alike.
     """
     named = docs.where("doc_id is not null")

@@ -106,7 +106,7 @@ def test_repeated_lines_stay_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS lines_removed", "'y' AS blocks")
     got = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(docs).collect()}
     assert got == {
-        1: (rows[0][1], 0), 2: ("short line\n\nsomething else that stands only in the second text here", 2 - 1),
+        1: (rows[0][1], 0), 2: ("\nsomething else that stands only in the second text here", 2),
         3: (long_line, 1), 4: ("", 1), 5: (None, 0), 6: ("", 0), None: (passage, 0), 7: ("", 2)}
     assert without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
