@@ -21,12 +21,12 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
-#: Measures with their least spread: a group in which nearly all texts agree
-#: still allows this much, times ``REACH``, beyond its quartiles.
-SPREADS = {"word_length": 0.6, "symbol_rate": 0.2, "duplicate_line_rate": 0.2, "repeat_rate": 0.1}
+MEASURES = ("word_length", "symbol_rate", "duplicate_line_rate", "repeat_rate")
 LOW_SIDED = ("word_length",)
 #: Quartile distances beyond the quartiles at which a text is an outlier.
 REACH = 3.0
+#: The highest accepted share of texts where the quartiles coincide, as for symbols in prose.
+UPPER = 0.9
 #: Groups with fewer texts take the merged sketches of their language.
 MIN_GROUP = 100
 #: Most groups whose limits are sent to every executor; more are joined by shuffle.
@@ -104,9 +104,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     if limits.count() <= BROADCAST_GROUPS:
         limits = F.broadcast(limits)
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    # What chance alone moves in one text: the error of a mean over its words, one symbol, one line, one short passage said twice.
+    noise = {"word_length": F.lit(2.0) / F.sqrt(words), "symbol_rate": F.lit(1.0) / words,
+             "duplicate_line_rate": F.lit(1.0) / F.greatest("_line_count", F.lit(1)), "repeat_rate": F.lit(4.0 * WINDOW) / words}
     within = F.lit(True)
-    for name in SPREADS:
-        within &= F.col("_rates")[name].between(F.col("_limits")[name]["low"], F.col("_limits")[name]["high"])
+    for name in MEASURES:
+        rate, limits_of = F.col("_rates")[name], F.col("_limits")[name]
+        within &= rate.between(limits_of["low"] - noise[name], limits_of["high"] + noise[name])
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     judged = measured.join(limits, same_group, "left").withColumn("kept", kept)
     return judged.drop("_lang", "_source", "_limits", "_rates", "_line_count")
@@ -115,23 +119,24 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def _limits(rates: DataFrame) -> DataFrame:
     """Lowest and highest accepted measure of each language and source."""
     groups = rates.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col("_rates")[name]).alias(name) for name in SPREADS))
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col("_rates")[name]).alias(name) for name in MEASURES))
     groups = saved(groups)
     languages = groups.groupBy(F.col("lang").alias("_of")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in SPREADS))
+        *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in MEASURES))
     own = F.col("n") >= MIN_GROUP
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("_of")))
     return joined.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        F.struct(*(_fence(F.when(own, F.col(name)).otherwise(F.col(f"{name}_all")), name) for name in SPREADS)).alias("_limits"))
+        F.struct(*(_fence(F.when(own, F.col(name)).otherwise(F.col(f"{name}_all")), name) for name in MEASURES)).alias("_limits"))
 
 
 def _fence(sketch: Column, name: str) -> Column:
     low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
     high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-    reach = F.lit(REACH) * F.greatest(high - low, F.lit(SPREADS[name]))
+    reach = F.lit(REACH) * (high - low)
     least = low - reach if name in LOW_SIDED else F.lit(0.0)
-    return F.struct(least.alias("low"), (high + reach).alias("high")).alias(name)
+    most = F.when(high > low, high + reach).otherwise(F.kll_sketch_get_quantile_double(sketch, F.lit(UPPER)))
+    return F.struct(least.alias("low"), most.alias("high")).alias(name)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

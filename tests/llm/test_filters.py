@@ -45,6 +45,17 @@ def test_quality_measures_and_verdicts(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, 400) for _ in range(120)]
+    words = texts[0].split()
+    texts += [" ".join(w + "#" * (i % 4 == 0) for i, w in enumerate(words)), " ".join(words[:350] + words[:50]), texts[1] + " #"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {120, 121}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     # The marked words are made up for the test.
