@@ -1,14 +1,15 @@
 """Licence notices found by how well a template compresses them.
 
 Lines with licence words, and the few lines between them, form candidate blocks.
-Each block is compressed alone and again with every template as a raw zstandard
-dictionary; the templates that save most are then held against the block word by
-word, and the first that fits is reported with the exact differences.
+Templates whose words a block holds are held against it word by word. The one
+that fits best is reported with the exact differences and with what it saves as a
+raw zstandard dictionary; the text before and after it is then searched again.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import partial
@@ -21,11 +22,9 @@ from pyspark.sql import functions as F
 from supplyspark.llm.license_templates import TEMPLATES
 from supplyspark.llm.storage import table
 
-CUE = r"[Ll]icen[cs]e|LICEN[CS]E|[Cc]opyright|COPYRIGHT|[Pp]ermission is|[Pp]ermission to|[Rr]edistribut|free software|[Ww]arranty|WARRANT"
+CUE = r"[Ll]icen[cs]e|LICEN[CS]E|[Cc]opyright|COPYRIGHT|[Pp]ermission is|[Pp]ermission to|[Rr]edistribut|free software|[Ww]arranty|WARRANT|[Rr]ights [Rr]eserved|RIGHTS RESERVED"
 #: Lines without licence words that may lie inside a block.
 GAP_LINES = 6
-#: Templates compared word by word, best compression first.
-FINALISTS = 4
 #: Share of a template's words that must stand in the block, in order.
 MIN_WORDING = 0.85
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
@@ -34,7 +33,7 @@ FINDINGS = ("doc_id long, first_line int, last_line int, license string, saving
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """Licence blocks of ``docs`` (``doc_id``, ``text``), one row each.
+    """Licence notices of ``docs`` (``doc_id``, ``text``), one row each.
 
     ``saving`` is the share of the compressed size that the template saves,
     ``wording`` the share of its words found in order, ``missing`` and ``added``
@@ -62,44 +61,58 @@ def licence_blocks(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 class TemplateMatcher:
-    """Ranks templates by compression and confirms them by wording."""
+    """Finds templates by wording and rates them by compression."""
 
     def __init__(self, templates: dict[str, str]):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+        self.counts = {name: Counter(words) for name, words in self.words.items()}
         self.primed = {
             name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
                 text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for name, text in templates.items()}
 
-    def match(self, block: str) -> tuple[str, float, float, str, str] | None:
-        """Template, saving, wording, missing and added words of the best template that fits."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        savings = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.primed.items()), reverse=True)
-        words, fits = _WORD.findall(block.lower()), []
-        for saving, name in savings[:FINALISTS]:
-            template = self.words[name]
-            same = [m for m in SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks() if m.size]
+    def matches(self, block: str) -> Iterator[tuple[int, int, str, float, float, str, str]]:
+        """First and last line in the block, template, saving, wording, missing and added words of each notice, in order."""
+        places = list(_WORD.finditer(block))
+        words = [place[0].lower() for place in places]
+        for start, end, name, wording, missing, added in self._fits(words, 0, len(words)):
+            first, last = places[start].start(), places[end - 1].end()
+            data = block[first:last].encode()
+            saving = 1 - len(self.primed[name].compress(data)) / len(self.plain.compress(data))
+            yield block.count("\n", 0, first), block.count("\n", 0, last), name, saving, wording, missing, added
+
+    def _fits(self, words: list[str], start: int, end: int) -> Iterator[tuple[int, int, str, float, str, str]]:
+        held, fits = Counter(words[start:end]), []
+        for name, template in self.words.items():
+            least = MIN_WORDING * len(template)
+            if (self.counts[name] & held).total() < least:
+                continue
+            same = [m for m in SequenceMatcher(None, template, words[start:end], autojunk=False).get_matching_blocks() if m.size]
             common = sum(m.size for m in same)
-            if common >= MIN_WORDING * len(template):
-                missing, added, at, place = [], [], 0, same[0].b
-                for m in same:
-                    missing += template[at : m.a]
-                    added += words[place : m.b]
-                    at, place = m.a + m.size, m.b + m.size
-                missing += template[at:]
-                fits.append((common, saving, name, common / len(template), " ".join(missing), " ".join(added)))
-        if not fits:
-            return None
-        _, saving, name, wording, missing, added = min(fits, key=lambda f: (len(f[4]) + len(f[5]), -f[0]))
-        return name, saving, wording, missing, added
+            if common < least:
+                continue
+            missing, added, at, place = [], [], 0, same[0].b
+            for m in same:
+                missing += template[at : m.a]
+                added += words[start + place : start + m.b]
+                at, place = m.a + m.size, m.b + m.size
+            missing += template[at:]
+            # Words scattered over more than twice the template's length are not its wording.
+            if len(added) <= len(template):
+                fits.append((len(missing) + len(added), -common, start + same[0].b, start + place, name,
+                             common / len(template), " ".join(missing), " ".join(added)))
+        if fits:
+            _, _, first, last, *found = min(fits)
+            yield from self._fits(words, start, first)
+            yield first, last, *found
+            yield from self._fits(words, last, end)
 
 
 def _scan(batches: Iterator[pd.DataFrame], templates: dict[str, str]) -> Iterator[pd.DataFrame]:
     matcher = TemplateMatcher(templates)
     names = [field.split()[0] for field in FINDINGS.split(", ")]
     for rows in batches:
-        found = [(doc_id, first, last, *match) for doc_id, text in zip(rows["doc_id"], rows["text"])
-                 for first, last, block in licence_blocks(text) if (match := matcher.match(block))]
+        found = [(doc_id, start + first, start + last, *match) for doc_id, text in zip(rows["doc_id"], rows["text"])
+                 for start, _, block in licence_blocks(text) for first, last, *match in matcher.matches(block)]
         yield pd.DataFrame(found, columns=names)

@@ -77,6 +77,15 @@ def test_licence_with_changed_wording(spark):
     assert (got[1].first_line, got[1].missing, got[1].added) == (1, "any purpose", "research")
 
 
+def test_every_licence_of_a_block_is_reported(spark):
+    names = ["MIT notice", "BSD-3-Clause", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "MIT notice", "All rights reserved"]
+    text = "\n".join(TEMPLATES[name] for name in names)
+    rows = [(1, f"intro\n{text}"), (2, "All rights reserved."), (3, "all reserved seats")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "first_line").collect()
+    assert [(r.doc_id, r.first_line, r.last_line, r.license) for r in got] == [
+        (1, i + 1, i + 1, name) for i, name in enumerate(names)] + [(2, 0, 0, "All rights reserved")]
+
+
 def longest_common(a: list, b: list) -> int:
     best = [0] * (len(b) + 1)
     for x in a:
