@@ -17,15 +17,16 @@ def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
     however many executors there are and however often a task is retried.
     One pass counts rows per file; a running sum over those counts (one row
     per file, so small even for very large tables) gives each file its
-    offset, which is broadcast back to the scan; it is no larger than the file
-    listing that planning any scan needs. The rows themselves are not shuffled,
-    and no task sees more than its own split.
+    offset in writing order, which is broadcast back to the scan; it is no
+    larger than the file listing that planning any scan needs. The rows
+    themselves are not shuffled, and no task sees more than its own split.
     """
     cols = staged.columns
     located = staged.select(F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW),
                             *cols)
     counts = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    # Files are numbered from 00000; of more than 100,000 files the longer names come later.
+    running = Window.orderBy(F.length(_FILE), _FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_FILE, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
     return (located.join(F.broadcast(offsets), _FILE)
             .select((F.col("_offset") + F.col(_ROW) + F.lit(start)).cast("long").alias(key), *cols))
