@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from supplyspark.operators.keys import with_dense_key
 from supplyspark.session import work_root
 
 
@@ -23,3 +26,14 @@ def saved(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
     return df.checkpoint()
+
+
+def numbered(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """The rows with their place in the order of ``df`` as column ``name``, from ``start``.
+
+    They are written in that order under the shared work folder and numbered by
+    file and place in the file, so no task sees more than its own rows.
+    """
+    path = f"{work_root(df.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return with_dense_key(df.sparkSession.read.parquet(path), name, start)
