@@ -1,7 +1,7 @@
 """Exact duplicates by naming: equal texts end with the same number, others never do.
 
 Texts are cut into blocks of a fixed number of bytes. All different blocks are
-sorted, and a block's place in that order is its name. Then neighbouring names are
+sorted, by a hash and then by content, and a block's place in that order is its name. Then neighbouring names are
 paired and the different pairs sorted and named in turn, until every text has one
 name. So no text, however long, is ever compared as a whole, and equal names mean
 equal texts rather than equal hashes.
@@ -54,8 +54,11 @@ def _with_names(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
 def _block_names(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
     """``key``, ``uses`` and ``name`` of all different blocks, and the seed of their keys."""
     blocks = texts.select(F.explode(_blocks(F.col("text"), size)).alias("block")).groupBy("block").agg(F.count("*").alias("uses"))
+    # Ranges are cut by the hash alone, so planning them takes no samples of whole blocks.
+    place = F.xxhash64("block")
+    ordered = blocks.repartitionByRange(place).sortWithinPartitions(place, "block")
     for seed in count():
-        names = numbered(blocks.orderBy("block").select(_stand_in(F.col("block"), seed).alias("key"), "uses"), "name")
+        names = numbered(ordered.select(_stand_in(F.col("block"), seed).alias("key"), "uses"), "name")
         if names.groupBy("key").count().where("count > 1").isEmpty():
             return names, seed
 
