@@ -1,12 +1,12 @@
 """Star schema: dimensions, calendar and the three fact loads with their rejects.
 
-Fact builders return two DataFrames: the loaded rows (without the fact's own
-surrogate key, which the table store numbers when it writes them) and the
-rejected cleaned rows with the first reason that applies. Loaded rows come
-from inner joins to the dimensions plus row filters, which is exactly the set
-of rows with no reject reason. For the rejects, existence of a dimension row
-is tested against the distinct ids of that dimension, so a rejected row is
-counted once however many dimension rows share its id.
+Each fact is judged in one pass: every cleaned row is joined to the dimensions
+once and carries either its keys or the first reason why it can't be loaded.
+:func:`loaded_rows` and :func:`rejected_rows` split the result. The joins keep
+rows without a match and need no distinct lists of ids, so Spark can split a
+customer or product that holds a large share of all rows, rejected ones too. A
+row that meets several dimension rows of its id is loaded once for each, but
+rejected only once: rows are numbered before the joins.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from supplyspark.functions.dates import calendar_columns, date_key, in_range
 from supplyspark.functions.labels import carrier_match_key
 from supplyspark.rules import DEFAULT_RULES, Rules
+from supplyspark.schemas import STAR_COLUMNS
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -62,8 +63,21 @@ def dim_date(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return days.select(*calendar_columns(F.col("d")))
 
 
-def _ids(dim: DataFrame, col: str, flag: str) -> DataFrame:
-    return dim.select(col).filter(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
+_ROW = "_row"
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ROW, F.monotonically_increasing_id())
+
+
+def loaded_rows(judged: DataFrame, fact: str) -> DataFrame:
+    """The rows of a judged table that enter ``fact``, without the fact's own surrogate key."""
+    return judged.filter(F.col("Reason").isNull()).select(*FACT_COLUMNS[fact])
+
+
+def rejected_rows(judged: DataFrame, cleaned: list[str]) -> DataFrame:
+    """Each rejected row once, as its ``cleaned`` columns and the Reason."""
+    return judged.filter(F.col("Reason").isNotNull()).dropDuplicates([_ROW]).select(*cleaned, "Reason")
 
 
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
@@ -73,81 +87,71 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-def fact_orders(orders: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
-                rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Order fact rows (without OrderKey) and rejected cleaned orders.
+# Attributes of the shipped order row stored with each shipment fact row, so
+# reports on shipments need no join back to the (equally large) order fact.
+ORDER_ATTRIBUTES = ["OrderDateKey", "ProductKey", "Quantity"]
+
+# Stored columns of each fact but for its own surrogate key.
+FACT_COLUMNS = {
+    "fact_orders": STAR_COLUMNS["fact_orders"][1:],
+    "fact_shipments": STAR_COLUMNS["fact_shipments"][1:] + ORDER_ATTRIBUTES,
+    "fact_inventory": STAR_COLUMNS["fact_inventory"][1:],
+}
+
+
+def judged_orders(orders: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
+                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cleaned orders with their keys, or the Reason why they can't be loaded.
 
     Reasons, first that applies: unknown customer, unknown product, date
     outside calendar, missing measure.
     """
-    flagged = (orders
-               .join(_ids(dim_cust, "CustomerID", "_has_customer"), "CustomerID", "left")
-               .join(_ids(dim_prod, "ProductID", "_has_product"), "ProductID", "left"))
+    joined = (_numbered(orders)
+              .join(dim_cust.select("CustomerID", "CustomerKey"), "CustomerID", "left")
+              .join(dim_prod.select("ProductID", "ProductKey"), "ProductID", "left"))
     reason = _first_reason([
-        (F.col("_has_customer").isNull(), "unknown customer"),
-        (F.col("_has_product").isNull(), "unknown product"),
+        (F.col("CustomerKey").isNull(), "unknown customer"),
+        (F.col("ProductKey").isNull(), "unknown product"),
         (~in_range(F.col("OrderDate"), rules.calendar_start, rules.calendar_end), "date outside calendar"),
         (F.col("Quantity").isNull() | F.col("UnitPrice").isNull() | F.col("Revenue").isNull(),
          "missing measure"),
-    ]).alias("Reason")
-    flagged = flagged.select(*orders.columns, reason)
-    loadable = (in_range(F.col("OrderDate"), rules.calendar_start, rules.calendar_end)
-                & F.col("Quantity").isNotNull() & F.col("UnitPrice").isNotNull() & F.col("Revenue").isNotNull())
-    loaded = (orders.filter(loadable)
-              .join(dim_cust.select("CustomerID", "CustomerKey"), "CustomerID")
-              .join(dim_prod.select("ProductID", "ProductKey"), "ProductID"))
-    fact = loaded.select("OrderID", date_key(F.col("OrderDate")).cast("int").alias("OrderDateKey"),
-                         "CustomerKey", "ProductKey", "Quantity", "UnitPrice", "Revenue")
-    rejects = flagged.filter(F.col("Reason").isNotNull())
-    return fact, rejects
-
-
-# Attributes of the shipped order row stored with each shipment fact row, so
-# reports on shipments need no join back to the (equally large) order fact.
-ORDER_ATTRIBUTES = ["OrderDateKey", "ProductKey", "Quantity"]
+    ])
+    return joined.select(*orders.columns, _ROW, date_key(F.col("OrderDate")).cast("int").alias("OrderDateKey"),
+                         "CustomerKey", "ProductKey", reason.alias("Reason"))
 
 
-def fact_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame, dim_car: DataFrame,
-                   rules: Rules = DEFAULT_RULES, carrier_col: str = "CarrierName") -> tuple[DataFrame, DataFrame]:
-    """Shipment fact rows (without ShipmentKey) and rejected cleaned shipments.
+def judged_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame, dim_car: DataFrame,
+                     rules: Rules = DEFAULT_RULES, carrier_col: str = "CarrierName") -> DataFrame:
+    """Cleaned shipments with their keys and their order's attributes, or the Reason why they can't be loaded.
 
     ``shipments`` is the staged cleaned table (carrier column ``carrier_col``).
-    Warehouses and carriers are short, fixed lists, broadcast after a size
-    check; the order link shuffles on OrderID. The stored rows also carry the
-    order's day, product and quantity (:data:`ORDER_ATTRIBUTES`). Reasons: unknown order, unknown
-    warehouse, unknown carrier, date outside calendar.
+    Warehouses and carriers are short, fixed lists; the order link shuffles on
+    OrderID. Reasons: unknown order, unknown warehouse, unknown carrier, date
+    outside calendar.
     """
     carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
                 .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
-    flagged = (shipments
-               .withColumn("_ck", carrier_match_key(F.col(carrier_col)))
-               .join(_ids(fact_ord, "OrderID", "_has_order"), "OrderID", "left")
-               .join(_ids(dim_wh, "WarehouseID", "_has_warehouse"), "WarehouseID", "left")
-               .join(carriers, "_ck", "left"))
+    joined = (_numbered(shipments).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
+              .join(fact_ord.select("OrderID", "OrderKey", *ORDER_ATTRIBUTES), "OrderID", "left")
+              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID", "left")
+              .join(carriers, "_ck", "left"))
     dates_ok = (in_range(F.col("ShipDate"), rules.calendar_start, rules.calendar_end)
                 & in_range(F.col("DeliveryDate"), rules.calendar_start, rules.calendar_end))
     reason = _first_reason([
-        (F.col("_has_order").isNull(), "unknown order"),
-        (F.col("_has_warehouse").isNull(), "unknown warehouse"),
+        (F.col("OrderKey").isNull(), "unknown order"),
+        (F.col("WarehouseKey").isNull(), "unknown warehouse"),
         (F.col("CarrierKey").isNull(), "unknown carrier"),
         (~dates_ok, "date outside calendar"),
-    ]).alias("Reason")
-    flagged = flagged.select(*shipments.columns, "CarrierKey", reason)
-    loaded = (shipments.filter(dates_ok).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
-              .join(carriers, "_ck")
-              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID")
-              .join(fact_ord.select("OrderID", "OrderKey", "OrderDateKey", "ProductKey", "Quantity"), "OrderID"))
-    fact = loaded.select(
-        "ShipmentID", "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
+    ])
+    return joined.select(
+        *shipments.columns, _ROW, "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
         date_key(F.col("DeliveryDate")).cast("int").alias("DeliveryDateKey"), "WarehouseKey", "CarrierKey",
-        "DeliveryDays", "OnTimeFlag", *ORDER_ATTRIBUTES)
-    rejects = flagged.filter(F.col("Reason").isNotNull()).drop("CarrierKey")
-    return fact, rejects
+        *ORDER_ATTRIBUTES, reason.alias("Reason"))
 
 
-def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame, dim_sup: DataFrame,
-                   rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Inventory fact rows (without InventoryKey) and rejected snapshots.
+def judged_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame, dim_sup: DataFrame,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Staged snapshots with their keys, or the Reason why they can't be loaded.
 
     ``inventory`` is the staged table (StockQuantity, ReorderLevel and
     InventoryDate as a date). A snapshot is repeated for every supplier row of
@@ -155,28 +159,19 @@ def fact_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame,
     product, unknown warehouse, no supplier, date outside calendar, missing
     measure.
     """
-    flagged = (inventory
-               .join(_ids(dim_prod, "ProductID", "_has_product"), "ProductID", "left")
-               .join(_ids(dim_wh, "WarehouseID", "_has_warehouse"), "WarehouseID", "left")
-               .join(_ids(dim_sup, "ProductID", "_has_supplier"), "ProductID", "left"))
+    joined = (_numbered(inventory)
+              .join(dim_prod.select("ProductID", "ProductKey"), "ProductID", "left")
+              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID", "left")
+              .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID", "left"))
     reason = _first_reason([
-        (F.col("_has_product").isNull(), "unknown product"),
-        (F.col("_has_warehouse").isNull(), "unknown warehouse"),
-        (F.col("_has_supplier").isNull(), "no supplier"),
+        (F.col("ProductKey").isNull(), "unknown product"),
+        (F.col("WarehouseKey").isNull(), "unknown warehouse"),
+        (F.col("SupplierKey").isNull(), "no supplier"),
         (~in_range(F.col("InventoryDate"), rules.calendar_start, rules.calendar_end), "date outside calendar"),
         (F.col("StockQuantity").isNull(), "missing measure"),
-    ]).alias("Reason")
-    flagged = flagged.select(*inventory.columns, reason)
-    loadable = (in_range(F.col("InventoryDate"), rules.calendar_start, rules.calendar_end)
-                & F.col("StockQuantity").isNotNull())
-    loaded = (inventory.filter(loadable)
-              .join(dim_prod.select("ProductID", "ProductKey"), "ProductID")
-              .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID")
-              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID"))
-    fact = loaded.select(date_key(F.col("InventoryDate")).cast("int").alias("DateKey"), "ProductKey",
-                         "WarehouseKey", "SupplierKey", "StockQuantity", "ReorderLevel")
-    rejects = flagged.filter(F.col("Reason").isNotNull())
-    return fact, rejects
+    ])
+    return joined.select(*inventory.columns, _ROW, date_key(F.col("InventoryDate")).cast("int").alias("DateKey"),
+                         "ProductKey", "WarehouseKey", "SupplierKey", reason.alias("Reason"))
 
 
 def stage_shipments(clean: DataFrame) -> DataFrame:

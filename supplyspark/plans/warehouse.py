@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplyspark.operators.keys import with_dense_key
 from supplyspark.plans import cleaning, star
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import RAW_SCHEMAS, STAR_KEYS, STAR_TABLES
@@ -68,11 +69,15 @@ CLEAN_STEPS = [
 CLEANED_TABLES = ["customers", "products", "suppliers", "warehouses", "orders", "shipments", "inventory"]
 
 
-def _fact_step(name: str, deps: tuple[str, ...], fn) -> Step:
+def _fact_step(name: str, staged: str, deps: tuple[str, ...], judge: Callable[["Warehouse"], DataFrame]) -> Step:
+    """Judges the rows of ``staged`` once; the fact and its rejects are cut from the written result."""
     def build(w: "Warehouse") -> dict[str, DataFrame]:
-        fact, rejects = fn(w)
-        return {f"{name}_rejects": rejects, name: fact}
-    return Step((f"{name}_rejects", name), deps, build)
+        judged = judge(w).withColumn("_loaded", F.col("Reason").isNull())
+        written = w.store.stage(name, judged, partition_by=["_loaded"])
+        keyed = with_dense_key(written.filter("_loaded"), STAR_KEYS[name])
+        return {f"{name}_rejects": star.rejected_rows(written.filter("not _loaded"), w.table(staged).columns),
+                name: keyed.select(STAR_KEYS[name], *star.FACT_COLUMNS[name])}
+    return Step((f"{name}_rejects", name), (staged, *deps), build)
 
 
 STAR_STEPS = [
@@ -84,15 +89,15 @@ STAR_STEPS = [
     _one("dim_warehouse", ("clean_warehouses",), lambda w: star.dim_warehouse(w.table("clean_warehouses"))),
     _one("dim_carrier", ("stage_shipments",), lambda w: star.dim_carrier(w.table("stage_shipments"), "CarrierName")),
     _one("dim_date", (), lambda w: star.dim_date(w.spark, w.rules)),
-    _fact_step("fact_orders", ("clean_orders", "dim_customer", "dim_product"),
-               lambda w: star.fact_orders(w.table("clean_orders"), w.table("dim_customer"),
-                                          w.table("dim_product"), w.rules)),
-    _fact_step("fact_shipments", ("stage_shipments", "fact_orders", "dim_warehouse", "dim_carrier"),
-               lambda w: star.fact_shipments(w.table("stage_shipments"), w.table("fact_orders"),
-                                             w.table("dim_warehouse"), w.table("dim_carrier"), w.rules)),
-    _fact_step("fact_inventory", ("stage_inventory", "dim_product", "dim_warehouse", "dim_supplier", "dim_date"),
-               lambda w: star.fact_inventory(w.table("stage_inventory"), w.table("dim_product"),
-                                             w.table("dim_warehouse"), w.table("dim_supplier"), w.rules)),
+    _fact_step("fact_orders", "clean_orders", ("dim_customer", "dim_product"),
+               lambda w: star.judged_orders(w.table("clean_orders"), w.table("dim_customer"),
+                                            w.table("dim_product"), w.rules)),
+    _fact_step("fact_shipments", "stage_shipments", ("fact_orders", "dim_warehouse", "dim_carrier"),
+               lambda w: star.judged_shipments(w.table("stage_shipments"), w.table("fact_orders"),
+                                               w.table("dim_warehouse"), w.table("dim_carrier"), w.rules)),
+    _fact_step("fact_inventory", "stage_inventory", ("dim_product", "dim_warehouse", "dim_supplier", "dim_date"),
+               lambda w: star.judged_inventory(w.table("stage_inventory"), w.table("dim_product"),
+                                               w.table("dim_warehouse"), w.table("dim_supplier"), w.rules)),
 ]
 
 def _integrity(w: "Warehouse") -> DataFrame:
@@ -170,8 +175,9 @@ class Warehouse:
                 return
             frames = step.build(self)
             for out in step.outputs:
-                key = STAR_KEYS.get(out) if out != "dim_date" else None
-                self.store.write(out, frames[out], key=key, deps=list(step.deps))
+                key = STAR_KEYS.get(out)
+                self.store.write(out, frames[out], key=None if key in frames[out].columns else key, deps=list(step.deps))
+            self.store.drop_stage(step.outputs[-1])
 
     def ensure_all(self, names: list[str], parallel: int = 4) -> None:
         """Builds ``names`` with up to ``parallel`` independent tables at a time.

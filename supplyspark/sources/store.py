@@ -30,6 +30,7 @@ class TableStore:
         self.fingerprint = fingerprint
         self.on_write = on_write
         self._entries: dict[str, dict | None] = {}
+        self._staged: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -84,6 +85,17 @@ class TableStore:
         fmt = entry.get("format", "parquet") if entry else "parquet"
         return self.spark.read.format(fmt).load(self.path(name))
 
+    def stage(self, name: str, df: DataFrame, partition_by: list[str] = ()) -> DataFrame:
+        """``df`` written once for several tables to be cut from; :meth:`drop_stage` removes it again."""
+        path = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(path)
+        self._staged[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_stage(self, name: str) -> None:
+        if name in self._staged:
+            files.delete_own(self.spark, self._staged.pop(name))
+
     def write(self, name: str, df: DataFrame, *, key: str | None = None, deps: list[str] = (),
               partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
         """Writes ``df`` as table ``name`` (adding a dense ``key`` if given) and lists it."""
@@ -95,19 +107,16 @@ class TableStore:
         self._entries[name] = None
         files.write_text(self.spark, self._manifest_path(name),
                          json.dumps({"state": "writing", "build_id": build_id}))
-        scratch = None
         if key is not None:
-            scratch = f"{self.root}/_scratch/{name}-{build_id}"
-            df.write.mode("overwrite").parquet(scratch)
-            df = with_dense_key(self.spark.read.parquet(scratch), key)
+            df = with_dense_key(self.stage(name, df), key)
         writer_df = df.sortWithinPartitions(*sort_by) if sort_by else df
         counted = Observation(f"rows_{name}_{build_id[:8]}")
         writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        if scratch is not None:
-            files.delete_own(self.spark, scratch)
+        if key is not None:
+            self.drop_stage(name)
         rows = int(counted.get["rows"])
         entry = {"state": "done", "build_id": build_id, "fingerprint": self.fingerprint,
                  "deps": dep_ids, "rows": rows, "format": "parquet",
