@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplyspark.operators.profile import union_all
 from supplyspark.plans.checks import assert_keys_unique
-from supplyspark.plans.warehouse import FACT_REJECTS, STEPS, Warehouse
+from supplyspark.plans.warehouse import FACT_REJECTS, STEPS, CsvWarehouse, Warehouse
 from supplyspark.schemas import STAR_COLUMNS, STAR_TABLES
 
 DIMENSIONS = ["dim_customer", "dim_product", "dim_supplier", "dim_warehouse", "dim_carrier", "dim_date"]
@@ -87,6 +88,21 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _summary(spark, w, STAR_TABLES)
 
 
+def build_warehouse_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole run from a folder of CSV extracts: rows, rejects and null cells per star table.
+
+    Cleans the extracts, writes the cleaned tables and the quality report as CSV,
+    and loads the star schema from those files. Every run builds all tables anew.
+    """
+    w = CsvWarehouse(spark, source_dir, namespace="from-csv")
+    w.renew(list(STEPS))
+    w.build()
+    assert_keys_unique(w.table("integrity_report"))
+    nulls = union_all([w.table(name).agg(F.lit(name).alias("TableName"), F.coalesce(F.sum(
+        sum((F.col(c).isNull().cast("long") for c in STAR_COLUMNS[name]), F.lit(0))), F.lit(0)).alias("NullCells")) for name in STAR_TABLES])
+    return _summary(spark, w, STAR_TABLES).join(nulls, "TableName")
+
+
 def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages the cleaned tables and loads the five dimensions and the calendar."""
     w = Warehouse(spark, source_dir)

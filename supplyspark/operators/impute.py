@@ -7,14 +7,38 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 
+#: Values that are sorted at once, and ranges that more of them are counted in.
+SORTED_AT_ONCE, RANGES = 10_000, 1_000
+
+
 def column_median(df: DataFrame, col: str) -> float | None:
     """Exact median of the non-null values (mean of the middle two), or None.
 
-    Spark's ``median`` merges one count per distinct value, which is cheap for
-    a low-cardinality measure such as lead time; the result is one scalar.
+    Values are counted in equal ranges between the smallest and the largest, and
+    only the range that holds the middle is looked into further, until it holds one
+    value or few rows. So no task holds all values, however many differ.
     """
-    value = df.agg(F.median(col)).first()[0]
-    return None if value is None else float(value)
+    values = df.select(F.col(col).alias("v")).filter("v IS NOT NULL")
+    within, rank, total = values, None, None
+    while True:
+        n, least, most = within.agg(F.count("v"), F.min("v"), F.max("v")).first()
+        if n == 0:
+            return None
+        if rank is None:
+            rank, total = (n - 1) // 2, n
+        if least == most or n <= SORTED_AT_ONCE:
+            lower = least if least == most else sorted(r.v for r in within.collect())[rank]
+            break
+        place = F.floor((F.col("v") - F.lit(least)).cast("double") / (float(most - least) / RANGES))
+        for at, rows in sorted(map(tuple, within.groupBy(place).count().collect())):
+            if rank < rows:
+                within = within.filter(place == at)
+                break
+            rank -= rows
+    if total % 2:
+        return float(lower)
+    up_to, following = values.agg(F.count_if(F.col("v") <= F.lit(lower)), F.min(F.when(F.col("v") > F.lit(lower), F.col("v")))).first()
+    return float(lower) if up_to > total // 2 else (float(lower) + float(following)) / 2
 
 
 def round_half_up(value: float | None) -> int | None:

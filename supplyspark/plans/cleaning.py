@@ -17,6 +17,11 @@ from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import CLEAN_COLUMNS
 
 
+def _landing(extract: DataFrame) -> list[str]:
+    """The landing time, for extracts that have one."""
+    return [c for c in extract.columns if c == "IngestedAt"]
+
+
 def clean_customers(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per customer id, from its first line in the extract.
 
@@ -43,7 +48,7 @@ def clean_orders(raw_orders: DataFrame, products: DataFrame) -> DataFrame:
     priced = impute_from_lookup(raw_orders, products, "ProductID", "UnitPrice", "BasePrice")
     return priced.select(
         "OrderID", "OrderDate", "CustomerID", "ProductID", "Quantity", "UnitPrice",
-        (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(18,2)").alias("Revenue"), "IngestedAt")
+        (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(18,2)").alias("Revenue"), *_landing(raw_orders))
 
 
 def repaired_dates(order_date, ship, delivery, rules: Rules = DEFAULT_RULES):
@@ -79,12 +84,12 @@ def clean_shipments(raw_shipments: DataFrame, orders: DataFrame, customers: Data
     ship, _, delivery = repaired_dates(F.col("OrderDate"), F.col("ShipDate"), F.col("DeliveryDate"), rules)
     dated = paired.select(
         "ShipmentID", "OrderID", "WarehouseID", ship.alias("ShipDate"), delivery.alias("DeliveryDate"),
-        "Carrier", "IngestedAt", "CustomerID", "OrderDate")
+        "Carrier", *_landing(raw_shipments), "CustomerID", "OrderDate")
     regions = customers.select("CustomerID", "Region")
     with_region = dated.join(regions, "CustomerID", "left")
     days = elapsed_days(F.col("ShipDate"), F.col("DeliveryDate"))
     return with_region.select(
-        "ShipmentID", "OrderID", "WarehouseID", "ShipDate", "DeliveryDate", "Carrier", "IngestedAt",
+        "ShipmentID", "OrderID", "WarehouseID", "ShipDate", "DeliveryDate", "Carrier", *_landing(raw_shipments),
         days.cast("int").alias("DeliveryDays"), "CustomerID", "Region",
         sla_flag(days, F.col("Region"), rules).alias("OnTimeFlag"),
         *(["OrderDate"] if keep_order_date else []))
@@ -93,7 +98,7 @@ def clean_shipments(raw_shipments: DataFrame, orders: DataFrame, customers: Data
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Clips negative stock to zero; the snapshot keeps its time of day."""
     return raw.select("WarehouseID", "ProductID", clip_lower(F.col("StockLevel"), 0).alias("StockLevel"),
-                      "ReorderPoint", "InventoryDate", "IngestedAt")
+                      "ReorderPoint", "InventoryDate", *_landing(raw))
 
 
 QUALITY_TABLES = [("Customers", "customers"), ("Suppliers", "suppliers"), ("Orders", "orders"),
@@ -102,5 +107,5 @@ QUALITY_TABLES = [("Customers", "customers"), ("Suppliers", "suppliers"), ("Orde
 
 def quality_report(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Row, null-cell and duplicate-row counts of the five cleaned tables."""
-    return union_all([quality_summary(cleaned[key].select(*CLEAN_COLUMNS[key]), label)
+    return union_all([quality_summary(cleaned[key].select(*(c for c in CLEAN_COLUMNS[key] if c in cleaned[key].columns)), label)
                       for label, key in QUALITY_TABLES])

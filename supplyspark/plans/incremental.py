@@ -1,33 +1,156 @@
-"""Incremental maintenance: upserts by key and dimension merges that keep keys."""
+"""Adding later extracts to tables that are already loaded.
+
+:func:`add_load` adds newly landed orders, shipments and snapshots to a star
+schema and ends with the tables that a full build over all rows would give, but
+for the values of surrogate keys. Orders and snapshots only add rows. A shipment
+depends on every row of its order, so shipments whose order landed late, again or
+corrected are cleaned and judged anew, and take the place of their old rows and
+rejects.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import hashlib
+
+from pyspark.sql import DataFrame, functions as F
 
+from supplyspark.functions.labels import carrier_match_key
 from supplyspark.operators.dedup import latest_per_key
-from supplyspark.operators.keys import with_dense_key
+from supplyspark.plans import cleaning, star
+from supplyspark.rules import DEFAULT_RULES, Rules
+from supplyspark.schemas import STAR_KEYS, STAR_TABLES
+from supplyspark.sources.tables import TableSet
+
+LOOKUPS = ("raw_customers", "raw_products", "raw_suppliers", "raw_warehouses")
+EVENTS = ("raw_orders", "raw_shipments", "raw_inventory")
+
+
+class LookupsChanged(ValueError):
+    """The lookup extracts differ from those that the star was built with."""
+
 
+def content_id(frames: dict[str, DataFrame], names: tuple[str, ...]) -> str:
+    """A name for the rows of some tables, whatever their order, files and number of deliveries."""
+    digest = hashlib.sha256()
+    for name in names:
+        row = frames[name].select(F.xxhash64(*frames[name].columns).alias("h")).agg(
+            F.count("*"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        digest.update(f"{name}:{tuple(row)};".encode())
+    return digest.hexdigest()
 
-def upsert_latest(existing: DataFrame, batch: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """Existing rows and a batch merged to one row per key, the greatest ``order_by`` winning.
 
-    Replaying a batch gives the same table, since a row that already won
-    wins again and exact repeats are interchangeable.
+def upsert(tables: TableSet, name: str, batch: DataFrame, keys: list[str], order_by: list[str]) -> None:
+    """Merges ``batch`` into a table of one row per ``keys``; the greatest ``order_by`` wins.
+
+    Only files that hold a key of the batch are rewritten. Replaying a batch gives
+    the same rows, since a row that won wins again.
     """
-    return latest_per_key(existing.unionByName(batch.select(*existing.columns)), keys, order_by)
+    ids = batch.select(*keys).distinct()
+    current = tables.read(name)
+    known = current.join(ids, keys, "left_semi").select(*current.columns)
+    tables.swap(name, latest_per_key(known.unionByName(batch.select(*current.columns)), keys, order_by), gone=ids)
+
+
+def merge_dimension(tables: TableSet, name: str, incoming: DataFrame, key: str, natural_id: str) -> None:
+    """Adds the incoming rows with new natural ids, numbered after the existing ones, which keep their keys."""
+    if name in tables.names():
+        incoming = incoming.join(tables.read(name).select(natural_id), natural_id, "left_anti").select(*incoming.columns)
+    tables.add(name, incoming, key)
 
 
-def merge_dimension(spark: SparkSession, existing: DataFrame, incoming: DataFrame, key: str, natural_id: str,
-                    scratch: str) -> DataFrame:
-    """Adds incoming rows with new natural ids to a dimension, keeping existing keys and rows.
+def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> bool:
+    """Adds one load to the star schema in ``tables``; False if that load is already part of it.
 
-    New rows get keys after the current largest key, numbered without a
-    global sort (see :func:`with_dense_key`). The new rows are staged in
-    ``scratch``, a fresh folder the caller removes once the result is written.
+    ``raw`` holds the newly landed rows of orders, shipments and inventory and the
+    whole extracts of customers, products, suppliers and warehouses, which must be
+    the same in every load: a changed price or lead time would change rows that are
+    already loaded, so :class:`LookupsChanged` asks for a full build. All tables
+    change in one commit. A load is known by its content, so delivering it again
+    changes nothing, wherever the files lie.
     """
-    known = existing.select(natural_id).distinct()
-    new_rows = incoming.join(known, natural_id, "left_anti")
-    top = existing.agg(F.max(key)).first()[0] or 0
-    new_rows.write.mode("overwrite").parquet(scratch)
-    keyed = with_dense_key(spark.read.parquet(scratch), key, start=top + 1)
-    return existing.unionByName(keyed.select(*existing.columns))
+    lookups, load = content_id(raw, LOOKUPS), content_id(raw, EVENTS)
+    if tables.loads and tables.loads[0] != lookups:
+        raise LookupsChanged("customers, products, suppliers or warehouses changed; build the warehouse anew")
+    if load in tables.loads:
+        return False
+    if not tables.loads:
+        _load_dimensions(tables, raw, rules)
+        tables.loads.append(lookups)
+    reordered = tables.stage(raw["raw_orders"].select("OrderID").distinct())
+    old_keys = None
+    if "fact_orders" in tables.names():
+        old_keys = tables.stage(tables.read("fact_orders").join(reordered, "OrderID", "left_semi").select("OrderKey"))
+    _add_orders(tables, raw["raw_orders"], raw["raw_products"], rules)
+    _merge_carriers(tables, raw["raw_shipments"])
+    _add_shipments(tables, raw["raw_shipments"], reordered, old_keys, rules)
+    _add_inventory(tables, raw["raw_inventory"], rules)
+    tables.commit(load)
+    return True
+
+
+def star_rows(tables: TableSet) -> dict[str, tuple[int, int]]:
+    """Rows of each star table, and how many cleaned rows its load rejected."""
+    return {name: (tables.rows(name), tables.rows(f"{name}_rejects") if name.startswith("fact_") else 0) for name in STAR_TABLES}
+
+
+def _load_dimensions(tables: TableSet, raw: dict[str, DataFrame], rules: Rules) -> None:
+    tables.replace("clean_customers", cleaning.clean_customers(raw["raw_customers"], rules))
+    tables.replace("dim_customer", star.dim_customer(tables.read("clean_customers")), "CustomerKey")
+    tables.replace("dim_product", star.dim_product(raw["raw_products"]), "ProductKey")
+    tables.replace("dim_supplier", star.dim_supplier(cleaning.clean_suppliers(raw["raw_suppliers"])), "SupplierKey")
+    tables.replace("dim_warehouse", star.dim_warehouse(raw["raw_warehouses"]), "WarehouseKey")
+    tables.replace("dim_date", star.dim_date(tables.spark, rules))
+
+
+def _split(tables: TableSet, fact: str, judged: DataFrame, cleaned: list[str], gone: DataFrame | None = None,
+           gone_rejects: DataFrame | None = None) -> None:
+    """Adds the loaded rows of a judged table to its fact and the others to its rejects."""
+    judged = tables.stage(judged)
+    tables.swap(fact, star.loaded_rows(judged, fact), gone, STAR_KEYS[fact])
+    tables.swap(f"{fact}_rejects", star.rejected_rows(judged, cleaned), gone_rejects)
+
+
+def _add_orders(tables: TableSet, raw_orders: DataFrame, products: DataFrame, rules: Rules) -> None:
+    orders = tables.stage(cleaning.clean_orders(raw_orders, products))
+    # What cleaning a shipment needs of every order row, loaded or not.
+    tables.add("order_days", orders.select("OrderID", "OrderDate", "CustomerID"))
+    _split(tables, "fact_orders", star.judged_orders(
+        orders, tables.read("dim_customer"), tables.read("dim_product"), rules), orders.columns)
+
+
+def _merge_carriers(tables: TableSet, raw_shipments: DataFrame) -> None:
+    """Adds new carriers; one that gains a smaller spelling is renamed and keeps its key."""
+    landed = raw_shipments.select("Carrier").distinct()
+    if "dim_carrier" not in tables.names():
+        return tables.replace("dim_carrier", star.dim_carrier(landed), "CarrierKey")
+    known = tables.read("dim_carrier")
+    named = star.dim_carrier(known.select(F.col("CarrierName").alias("Carrier")).union(landed))
+    same = carrier_match_key(F.col("CarrierName")).eqNullSafe(F.col("_group"))
+    carriers = tables.stage(named.join(
+        known.select("CarrierKey", carrier_match_key(F.col("CarrierName")).alias("_group")), same, "left").select("CarrierKey", "CarrierName"))
+    tables.add("dim_carrier", carriers.filter("CarrierKey IS NULL").select("CarrierName"), "CarrierKey")
+    renamed = carriers.filter("CarrierKey IS NOT NULL").exceptAll(known)
+    tables.swap("dim_carrier", renamed, gone=renamed.select("CarrierKey"))
+
+
+def _add_shipments(tables: TableSet, landed: DataFrame, reordered: DataFrame, old_keys: DataFrame | None,
+                   rules: Rules) -> None:
+    """Loads the landed shipments, and earlier ones of reordered orders in place of their old rows."""
+    todo = landed
+    if "landed_shipments" in tables.names():
+        again = tables.read("landed_shipments").join(reordered, "OrderID", "left_semi")
+        todo = todo.unionByName(again)
+    tables.add("landed_shipments", landed)
+    # Cutting the orders to those in question lets Spark leave the large tables where they are when the load is small.
+    ids = tables.stage(todo.select("OrderID").distinct())
+    order_days, orders = (tables.read(name).join(ids, "OrderID", "left_semi") for name in ("order_days", "fact_orders"))
+    shipments = tables.stage(star.stage_shipments(
+        cleaning.clean_shipments(todo, order_days, tables.read("clean_customers"), rules)))
+    judged = star.judged_shipments(shipments, orders, tables.read("dim_warehouse"), tables.read("dim_carrier"), rules)
+    _split(tables, "fact_shipments", judged, shipments.columns, old_keys, reordered)
+
+
+def _add_inventory(tables: TableSet, raw_inventory: DataFrame, rules: Rules) -> None:
+    snapshots = tables.stage(star.stage_inventory(cleaning.clean_inventory(raw_inventory)))
+    _split(tables, "fact_inventory", star.judged_inventory(
+        snapshots, tables.read("dim_product"), tables.read("dim_warehouse"), tables.read("dim_supplier"), rules), snapshots.columns)

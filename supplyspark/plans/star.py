@@ -183,4 +183,4 @@ def stage_inventory(clean: DataFrame) -> DataFrame:
     """Typed staging of cleaned snapshots: renamed measures, the snapshot as a date."""
     return clean.select("WarehouseID", "ProductID", F.col("StockLevel").alias("StockQuantity"),
                         F.col("ReorderPoint").alias("ReorderLevel"),
-                        F.to_date("InventoryDate").alias("InventoryDate"), "IngestedAt")
+                        F.to_date("InventoryDate").alias("InventoryDate"), *(c for c in clean.columns if c == "IngestedAt"))

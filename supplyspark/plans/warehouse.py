@@ -16,14 +16,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from supplyspark.operators.keys import with_dense_key
 from supplyspark.plans import cleaning, star
 from supplyspark.rules import DEFAULT_RULES, Rules
-from supplyspark.schemas import RAW_SCHEMAS, STAR_KEYS, STAR_TABLES
+from supplyspark.schemas import RAW_SCHEMAS, STAR_KEYS, STAR_TABLES, TABLE_NAMES
 from supplyspark.session import source_tag, work_root
 from supplyspark.sources import files
+from supplyspark.sources.csv import MISSING, read_csv, with_line_order, write_csv
 from supplyspark.sources.raw import raw_path, read_raw
 from supplyspark.sources.store import TableStore
 
@@ -120,8 +121,7 @@ FACT_REJECTS = {"fact_orders": "fact_orders_rejects", "fact_shipments": "fact_sh
 CLEAN_OUTPUTS = [*(f"clean_{t}" for t in CLEANED_TABLES), "quality_report"]
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str, rules: Rules) -> str:
-    paths = [raw_path(source_dir, t) for t in RAW_SCHEMAS]
+def input_fingerprint(spark: SparkSession, paths: list[str], rules: Rules) -> str:
     listing = [(path, *files.summary(spark, path)) for path in paths]
     payload = json.dumps([listing, repr(rules), CODE_VERSION])
     return hashlib.sha1(payload.encode()).hexdigest()
@@ -141,7 +141,8 @@ class Warehouse:
         self.rules = rules
         base = root or f"{work_root(spark)}/supplyspark/{source_tag(source_dir)}"
         self.root = f"{base}/{namespace}"
-        self.store = TableStore(spark, self.root, input_fingerprint(spark, source_dir, rules), on_write)
+        self.store = TableStore(spark, self.root, input_fingerprint(
+            spark, [self.raw_path(t) for t in TABLE_NAMES.values()], rules), on_write)
         self._locks: dict[str, threading.Lock] = {}
         self._locks_guard = threading.Lock()
 
@@ -149,9 +150,16 @@ class Warehouse:
         with self._locks_guard:
             return self._locks.setdefault(name, threading.Lock())
 
+    def raw_path(self, name: str) -> str:
+        return raw_path(self.source_dir, name)
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, name)
 
+    def prepared(self, name: str, rows: DataFrame) -> DataFrame:
+        """What is stored of a table that was just made."""
+        return rows
+
     def _done(self, step: Step) -> bool:
         return all(self.store.is_done(out, list(step.deps)) for out in step.outputs)
 
@@ -176,7 +184,7 @@ class Warehouse:
             frames = step.build(self)
             for out in step.outputs:
                 key = STAR_KEYS.get(out)
-                self.store.write(out, frames[out], key=None if key in frames[out].columns else key, deps=list(step.deps))
+                self.store.write(out, self.prepared(out, frames[out]), key=None if key in frames[out].columns else key, deps=list(step.deps))
             self.store.drop_stage(step.outputs[-1])
 
     def ensure_all(self, names: list[str], parallel: int = 4) -> None:
@@ -223,3 +231,28 @@ class Warehouse:
         frames = [self.table(FACT_REJECTS[f]).select(F.lit(f.removeprefix("fact_")).alias("FactTable"), "Reason")
                   for f in ("fact_orders", "fact_shipments", "fact_inventory")]
         return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+class CsvWarehouse(Warehouse):
+    """The same tables from CSV extracts, with cleaned CSV files on the way.
+
+    The folder holds one CSV file or folder with header lines per extract
+    (``raw_orders.csv`` ...), without landing times. The first line of a customer
+    wins. Cleaned tables and the quality report are written as CSV under ``csv``,
+    and the star is loaded from those files.
+    """
+
+    def raw_path(self, name: str) -> str:
+        return f"{self.source_dir.rstrip('/')}/{name}.csv"
+
+    def raw(self, name: str) -> DataFrame:
+        columns = [f for f in RAW_SCHEMAS[name].fields if f.name not in ("IngestedAt", "SourceLine")]
+        extract = read_csv(self.spark, self.raw_path(name), T.StructType(columns), MISSING)
+        return with_line_order(extract, "SourceLine") if name == "raw_customers" else extract
+
+    def prepared(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in CLEAN_OUTPUTS:
+            return rows
+        path = f"{self.root}/csv/{name.removeprefix('clean_')}"
+        write_csv(rows, path)
+        return read_csv(self.spark, path, rows.schema, MISSING)

@@ -1,14 +1,14 @@
-"""Header CSV folders: export of cleaned tables and typed re-import.
+"""Header CSV folders: export of tables, and typed reads of exports and extracts.
 
-Values keep their exact text: leading and trailing spaces are preserved
-(Spark's CSV writer trims them unless told otherwise), a null is an empty
-field while an empty string is written as ``""``, dates are ``yyyy-MM-dd``
-and timestamps keep microseconds.
+Written values keep their exact text: leading and trailing spaces are preserved
+(Spark's CSV writer trims them unless told otherwise), a null is an empty field
+while an empty string is written as ``""``, dates are ``yyyy-MM-dd`` and timestamps
+keep microseconds. Columns are read by the names in the header, whatever their order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,14 @@ CSV_OPTIONS = {
 
 _EMPTY_MARK = "\u0000empty\u0000"
 
+# Fields that stand for a missing value in extracts written by data-frame tools.
+MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+           "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+class HeaderMismatch(ValueError):
+    """The header of a CSV file lacks declared columns or has others."""
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Writes ``df`` as a folder of header CSV part files, replacing what was there."""
@@ -36,22 +44,39 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Reads a header CSV folder against a declared schema, failing on malformed rows.
+    """Reads a CSV file or folder with header lines as the columns of ``schema``.
 
-    Columns bind by name to the schema's types (dates as yyyy-MM-dd). Extra
-    ``null_tokens`` (such as ``"NA"`` or ``"n/a"``) are read as null in text
-    columns; an empty field is always null.
+    Columns bind by name. A missing or unknown column raises
+    :class:`HeaderMismatch`; files of one folder must agree on the order. A field
+    that is exactly one of ``null_tokens`` (such as :data:`MISSING`) is null
+    whatever the column's type, and so is an unquoted empty field. Other text stays
+    as it is. A value that does not fit its column's type, or a row with too few or
+    too many fields, fails the read.
     """
     # The reader turns a quoted empty field into null when it equals the null
     # token, so quoted empties are read as a marker and turned back into "".
-    opts = dict(CSV_OPTIONS, mode="FAILFAST", enforceSchema="true", emptyValue=_EMPTY_MARK)
-    df = spark.read.schema(schema).options(**opts).csv(path)
-    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    options = dict(CSV_OPTIONS, mode="FAILFAST", enforceSchema="false", emptyValue=_EMPTY_MARK)
+    header = spark.read.options(**options).csv(path).columns
+    missing, unknown = set(schema.names) - set(header), set(header) - set(schema.names)
+    if missing or unknown:
+        raise HeaderMismatch(f"{path}: missing columns {sorted(missing)}, unknown columns {sorted(unknown)}")
+    text = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).options(**options).csv(path)
+    return text.select(*(_typed(field, null_tokens) for field in schema.fields))
+
+
+def _typed(field: T.StructField, null_tokens: tuple[str, ...]) -> Column:
+    raw = F.col(field.name)
+    value = F.when(raw == _EMPTY_MARK, F.lit("")).otherwise(raw)
+    if null_tokens:
+        value = F.when(~value.isin(*null_tokens), value)
+    if isinstance(field.dataType, T.StringType):
+        return value.alias(field.name)
+    typed = value.try_cast(field.dataType)
+    problem = F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "), value)
+    return F.when(value.isNotNull() & typed.isNull(), F.raise_error(problem).cast(field.dataType)).otherwise(typed).alias(field.name)
 
-    def restore(c: str):
-        col = F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
-        if null_tokens:
-            col = F.when(col.isin(*null_tokens), F.lit(None)).otherwise(col)
-        return col.alias(c)
 
-    return df.select(*[restore(c) if c in text else F.col(c) for c in df.columns])
+def with_line_order(extract: DataFrame, name: str) -> DataFrame:
+    """A plain read with ``name``, which sorts rows as they stand in the files, files by name."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return extract.withColumn(name, place)

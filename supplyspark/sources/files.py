@@ -61,3 +61,16 @@ def summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
         return -1, -1, -1
     content = fs.getContentSummary(p)
     return int(content.getLength()), int(content.getFileCount()), int(fs.getFileStatus(p).getModificationTime())
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a file its final name; fails if another writer took that name."""
+    fs, p = _fs(spark, target)
+    if fs.exists(p) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source), p):
+        raise FileExistsError(f"{target} was written by another job")

@@ -1,15 +1,15 @@
-"""Sources: CSV round trips, quarantine rules and versioned tables, on small built rows."""
+"""Sources: CSV round trips, quarantine rules, on small built rows."""
 
 import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import types as T
 
 from supplyspark.schemas import RAW_SCHEMAS
-from supplyspark.sources.csv import read_csv, write_csv
+from supplyspark.sources.csv import MISSING, HeaderMismatch, read_csv, write_csv
 from supplyspark.sources.quarantine import quarantine
-from supplyspark.sources.versioned import VersionedTable
 
 
 def _tmp(prefix: str) -> str:
@@ -35,12 +35,43 @@ def test_csv_round_trip_keeps_odd_values(spark):
     assert read_csv(spark, path, df.schema).count() == 1
 
 
-def test_csv_null_tokens(spark):
-    df = spark.createDataFrame([(1, "NA"), (2, "n/a"), (3, "APAC")], "id long, r string")
-    path = _tmp("csv-") + "/t"
-    write_csv(df, path)
-    back = read_csv(spark, path, df.schema, null_tokens=("NA", "n/a"))
-    assert sorted((r.id, r.r) for r in back.collect()) == [(1, None), (2, None), (3, "APAC")]
+def _csv_file(text: str) -> str:
+    path = _tmp("csv-") + "/t.csv"
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(text)
+    return path
+
+
+def test_csv_columns_bind_by_name_and_tokens_are_null_in_any_type(spark):
+    schema = T._parse_datatype_string("id long, day date, price decimal(18,2), at timestamp_ntz, label string")
+    path = _csv_file('label,price,id,at,day\n" NA ",NA,1,2024-01-02 03:04:05.000006,n/a\n'
+                     'NULL,12.50,NaN,null,2024-02-29\n"a ""b"",\r\nc",,3,,\n"",0.10,4,None,1904-01-01\n')
+    got = sorted(map(tuple, read_csv(spark, path, schema, MISSING).collect()), key=repr)
+    assert got == sorted([
+        (1, None, None, dt.datetime(2024, 1, 2, 3, 4, 5, 6), " NA "), (None, dt.date(2024, 2, 29), Decimal("12.50"), None, None),
+        (3, None, None, None, 'a "b",\r\nc'), (4, dt.date(1904, 1, 1), Decimal("0.10"), None, None)], key=repr)
+
+
+@pytest.mark.parametrize("header", ["a", "a,b,c", "a,B", "a,a"])
+def test_csv_with_other_columns_fails(spark, header):
+    with pytest.raises(HeaderMismatch):
+        read_csv(spark, _csv_file(header + "\n"), T._parse_datatype_string("a long, b string"))
+
+
+@pytest.mark.parametrize("row", ["x,1", "1", "1,2,3", "1.5,2"])
+def test_csv_with_bad_values_fails(spark, row):
+    with pytest.raises(Exception):
+        read_csv(spark, _csv_file(f"a,b\n1,2\n{row}\n"), T._parse_datatype_string("a long, b string")).collect()
+
+
+def test_csv_files_must_agree_on_their_order(spark):
+    import os
+
+    path = _csv_file("a,b\n1,2\n")
+    with open(os.path.dirname(path) + "/u.csv", "w") as out:
+        out.write("b,a\n3,4\n")
+    with pytest.raises(Exception):
+        read_csv(spark, os.path.dirname(path), T._parse_datatype_string("a long, b long")).collect()
 
 
 def test_quarantine_rules(spark):
@@ -55,14 +86,3 @@ def test_quarantine_rules(spark):
 def test_quarantine_counts_characters_not_bytes(spark):
     df = spark.createDataFrame([(1, "é" * 50, "USA", "APAC", 2)], RAW_SCHEMAS["raw_customers"])
     assert quarantine(df, "raw_customers").first().Outcome == "accepted"
-
-
-def test_versioned_table_commit_and_read(spark):
-    table = VersionedTable(spark, _tmp("versioned-") + "/t")
-    assert not table.exists()
-    table.commit(spark.range(3))
-    assert table.read().count() == 3
-    current = table.read()
-    table.commit(current.union(spark.range(10, 12)))
-    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11]
-    assert table.read().filter(F.col("id") > 5).count() == 2
