@@ -5,7 +5,7 @@ folder (see :func:`supplyspark.session.work_root`).
 ``JOBS`` lists every job by name, for the command line and for tests.
 """
 
-from supplyspark.jobs import checks, cleaning, io, reports, star
+from supplyspark.jobs import checks, cleaning, costs, io, reports, star
 
 JOBS = {
     # cleaning stage
@@ -86,4 +86,11 @@ JOBS = {
     "supplier_lead_time_by_country": reports.supplier_lead_time_by_country,
     "supplier_risk_score": reports.supplier_risk_score,
     "price_band_violations": reports.price_band_violations,
+    # purchases and freight
+    "gross_margin_by_month_category": costs.gross_margin_by_month_category,
+    "supplier_on_time_rate": costs.supplier_on_time_rate,
+    "supplier_lead_time_trend": costs.supplier_lead_time_trend,
+    "reorder_point_review": costs.reorder_point_review,
+    "carrier_cost_per_shipment": costs.carrier_cost_per_shipment,
+    "inventory_value_fifo": costs.inventory_value_fifo,
 }

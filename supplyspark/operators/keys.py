@@ -30,3 +30,20 @@ def with_dense_key(staged: DataFrame, key: str, start: int = 1) -> DataFrame:
     offsets = counts.select(_FILE, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
     return (located.join(F.broadcast(offsets), _FILE)
             .select((F.col("_offset") + F.col(_ROW) + F.lit(start)).cast("long").alias(key), *cols))
+
+
+def with_running_total(staged: DataFrame, rank: str, measure: str, before: str) -> DataFrame:
+    """Adds each row's place in a written, sorted table and the sum of ``measure`` over all rows before it.
+
+    Each file is summed on its own and starts from the sum of the files before it,
+    so no task sees more than one file. ``measure`` must not be null.
+    """
+    cols = staged.columns
+    located = staged.select(F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW), *cols)
+    earlier = Window.orderBy(F.length(_FILE), _FILE).rowsBetween(Window.unboundedPreceding, -1)
+    files = located.groupBy(_FILE).agg(F.count(F.lit(1)).alias("_rows"), F.sum(measure).alias("_sum")).select(
+        _FILE, *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_sum")))
+    above = Window.partitionBy(_FILE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    return located.join(F.broadcast(files), _FILE).select(
+        *cols, (F.col("_rows_before") + F.col(_ROW) + 1).cast("long").alias(rank),
+        (F.col("_sum_before") + F.coalesce(F.sum(measure).over(above), F.lit(0))).alias(before))

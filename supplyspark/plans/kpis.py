@@ -598,6 +598,17 @@ def price_band_violations(raw_orders: DataFrame, raw_products: DataFrame, low: s
 
 
 
+def shipped_units(star, start: dt.date, end: dt.date) -> DataFrame:
+    """Units of the orders shipped from each warehouse in [start, end] per product, as ``_units``.
+
+    An order counts once per warehouse, however many shipments it took.
+    """
+    return (star["fact_shipments"].filter(_in_period("ShipDateKey", start, end))
+            .join(star["dim_warehouse"].select("WarehouseKey", "WarehouseID"), "WarehouseKey")
+            .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
+            .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
+            .groupBy("WarehouseID", "ProductID").agg(F.sum("Quantity").alias("_units")))
+
 
 def stock_cover_as_of(star, inventory: DataFrame, as_of: dt.date = dt.date(2024, 6, 30),
                       window_days: int = 90) -> DataFrame:
@@ -610,13 +621,7 @@ def stock_cover_as_of(star, inventory: DataFrame, as_of: dt.date = dt.date(2024,
     StockLevel / (units / window_days); null without shipments or stock.
     """
     risk = stock_risk_as_of(inventory, as_of)
-    start = as_of - dt.timedelta(days=window_days - 1)
-    wh = star["dim_warehouse"].select("WarehouseKey", "WarehouseID")
-    shipped = (star["fact_shipments"].filter(_in_period("ShipDateKey", start, as_of))
-               .join(wh, "WarehouseKey")
-               .select("WarehouseID", "OrderKey", "ProductKey", "Quantity").distinct()
-               .join(star["dim_product"].select("ProductKey", "ProductID"), "ProductKey")
-               .groupBy("WarehouseID", "ProductID").agg(F.sum("Quantity").alias("_units")))
+    shipped = shipped_units(star, as_of - dt.timedelta(days=window_days - 1), as_of)
     j = risk.join(shipped, ["WarehouseID", "ProductID"], "left")
     units = F.coalesce(F.col("_units"), F.lit(0)).cast("long")
     daily = units.cast("double") / F.lit(float(window_days))

@@ -4,7 +4,7 @@ Jobs whose output holds surrogate keys or approximations have no entry: SQL
 cannot state their exact values.
 """
 
-from supplyspark.plans import checks_sql, cleaning_sql, star_sql
+from supplyspark.plans import checks_sql, cleaning_sql, costs_sql, star_sql
 
 REFERENCE_SQL = {
     "clean_customers": cleaning_sql.CLEAN_CUSTOMERS_SQL,
@@ -69,4 +69,10 @@ REFERENCE_SQL = {
     "check_not_null": star_sql.CHECK_NOT_NULL_SQL,
     "check_primary_key": star_sql.CHECK_PRIMARY_KEY_SQL,
     "stock_cover_as_of": star_sql.STOCK_COVER_AS_OF_SQL,
+    "gross_margin_by_month_category": costs_sql.GROSS_MARGIN_BY_MONTH_CATEGORY_SQL,
+    "supplier_on_time_rate": costs_sql.SUPPLIER_ON_TIME_RATE_SQL,
+    "supplier_lead_time_trend": costs_sql.SUPPLIER_LEAD_TIME_TREND_SQL,
+    "reorder_point_review": costs_sql.REORDER_POINT_REVIEW_SQL,
+    "carrier_cost_per_shipment": costs_sql.CARRIER_COST_PER_SHIPMENT_SQL,
+    "inventory_value_fifo": costs_sql.INVENTORY_VALUE_FIFO_SQL,
 }

@@ -36,6 +36,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("IngestedAt", T.TimestampNTZType())),
 }
 
+# Extracts of what purchases and shipping cost. The star schema needs none of them.
+COST_SCHEMAS: dict[str, T.StructType] = {
+    "raw_purchases": _schema(
+        ("PurchaseID", T.LongType()), ("SupplierID", T.LongType()), ("ProductID", T.LongType()),
+        ("PurchaseDate", T.DateType()), ("PromisedDate", T.DateType()), ("ReceivedDate", T.DateType()),
+        ("Quantity", T.IntegerType()), ("UnitCost", MONEY), ("IngestedAt", T.TimestampNTZType())),
+    "raw_freight": _schema(
+        ("ChargeID", T.LongType()), ("ShipmentID", T.LongType()), ("ChargeType", T.StringType()),
+        ("Amount", MONEY), ("IngestedAt", T.TimestampNTZType())),
+}
+
 # Short names of the seven extracts, as the cleaning stage reports them.
 TABLE_NAMES = {
     "customers": "raw_customers", "products": "raw_products", "suppliers": "raw_suppliers",

@@ -1,10 +1,10 @@
-"""Typed reads of the seven raw extracts."""
+"""Typed reads of the raw extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyspark.schemas import RAW_SCHEMAS
+from supplyspark.schemas import COST_SCHEMAS, RAW_SCHEMAS
 
 
 def raw_path(source_dir: str, table: str) -> str:
@@ -17,7 +17,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     Columns come back in declared order; Parquet column pruning and filter
     pushdown still apply to whatever the caller selects.
     """
-    schema = RAW_SCHEMAS[table]
+    schema = (RAW_SCHEMAS | COST_SCHEMAS)[table]
     return spark.read.schema(schema).parquet(raw_path(source_dir, table)).select(*schema.fieldNames())
 
 

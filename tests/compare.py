@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from supplyspark.schemas import RAW_SCHEMAS
+from supplyspark.schemas import COST_SCHEMAS, RAW_SCHEMAS
 
 
 def duck_rows(source_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_SCHEMAS:
+    for table in RAW_SCHEMAS | COST_SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source_dir}/{table}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
