@@ -86,6 +86,9 @@ JOBS = {
     "supplier_lead_time_by_country": reports.supplier_lead_time_by_country,
     "supplier_risk_score": reports.supplier_risk_score,
     "price_band_violations": reports.price_band_violations,
+    "revenue_restatement_by_month": reports.revenue_restatement_by_month,
+    "stock_movement_reconciliation": reports.stock_movement_reconciliation,
+    "product_abc_classes": reports.product_abc_classes,
     # purchases and freight
     "gross_margin_by_month_category": costs.gross_margin_by_month_category,
     "supplier_on_time_rate": costs.supplier_on_time_rate,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyspark.plans import cleaning, kpis
+from supplyspark.plans import cleaning, history, kpis
 from supplyspark.plans.warehouse import Warehouse
 
 
@@ -225,3 +225,20 @@ def stock_cover_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _w(spark, source_dir)
     return kpis.stock_cover_as_of(_star(w, "fact_shipments", "dim_warehouse", "dim_product"),
                                   w.table("clean_inventory"))
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as known at its closing and as known now."""
+    return history.revenue_restatement_by_month(_w(spark, source_dir).table("clean_orders"))
+
+
+def stock_movement_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock changes between snapshots against the units shipped."""
+    w = _w(spark, source_dir)
+    return history.stock_movement_reconciliation(w.table("clean_inventory"), w.raw("raw_orders"), w.raw("raw_shipments"))
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products classed by their share of 2024 revenue."""
+    w = _w(spark, source_dir)
+    return history.product_abc_classes(_star(w, "fact_orders", "dim_product"), w.store)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from supplyspark.operators.checks import count_nulls, key_repeats, orphans, text_lengths
 from supplyspark.operators.profile import union_all
@@ -68,6 +68,14 @@ def check_type_bounds(raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -
                       for t, cols in TEXT_COLUMNS.items()])
 
 
+def check_star_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows, and their different keys, that point to no row of the referenced star table."""
+    found = union_all([orphans(star[child], child, col, star[parent], parent, STAR_KEYS[parent])
+                       for child, col, parent in STAR_REFERENCES])
+    return found.select(F.col("ChildTable").alias("TableName"), F.col("ChildColumn").alias("ColumnName"), "ParentTable",
+                        "OrphanRows", F.col("OrphanValues").alias("OrphanKeys"))
+
+
 class IntegrityError(RuntimeError):
     pass
 
@@ -80,16 +88,12 @@ def integrity_report(star: dict[str, DataFrame]) -> DataFrame:
     a load error, which :func:`assert_keys_unique` turns into an exception.
     References count the rows whose key is missing from the table it points to.
     """
-    from pyspark.sql import functions as F
-
     nulls = check_not_null(star).select(F.lit("not null").alias("Check"), "TableName", "ColumnName", "Violations")
     keys = check_primary_key(star).select(
         F.lit("unique key").alias("Check"), "TableName", F.col("KeyColumn").alias("ColumnName"),
         (F.col("NullKeys") + F.col("RepeatedRows")).alias("Violations"))
-    references = union_all([orphans(star[child], child, col, star[parent], parent, STAR_KEYS[parent])
-                            for child, col, parent in STAR_REFERENCES]).select(
-        F.lit("reference").alias("Check"), F.col("ChildTable").alias("TableName"),
-        F.col("ChildColumn").alias("ColumnName"), F.col("OrphanRows").alias("Violations"))
+    references = check_star_foreign_keys(star).select(
+        F.lit("reference").alias("Check"), "TableName", "ColumnName", F.col("OrphanRows").alias("Violations"))
     return nulls.unionByName(keys).unionByName(references)
 
 

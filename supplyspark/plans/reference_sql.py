@@ -4,7 +4,7 @@ Jobs whose output holds surrogate keys or approximations have no entry: SQL
 cannot state their exact values.
 """
 
-from supplyspark.plans import checks_sql, cleaning_sql, costs_sql, star_sql
+from supplyspark.plans import checks_sql, cleaning_sql, costs_sql, history_sql, star_sql
 
 REFERENCE_SQL = {
     "clean_customers": cleaning_sql.CLEAN_CUSTOMERS_SQL,
@@ -75,4 +75,7 @@ REFERENCE_SQL = {
     "reorder_point_review": costs_sql.REORDER_POINT_REVIEW_SQL,
     "carrier_cost_per_shipment": costs_sql.CARRIER_COST_PER_SHIPMENT_SQL,
     "inventory_value_fifo": costs_sql.INVENTORY_VALUE_FIFO_SQL,
+    "revenue_restatement_by_month": history_sql.REVENUE_RESTATEMENT_BY_MONTH_SQL,
+    "stock_movement_reconciliation": history_sql.STOCK_MOVEMENT_RECONCILIATION_SQL,
+    "product_abc_classes": history_sql.PRODUCT_ABC_CLASSES_SQL,
 }
