@@ -96,4 +96,5 @@ JOBS = {
     "reorder_point_review": costs.reorder_point_review,
     "carrier_cost_per_shipment": costs.carrier_cost_per_shipment,
     "inventory_value_fifo": costs.inventory_value_fifo,
+    "load_cost_facts": costs.load_cost_facts,
 }

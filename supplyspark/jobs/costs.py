@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplyspark.operators.profile import union_all
 from supplyspark.plans import costs
 from supplyspark.plans.warehouse import Warehouse
 
@@ -43,3 +44,25 @@ def inventory_value_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value of the stock on hand per product at purchase cost, as of the end of 2024."""
     w = Warehouse(spark, source_dir)
     return costs.inventory_value_fifo(w.table("clean_inventory"), w.raw("raw_purchases"))
+
+
+def load_cost_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes a purchase fact, a freight fact and their rejects next to the star; rows and amounts by outcome.
+
+    The star's own tables stay as they are, and a rerun replaces the written ones.
+    """
+    w = Warehouse(spark, source_dir)
+    star = {name: w.table(name) for name in ("dim_supplier", "dim_product", "fact_shipments")}
+    judged = {"purchases": (costs.judged_purchases(w.raw("raw_purchases"), star), "PurchaseKey"),
+              "freight": (costs.judged_freight(w.raw("raw_freight"), star), "ChargeKey")}
+    outcomes = []
+    for name, (rows, key) in judged.items():
+        rows = w.store.stage(f"{name}_judged", rows)
+        loaded = w.store.write(f"fact_{name}", rows.filter("Reason IS NULL").drop("Reason"), key=key)
+        rejected = w.store.write(f"fact_{name}_rejects", rows.filter("Reason IS NOT NULL"))
+        w.store.drop_stage(f"{name}_judged")
+        for part, outcome in ((loaded, F.lit("loaded")), (rejected, F.col("Reason"))):
+            outcomes.append(part.groupBy(outcome.alias("Outcome")).agg(
+                F.count(F.lit(1)).alias("Rows"), F.coalesce(F.sum("Amount"), F.lit(0)).cast("decimal(38,2)").alias("Amount"))
+                .select(F.lit(name).alias("FactTable"), "Outcome", "Rows", "Amount"))
+    return union_all(outcomes)

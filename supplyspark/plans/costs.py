@@ -11,11 +11,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from supplyspark.functions.dates import date_from_key, year_month
+from supplyspark.functions.dates import date_from_key, date_key, in_range, year_month
 from supplyspark.operators.asof import with_latest
 from supplyspark.operators.dedup import latest_per_key
 from supplyspark.plans.kpis import MONEY_SUM, shipped_units, stock_risk_as_of
 from supplyspark.plans.star import carrier_names
+from supplyspark.rules import DEFAULT_RULES, Rules
 
 YEAR_END = dt.date(2024, 12, 31)
 
@@ -142,3 +143,27 @@ def inventory_value_fifo(inventory: DataFrame, purchases: DataFrame, as_of: dt.d
     return stock.join(costed, "ProductID", "left").select(
         "ProductID", "StockUnits", F.coalesce("_units", F.lit(0)).cast("long").alias("CostedUnits"),
         F.coalesce("_value", F.lit(0)).cast(MONEY_SUM).alias("StockValue"))
+
+
+def judged_purchases(purchases: DataFrame, star: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Current purchases with the keys of their supplier, product and day, or the Reason why they can't be loaded.
+
+    A supplier or product with several dimension rows gives its smallest key, so no
+    purchase and no amount repeats.
+    """
+    suppliers = star["dim_supplier"].groupBy("SupplierID").agg(F.min("SupplierKey").alias("SupplierKey"))
+    products = star["dim_product"].groupBy("ProductID").agg(F.min("ProductKey").alias("ProductKey"))
+    joined = current_purchases(purchases).join(suppliers, "SupplierID", "left").join(products, "ProductID", "left")
+    reason = (F.when(F.col("SupplierKey").isNull(), "unknown supplier").when(F.col("ProductKey").isNull(), "unknown product")
+              .when(~in_range(F.col("PurchaseDate"), rules.calendar_start, rules.calendar_end), "date outside calendar")
+              .when(F.col("Quantity").isNull() | F.col("UnitCost").isNull(), "missing measure"))
+    return joined.select("PurchaseID", date_key(F.col("PurchaseDate")).cast("int").alias("PurchaseDateKey"), "SupplierKey", "ProductKey",
+                         "Quantity", "UnitCost", (F.col("Quantity") * F.col("UnitCost")).cast(MONEY_SUM).alias("Amount"), reason.alias("Reason"))
+
+
+def judged_freight(freight: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Current charges with the key of one row of their shipment, or the Reason why they can't be loaded."""
+    shipments = star["fact_shipments"].groupBy("ShipmentID").agg(F.min("ShipmentKey").alias("ShipmentKey"))
+    reason = F.when(F.col("ShipmentKey").isNull(), "unknown shipment").when(F.col("Amount").isNull(), "missing measure")
+    return current_charges(freight).join(shipments, "ShipmentID", "left").select(
+        "ChargeID", "ShipmentKey", "ChargeType", "Amount", reason.alias("Reason"))

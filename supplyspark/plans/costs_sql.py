@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the reports on purchases and freight."""
 
-from supplyspark.plans.star_sql import with_star
+from supplyspark.plans.star_sql import CAL, with_star
 
 _CURRENT = """
 purchases AS (
@@ -79,3 +79,17 @@ layers AS (
     PARTITION BY ProductID ORDER BY ReceivedDate DESC, PurchaseID DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS Later
   FROM purchases WHERE ReceivedDate <= DATE '2024-12-31' AND Quantity > 0 AND UnitCost IS NOT NULL
 )""")
+
+LOAD_COST_FACTS_SQL = with_star(f"""
+SELECT FactTable, Outcome, count(*) AS Rows, COALESCE(sum(Amount), 0) AS Amount FROM (
+  SELECT 'purchases' AS FactTable, Quantity * UnitCost AS Amount,
+    CASE WHEN SupplierID IS NULL OR SupplierID NOT IN (SELECT SupplierID FROM dim_supplier) THEN 'unknown supplier'
+         WHEN ProductID IS NULL OR ProductID NOT IN (SELECT ProductID FROM dim_product) THEN 'unknown product'
+         WHEN PurchaseDate IS NULL OR PurchaseDate NOT BETWEEN {CAL} THEN 'date outside calendar'
+         WHEN Quantity IS NULL OR UnitCost IS NULL THEN 'missing measure' ELSE 'loaded' END AS Outcome
+  FROM purchases
+  UNION ALL
+  SELECT 'freight', Amount, CASE WHEN ShipmentID IS NULL OR ShipmentID NOT IN (SELECT ShipmentID FROM fs) THEN 'unknown shipment'
+                                 WHEN Amount IS NULL THEN 'missing measure' ELSE 'loaded' END
+  FROM charges) t
+GROUP BY 1, 2""", _CURRENT)

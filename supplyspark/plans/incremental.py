@@ -11,12 +11,16 @@ rejects.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, functions as F
 
 from supplyspark.functions.labels import carrier_match_key
+from supplyspark.operators.checks import key_repeats
 from supplyspark.operators.dedup import latest_per_key
+from supplyspark.operators.profile import union_all
 from supplyspark.plans import cleaning, star
+from supplyspark.plans.checks import check_star_foreign_keys
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import STAR_KEYS, STAR_TABLES
 from supplyspark.sources.tables import TableSet
@@ -58,7 +62,8 @@ def merge_dimension(tables: TableSet, name: str, incoming: DataFrame, key: str,
     tables.add(name, incoming, key)
 
 
-def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> bool:
+def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES,
+             accept: Callable[[TableSet], bool] = lambda tables: True) -> bool:
     """Adds one load to the star schema in ``tables``; False if that load is already part of it.
 
     ``raw`` holds the newly landed rows of orders, shipments and inventory and the
@@ -66,7 +71,8 @@ def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT
     the same in every load: a changed price or lead time would change rows that are
     already loaded, so :class:`LookupsChanged` asks for a full build. All tables
     change in one commit. A load is known by its content, so delivering it again
-    changes nothing, wherever the files lie.
+    changes nothing, wherever the files lie. ``accept`` sees the changed tables
+    before anyone else; if it returns False, nothing is committed.
     """
     lookups, load = content_id(raw, LOOKUPS), content_id(raw, EVENTS)
     if tables.loads and tables.loads[0] != lookups:
@@ -84,10 +90,31 @@ def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT
     _merge_carriers(tables, raw["raw_shipments"])
     _add_shipments(tables, raw["raw_shipments"], reordered, old_keys, rules)
     _add_inventory(tables, raw["raw_inventory"], rules)
+    if not accept(tables):
+        tables.drop_staged()
+        return False
     tables.commit(load)
     return True
 
 
+def publish_star(published: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> tuple[TableSet, bool]:
+    """Builds the whole star from ``raw`` beside the published one and swaps all tables at once if it is sound.
+
+    It is sound if every surrogate key is unique, no key points to a missing row and
+    no table has fewer rows than the one that readers see, as it would after a
+    delivery that was cut off. Returns the built tables and whether they were published.
+    """
+    def sound(built: TableSet) -> bool:
+        star_tables = {name: built.read(name) for name in STAR_TABLES}
+        keys = union_all([key_repeats(star_tables[name], name, STAR_KEYS[name]) for name in STAR_TABLES])
+        return (all(built.rows(name) >= published.rows(name) for name in STAR_TABLES if name in published.names())
+                and keys.filter("NullKeys + RepeatedRows > 0").isEmpty()
+                and check_star_foreign_keys(star_tables).filter("OrphanRows > 0").isEmpty())
+
+    built = published.cleared()
+    return built, add_load(built, raw, rules, sound)
+
+
 def star_rows(tables: TableSet) -> dict[str, tuple[int, int]]:
     """Rows of each star table, and how many cleaned rows its load rejected."""
     return {name: (tables.rows(name), tables.rows(f"{name}_rejects") if name.startswith("fact_") else 0) for name in STAR_TABLES}

@@ -78,4 +78,5 @@ REFERENCE_SQL = {
     "revenue_restatement_by_month": history_sql.REVENUE_RESTATEMENT_BY_MONTH_SQL,
     "stock_movement_reconciliation": history_sql.STOCK_MOVEMENT_RECONCILIATION_SQL,
     "product_abc_classes": history_sql.PRODUCT_ABC_CLASSES_SQL,
+    "load_cost_facts": costs_sql.LOAD_COST_FACTS_SQL,
 }

@@ -39,6 +39,12 @@ class TableSet:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
 
+    def cleared(self) -> "TableSet":
+        """An empty set on top of the same version, to build all tables anew beside those that readers see."""
+        fresh = TableSet(self.spark, self.root)
+        fresh.loads, fresh._tables = [], {}
+        return fresh
+
     def names(self) -> list[str]:
         return list(self._tables)
 
@@ -120,5 +126,8 @@ class TableSet:
         files.write_text(self.spark, draft, json.dumps({"loads": self.loads, "tables": self._tables}))
         files.rename_new(self.spark, draft, self._version_path(self.version + 1))
         self.version += 1
+        self.drop_staged()
+
+    def drop_staged(self) -> None:
         while self._staged:
             files.delete_own(self.spark, self._staged.pop())

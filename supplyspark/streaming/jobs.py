@@ -62,10 +62,25 @@ def _arrived_before(event_day: str, days: int) -> Callable[[DataFrame], DataFram
 def stream_order_dedup(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,
                        stop_after_batches: int | None = None, state_partitions: int | None = None,
                        files_per_batch: int = 1) -> DataFrame:
-    """One row per OrderID, the first to land; later corrections are not applied."""
-    return first_arrivals(spark, landing_dir, "raw_orders", "OrderID", output, checkpoint,
-                          stop_after_batches=stop_after_batches, state_partitions=state_partitions,
-                          files_per_batch=files_per_batch)
+    """One row per OrderID, the first to land, appended once; later rows of an order are not applied.
+
+    Files must land in the order of their rows. The state keeps the times of the
+    first and the last batch that touched an id, which a replayed batch sees again
+    unchanged. Only in the batch where an id is new are they equal, and only then is
+    it written.
+    """
+    schema = RAW_SCHEMAS["raw_orders"]
+    rest = [c for c in schema.fieldNames() if c not in ("OrderID", "IngestedAt")]
+    rows = read_landing(spark, landing_dir, schema, files_per_batch).withColumn("_batch", F.current_timestamp())
+    first = rows.groupBy("OrderID").agg(F.min(F.struct("IngestedAt", *rest)).alias("_first"),
+                                        F.min("_batch").alias("_since"), F.max("_batch").alias("_last"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter("_since = _last").select("OrderID", "_first.*"), output, batch_id)
+
+    run_to_end(first.writeStream.outputMode("update").foreachBatch(process), checkpoint,
+               stop_after_batches, state_partitions=state_partitions)
+    return read_output(spark, output, schema)
 
 
 def stream_daily_revenue(spark: SparkSession, landing_dir: str, output: str, checkpoint: str,

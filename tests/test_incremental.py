@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyspark.operators.impute import column_median
-from supplyspark.plans.incremental import EVENTS, LookupsChanged, add_load, merge_dimension, star_rows, upsert
+from supplyspark.plans.incremental import EVENTS, LookupsChanged, add_load, merge_dimension, publish_star, star_rows, upsert
 from supplyspark.plans.warehouse import Warehouse
 from supplyspark.schemas import STAR_KEYS, STAR_TABLES
 from supplyspark.sources.raw import read_all_raw
@@ -92,6 +92,18 @@ def test_two_loads_equal_a_full_build(spark, data_root, folder):
         add_load(tables, second | {"raw_products": raw["raw_products"].limit(1)})
 
 
+def test_a_cut_off_delivery_is_not_published(spark, data_root):
+    raw, published = read_all_raw(spark, f"{data_root}/odd"), fresh(spark)
+    _, done = publish_star(published, raw)
+    assert done
+    seen = TableSet(spark, published.root)
+    rows = star_rows(seen)
+    cut = raw | {"raw_orders": raw["raw_orders"].filter("IngestedAt < TIMESTAMP_NTZ '2022-09-01 00:00:00'")}
+    built, done = publish_star(seen, cut)
+    assert not done and built.rows("fact_orders") < rows["fact_orders"][0]
+    assert star_rows(TableSet(spark, published.root)) == rows and TableSet(spark, published.root).version == seen.version
+
+
 @pytest.mark.parametrize("values", [[], [None], [4], [1, 2], [7] * 30_000 + [9], list(range(50_000)),
                                     [i * i % 99_991 for i in range(40_001)], [-(2.0**i) for i in range(-500, 500)] * 21])
 def test_median_of_many_values(spark, values):

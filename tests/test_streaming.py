@@ -41,7 +41,7 @@ def test_order_dedup_first_arrival_survives_restart(spark):
                    4: (3, T(2024, 1, 6)), 5: (2, T(2024, 1, 8, 23, 59, 59))}
     assert out.count() == 5
     again = jobs.stream_order_dedup(*args, state_partitions=4)
-    assert again.count() == 5
+    assert again.count() == spark.read.parquet(f"{root}/out").count() == 5
 
 
 def test_daily_revenue_drops_late_rows(spark):
