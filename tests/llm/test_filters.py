@@ -45,6 +45,17 @@ def test_quality_measures_and_verdicts(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_every_notice_of_a_long_block_is_found(spark):
+    short, long = "All rights reserved.", TEMPLATES["MIT"] if "MIT" in TEMPLATES else max(TEMPLATES.values(), key=len)
+    rows = [(1, "\n".join([short] * 20_000)), (2, "\n".join([long.replace("\n", " "), short] * 150)), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS license", "1 AS first_line")
+    got = scan_licenses(docs).collect()
+    assert sorted(r.first_line for r in got if r.doc_id == 1) == list(range(20_000))
+    assert sorted(r.first_line for r in got if r.doc_id == 2) == list(range(300))
+    assert {r.doc_id for r in got} == {1, 2} and all(r.wording == 1 and not r.missing and not r.added for r in got)
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_quality_limits_follow_the_group(spark):
     rng = random.Random(8)
     texts = [prose(rng, 400) for _ in range(120)]
