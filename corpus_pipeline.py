@@ -1,7 +1,11 @@
 """Prepares a text corpus for training: quality, duplicates, leaks, then the mix.
 
 Each stage takes the documents that the one before kept and is written before the
-next one reads it, so a lost executor costs at most one stage.
+next one reads it, so a lost executor costs at most one stage. Null texts go with the
+first stage, since they have no words. Repeated rows stay as many as they are until
+near duplicates are dropped; those that still repeat then stay or go together. Other
+columns pass through all stages; only the last adds some, in place of any of the same
+name.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from supplyspark.session import work_root
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return quality_verdicts(docs).where("kept").select(docs.columns)
+    judged = quality_verdicts(docs.select("text", "lang", "source", F.struct("*").alias("row")))
+    return judged.where("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,8 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents that enter the training mix, with the number of times each is used."""
-    drawn = mix_sources(docs).where("copies > 0").select("doc_id", "size", "copies", "taken", "target")
-    return docs.join(drawn, "doc_id")
+    added = ["size", "copies", "taken", "target"]
+    drawn = mix_sources(docs).where("copies > 0").select("doc_id", *added).dropDuplicates(["doc_id"])
+    return docs.drop(*added).join(drawn, "doc_id")
 
 
 STAGES = [
