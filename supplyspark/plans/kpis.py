@@ -333,9 +333,9 @@ def executive_overview_monthly(spark: SparkSession, star, start: dt.date = REPOR
 
 def approx_distinct_customers_by_month(star, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ordering customers per month."""
-    o = orders_view(star, product=False)
+    o = orders_view(star, customer=False, product=False)
     return o.groupBy(year_month(F.col("OrderDate")).alias("YearMonth")).agg(
-        F.approx_count_distinct("CustomerID", rsd).cast("double").alias("EstimatedCustomers"))
+        F.approx_count_distinct("CustomerKey", rsd).cast("double").alias("EstimatedCustomers"))
 
 
 def approx_order_value_quantiles_by_category(star, accuracy: int = 10000) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that change in place: files left alone, stops before the commit, and loads that add up to a full build."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from supplyspark.operators.impute import column_median
 from supplyspark.plans.incremental import EVENTS, LookupsChanged, add_load, merge_dimension, publish_star, star_rows, upsert
+from supplyspark.plans.versions import apply_extract
 from supplyspark.plans.warehouse import Warehouse
 from supplyspark.schemas import STAR_KEYS, STAR_TABLES
 from supplyspark.sources.raw import read_all_raw
@@ -104,6 +106,19 @@ def test_a_cut_off_delivery_is_not_published(spark, data_root):
     assert star_rows(TableSet(spark, published.root)) == rows and TableSet(spark, published.root).version == seen.version
 
 
+def test_history_keeps_past_attributes(spark):
+    root = fresh(spark).root
+    days = [dt.date(2022, 1, 1), dt.date(2023, 1, 1), dt.date(2024, 1, 1)]
+    extracts = [[(1, "a"), (2, None)], [(1, "b"), (2, None), (3, "c")], [(1, "a"), (3, "c")]]
+    changes = [apply_extract(TableSet(spark, root), "h", spark.createDataFrame(rows, "id long, v string"), day, "id")
+               for day, rows in zip(days, extracts) for _ in range(2)]
+    assert changes == [True, False] * 3
+    start = dt.date(2019, 1, 1)
+    assert contents(TableSet(spark, root).read("h")) == sorted([
+        (1, start, dt.date(2022, 12, 31), "a"), (1, days[1], dt.date(2023, 12, 31), "b"), (1, days[2], None, "a"),
+        (2, start, None, None), (3, start, None, "c")], key=repr)
+
+
 @pytest.mark.parametrize("values", [[], [None], [4], [1, 2], [7] * 30_000 + [9], list(range(50_000)),
                                     [i * i % 99_991 for i in range(40_001)], [-(2.0**i) for i in range(-500, 500)] * 21])
 def test_median_of_many_values(spark, values):
