@@ -89,6 +89,7 @@ JOBS = {
     "revenue_restatement_by_month": reports.revenue_restatement_by_month,
     "stock_movement_reconciliation": reports.stock_movement_reconciliation,
     "product_abc_classes": reports.product_abc_classes,
+    "demand_forecast_by_product": reports.demand_forecast_by_product,
     # purchases and freight
     "gross_margin_by_month_category": costs.gross_margin_by_month_category,
     "supplier_on_time_rate": costs.supplier_on_time_rate,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyspark.plans import cleaning, history, kpis
+from supplyspark.plans import cleaning, forecast, history, kpis
 from supplyspark.plans.warehouse import Warehouse
 
 
@@ -242,3 +242,8 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products classed by their share of 2024 revenue."""
     w = _w(spark, source_dir)
     return history.product_abc_classes(_star(w, "fact_orders", "dim_product"), w.store)
+
+
+def demand_forecast_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and ordered units per product for the last quarter of 2024."""
+    return forecast.demand_forecast_by_product(_w(spark, source_dir).raw("raw_orders"))
