@@ -33,7 +33,7 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 
 def run_to_end(stream_writer, checkpoint: str, stop_after_batches: int | None = None,
-               path: str | None = None, state_partitions: int | None = None) -> None:
+               path: str | None = None, state_partitions: int | None = None, close_waits: bool = False) -> None:
     """Runs a query over the files landed so far, then stops.
 
     With ``stop_after_batches`` the query is stopped from outside once that
@@ -42,13 +42,14 @@ def run_to_end(stream_writer, checkpoint: str, stop_after_batches: int | None =
     ``state_partitions`` sets how many partitions a stateful query keeps its
     state in; it is read when the query first starts and then fixed by the
     checkpoint. The session's own setting is restored once the query has
-    started (a streaming query plans with a copy of the session).
+    started (a streaming query plans with a copy of the session). With
+    ``close_waits`` a last batch without rows lets timers of the final watermark fire.
     """
     writer = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     spark = stream_writer._spark
     # Batches without new rows would only move the watermark; expired state
     # is cleared with the next batch of rows instead.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_waits).lower()}
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     previous = {k: spark.conf.get(k, None) for k in settings}

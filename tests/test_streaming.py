@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from supplyspark.schemas import RAW_SCHEMAS
 from supplyspark.streaming import jobs
+from supplyspark.streaming.alerts import stream_unshipped_orders
 
 D, T = dt.date, dt.datetime
 
@@ -103,3 +104,24 @@ def test_correction_to_a_later_day_counts_once(spark):
         spark.createDataFrame([row], RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{root}/landing/f{i}")
         out = jobs.stream_daily_revenue(*args, state_partitions=2)
     assert {r.OrderDate: r.Units for r in out.collect()} == {D(2024, 1, 2): 2, D(2024, 1, 4): 5, D(2024, 2, 10): 1}
+
+
+def test_unshipped_orders_are_reported_once(spark):
+    # Made-up landings, in days: order 1 is never shipped and lands again, 2 is shipped on its
+    # last day, 3 a second too late, 4 was shipped long before it landed, 5 too long before,
+    # 6 still waits when the data ends.
+    root = tempfile.mkdtemp(prefix="stream-")
+    start, second = T(2024, 1, 1), dt.timedelta(seconds=1)
+    days = {(1, 200): 7, (2, 200): 8, (3, 200): 9, (4, 200): None, (5, 200): 1, (1, 210): 99, (6, 260): 1, (7, 280): 1}
+    sent = {4: [20], 5: [19], 2: [230], 3: [230], 1: [240], 7: [280]}
+    orders = [[(i, None, customer, 5, 1, None, start + dt.timedelta(day))] for (i, day), customer in days.items()]
+    shipments = [[(i, i, 1, None, None, None, start + dt.timedelta(day) + second * (i == 3))] for i, at in sent.items() for day in at]
+    for table, files in (("raw_orders", orders), ("raw_shipments", sorted(shipments, key=lambda rows: rows[0][-1]))):
+        for i, rows in enumerate(files):
+            spark.createDataFrame(rows, RAW_SCHEMAS[table]).coalesce(1).write.parquet(f"{root}/{table}/f{i}")
+    args = (spark, f"{root}/raw_orders", f"{root}/raw_shipments", f"{root}/out", f"{root}/ckpt")
+    stream_unshipped_orders(*args, stop_after_batches=1, state_partitions=2, files_per_batch=2)
+    stream_unshipped_orders(*args, state_partitions=2, files_per_batch=2)
+    got = stream_unshipped_orders(*args, state_partitions=2)
+    landed = start + dt.timedelta(200)
+    assert sorted(map(tuple, got.collect())) == [(1, landed, 7, 5), (3, landed, 9, 5), (5, landed, 1, 5)]
