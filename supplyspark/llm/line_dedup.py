@@ -30,8 +30,6 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MARKS, TOGETHER = 6, 4
 #: Shorter words, which most lines have, become marks only where longer ones run out.
 TELLING_LENGTH = 5
-#: How many times as many heads each pass takes from a list as the one before.
-MORE_HEADS = 4
 
 
 def line_words(line: Column) -> Column:
@@ -47,19 +45,18 @@ def _marks(words: Column) -> Column:
 
 
 def _marked_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line_no``, ``line_id`` (equal for equal wording) and ``marks`` (null for short lines) of lines with words."""
+    """``doc_id``, ``line_no`` and ``of``: ``line_id`` (equal for equal wording, null without a word) and ``marks`` (null for short lines)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    values = let(line_words(F.col("line")), lambda words: F.struct(
-        F.size(words).alias("size"), F.xxhash64(words).alias("line_id"),
-        F.when(F.size(words) >= min_words, _marks(words)).alias("marks")))
-    return lines.select("doc_id", "line_no", values.alias("of")).where("of.size > 0").select(
-        "doc_id", "line_no", "of.line_id", "of.marks")
+    return lines.select("doc_id", "line_no", let(line_words(F.col("line")), lambda words: F.struct(
+        F.when(F.size(words) > 0, F.xxhash64(words)).alias("line_id"),
+        F.when(F.size(words) >= min_words, _marks(words)).alias("marks"))).alias("of"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:
     """``doc_id``, ``line_no`` and ``group`` of every line that repeats an earlier one, exactly or nearly."""
     docs = docs.select("doc_id", "text")
-    lines = saved(_marked_lines(docs, min_words))
+    # Filtered only after it is written, or the filter would work out every line's words a second time.
+    lines = saved(_marked_lines(docs, min_words)).select("doc_id", "line_no", "of.*").where("line_id is not null")
     distinct = saved(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.any_value("marks").alias("marks")))
     groups = connected_components(_similar_lines(docs, distinct, max_edits), "head_id", "line_id")
@@ -73,19 +70,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float
 def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> DataFrame:
     """Links between distinct lines that share ``TOGETHER`` marks and are within ``max_edits``.
 
-    Lines that share the same marks form a list. In each list, all are compared
-    with one of them, the head. Of those unlike it, several are the heads of the
-    next pass and again compared with the whole list, until every line has been a
-    head or is like one.
+    Lines that share the same marks form a list, and all of a list are compared with
+    one of them, its head. Those unlike the head form new, shorter lists by one more
+    word that they share, each list drawing its words in an order of its own. So a
+    line meets one head per list and pass, however many lines hold the same passage.
+    Two lines can miss each other if one of them is like a head that the other is unlike.
     """
     # A line's own marks come before the codes that fill up, so a set that starts with one of those has no word.
     keys = F.array(*(F.when(F.col("marks")[at[0]] >= 0, F.xxhash64(*(F.col("marks")[i] for i in at)))
                      for at in combinations(range(MARKS), TOGETHER)))
-    postings = distinct.where("marks is not null").select("line_id", F.explode(keys).alias("shared")).where("shared is not null")
-    lists = postings.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    postings = saved(postings.join(lists, "shared"))
-    wanted = distinct.join(postings, "line_id", "left_semi").select("line_id", "first.*").groupBy("doc_id").agg(
-        F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
+    lists = distinct.where("marks is not null").select("line_id", F.explode(keys).alias("shared")).where("shared is not null")
+    waiting = saved(_with_heads(lists))
+    wanted = distinct.join(waiting.select("line_id").union(waiting.select("head_id")), "line_id", "left_semi")
+    wanted = wanted.select("line_id", "first.*").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line_id")).alias("wanted"))
     said = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
     said = saved(said.select("at.line_id", F.array_join(line_words(F.get("lines", F.col("at.line_no"))), " ").alias("said"))
                  .dropDuplicates(["line_id"]))
@@ -94,19 +91,35 @@ def _similar_lines(docs: DataFrame, distinct: DataFrame, max_edits: float) -> Da
 
     # Pairs take few bytes and much time, so they are dealt out by number and not by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links, waiting, most = None, postings, 1
-    while True:
-        first = waiting.groupBy("shared", F.pmod("line_id", F.lit(most)).alias("part")).agg(F.min("line_id").alias("head_id")).drop("part")
-        met = postings.join(first, "shared").where("line_id != head_id").select(
-            F.least("head_id", "line_id").alias("head_id"), F.greatest("head_id", "line_id").alias("line_id"))
-        judged = met.repartition(tasks, "head_id", "line_id").distinct().join(said, "line_id").join(heads, "head_id")
-        found = saved(judged.withColumn("edits", edits).where("levenshtein(said, head_said, edits) >= 0").select("head_id", "line_id"))
+    links = None
+    while not waiting.isEmpty():
+        met = waiting.select("head_id", "line_id").repartition(tasks, "head_id", "line_id").distinct()
+        judged = met.join(said, "line_id").join(heads, "head_id").withColumn("edits", edits)
+        found = saved(judged.where(_within_edits()).select("head_id", "line_id"))
         links = found if links is None else links.union(found)
-        like = found.union(found.select("line_id", "head_id")).join(first, "head_id").select("shared", "line_id")
-        waiting = saved(waiting.join(like.union(first), ["shared", "line_id"], "left_anti"))
-        if waiting.isEmpty():
-            return links
-        most *= MORE_HEADS
+        unlike = waiting.join(found, ["head_id", "line_id"], "left_anti")
+        word = F.array_min(F.transform(F.split("said", " "), lambda word: F.xxhash64(word, "shared")))
+        waiting = saved(_with_heads(unlike.join(said, "line_id").select("line_id", F.xxhash64("shared", word).alias("shared"))))
+    return distinct.select(F.col("line_id").alias("head_id"), "line_id").limit(0) if links is None else links
+
+
+def _with_heads(lists: DataFrame) -> DataFrame:
+    """Every line of each list but its head, with ``head_id``, the lowest ``line_id``."""
+    heads = lists.groupBy("shared").agg(F.min("line_id").alias("head_id"), F.count("*").alias("n")).where("n > 1")
+    return lists.join(heads.drop("n"), "shared").where("line_id != head_id")
+
+
+def _within_edits() -> Column:
+    """Whether ``said`` and ``head_said`` are at most ``edits`` apart.
+
+    The edits of words at the same place add up to the distance or more. Where they
+    are few enough, the distance itself, whose cost is the product of the lengths,
+    need not be worked out.
+    """
+    in_place = F.zip_with(F.split("said", " "), F.split("head_said", " "),
+                          lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
+    most = F.aggregate(in_place, F.lit(0), lambda total, edits: total + edits)
+    return F.when(most <= F.col("edits"), True).otherwise(F.expr("levenshtein(said, head_said, edits) >= 0"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_edits: float = MAX_EDITS) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from supplyspark.llm import line_dedup
 from supplyspark.llm.components import connected_components
 from supplyspark.llm.line_dedup import without_repeated_lines
 from supplyspark.llm.minhash_neardup import near_duplicates, spanning_links
@@ -148,3 +149,46 @@ def test_changed_lines_of_all_lengths_are_found(spark):
     got = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1")
     found = {r.doc_id for r in got.collect()}
     assert all(i % 2 for i in found) and len(found) >= 196
+
+
+def test_nearly_all_groups_of_lines_match_brute_force(spark):
+    rng = random.Random(11)
+    lines = []
+    for size in range(8, 40, 2):
+        base = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(size)]
+        for _ in range(5):
+            copy = list(base)
+            copy[rng.randrange(size)] = rng.choice(WORDS)
+            lines.append(" ".join(copy))
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if edit_distance(lines[a], lines[b]) <= int(0.1 * max(len(lines[a]), len(lines[b]))):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id for r in without_repeated_lines(docs).where("lines_removed = 0").collect()}
+    # A line whose only link is to a line already placed under another head can stay.
+    assert set(group) <= got and len(got) <= len(set(group)) + 2
+
+
+def test_comparisons_grow_with_the_lines_that_share_a_passage(spark, monkeypatch):
+    met = []
+    with_heads = line_dedup._with_heads
+
+    def counted(lists):
+        rows = with_heads(lists)
+        met.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "_with_heads", counted)
+    rng = random.Random(13)
+    passage = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(25))
+    totals = []
+    for n in (300, 600):
+        met.clear()
+        rows = [(i, f"{passage} " + " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(20))) for i in range(n)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert without_repeated_lines(docs).where("lines_removed > 0").isEmpty()
+        totals.append(sum(met))
+    assert totals[1] < 2.6 * totals[0] and totals[1] < 30 * 600
