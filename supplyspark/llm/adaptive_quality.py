@@ -9,11 +9,14 @@ the limits of a source of prose. Two fixed base rules come first: texts under
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyspark.llm.expressions import let
 from supplyspark.llm.storage import saved, table
+from supplyspark.session import work_root
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,8 +32,6 @@ REACH = 3.0
 UPPER = 0.9
 #: Groups with fewer texts take the merged sketches of their language.
 MIN_GROUP = 100
-#: Most groups whose limits are sent to every executor; more are joined by shuffle.
-BROADCAST_GROUPS = 100_000
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     Needs ``text``, ``lang`` and ``source``; a null language or source is a
     group of its own. Other columns pass through, but for those named like a
     result, which are replaced. Repeated rows get equal verdicts. An empty
-    table gives an empty result.
+    table gives an empty result. A group of fewer than ``MIN_GROUP`` texts that
+    pass the base rules is judged by the limits of its whole language.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         F.lit(100) * F.col("n_repeat_words") > F.lit(MAX_REPEAT_PERCENT) * F.col("n_words"))
@@ -100,9 +102,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     }
     measured = with_measures(docs).withColumns({"base_failed": base_failed, "_rates": F.struct(
         *(rate.alias(name) for name, rate in rates.items()))})
-    limits = saved(_limits(measured.where("not base_failed").select("lang", "source", "_rates")))
-    if limits.count() <= BROADCAST_GROUPS:
-        limits = F.broadcast(limits)
+    # Read back from files, so that their size is known when the join is planned.
+    path = f"{work_root(docs.sparkSession)}/limits-{uuid.uuid4().hex}"
+    _limits(measured.where("not base_failed").select("lang", "source", "_rates")).write.parquet(path)
+    limits = docs.sparkSession.read.parquet(path)
     same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     # What chance alone moves in one text: the error of a mean over its words, one symbol, one line, one short passage said twice.
     noise = {"word_length": F.lit(2.0) / F.sqrt(words), "symbol_rate": F.lit(1.0) / words,
