@@ -2,9 +2,10 @@
 
 Replies carry the text they answer as quoted lines ("> ..."), nested for older
 messages. Quoted lines are normalised, hashed and joined to the message that
-first said them; the message that most of a reply's directly quoted words come
-from is its parent. Chains of parents then give each conversation, its order of
-replies, and texts without the quotes.
+first said them in answer to the same passage, which the next quote level tells;
+the message that most of a reply's quoted words come from is its parent. Chains
+of parents then give each conversation, its order of replies, and texts without
+the quotes.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ def quote_level(line: Column) -> Column:
 
 
 def quote_lines(messages: DataFrame) -> DataFrame:
-    """Non-blank lines of each message: ``message_id``, ``sent_at``, ``level``, ``passage`` (a hash) and ``words``."""
-    lines = messages.select("message_id", "sent_at", F.explode(F.split("text", "\n")).alias("line"))
+    """Non-blank lines of each message: ``message_id``, ``sent_at``, ``line_no``, ``level``, ``passage`` (a hash) and ``words``."""
+    lines = messages.select("message_id", "sent_at", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     said = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " "))
     return (
-        lines.select("message_id", "sent_at", quote_level(F.col("line")).alias("level"), said.alias("said"))
+        lines.select("message_id", "sent_at", "line_no", quote_level(F.col("line")).alias("level"), said.alias("said"))
         .where("said != ''")
-        .select("message_id", "sent_at", "level", F.xxhash64("said").alias("passage"),
+        .select("message_id", "sent_at", "line_no", "level", F.xxhash64("said").alias("passage"),
                 F.size(F.split("said", " ")).alias("words"))
     )
 
@@ -38,19 +39,30 @@ def quote_lines(messages: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` of each message that quotes an earlier one.
 
-    A passage that several messages said belongs to the earliest, so a common
-    line has one row to join however often it occurs. The parent is the message
-    with most of the directly quoted words; of several, the latest.
+    An original is known by what it says and by the first passage that it quotes
+    itself, so "Thanks!" in two conversations is two originals; equal ones count as
+    the earliest. Where no message fits the direct quotes, the next level decides,
+    so a reply to a lost message joins what that one answered. If no level fits,
+    as when older quotes were cut off, the passage alone decides. The parent is the
+    message with most of the quoted words; of several, the latest.
     """
     lines = saved(quote_lines(messages))
-    said = lines.where("level = 0").groupBy("passage").agg(F.min(F.struct("sent_at", "message_id")).alias("origin"))
-    quoted = lines.where("level = 1").groupBy("message_id", "sent_at", "passage").agg(F.sum("words").alias("words"))
+    below = lines.where("level > 0").groupBy("message_id", (F.col("level") - 1).alias("level")).agg(
+        F.min(F.struct("line_no", "passage")).getField("passage").alias("answers"))
+    lines = saved(lines.join(below, ["message_id", "level"], "left").fillna({"answers": 0}))
+    message = F.struct("sent_at", "message_id")
+    said = lines.where("level = 0").groupBy("passage", "answers").agg(F.min(message).alias("origin"))
+    anywhere = said.groupBy("passage").agg(F.min("origin").alias("earliest"))
+    quoted = lines.where("level > 0").groupBy("message_id", "sent_at", "level", "passage", "answers").agg(F.sum("words").alias("words"))
+    fits = F.coalesce(F.col("origin") < message, F.lit(False))
     votes = (
-        quoted.join(said, "passage").where(F.col("origin") < F.struct("sent_at", "message_id"))
-        .groupBy("message_id", "origin").agg(F.sum("words").alias("words"))
+        quoted.join(anywhere, "passage").join(said, ["passage", "answers"], "left").where(F.col("earliest") < message)
+        .select("message_id", fits.alias("fits"), (-F.col("level")).alias("nearness"), "words",
+                F.when(fits, F.col("origin")).otherwise(F.col("earliest")).alias("origin"))
+        .groupBy("message_id", "fits", "nearness", "origin").agg(F.sum("words").alias("words"))
     )
     return votes.groupBy("message_id").agg(
-        F.max(F.struct("words", "origin")).getField("origin").getField("message_id").alias("parent_id"))
+        F.max(F.struct("fits", "nearness", "words", "origin")).getField("origin").getField("message_id").alias("parent_id"))
 
 
 def thread_positions(parents: DataFrame) -> DataFrame:

@@ -78,3 +78,18 @@ def test_threads_follow_nested_quotes(spark):
         spark.createDataFrame(rows, "message_id long, sent_at timestamp, text string").selectExpr("*", "1 AS depth")).collect()]
     assert got == [(1, 0, 1, None, rows[0][2]), (1, 1, 2, 1, "Yes, at noon."), (1, 1, 4, 1, "Which plans?"), (1, 2, 3, 2, "Fine with me."),
                    (5, 0, 5, None, "Hello"), (6, 0, 6, None, ""), (7, 0, 7, None, "")]
+
+
+def test_deeper_quotes_tell_equal_messages_apart(spark):
+    # Made-up mail: two conversations with the same thanks, and a reply to a message that is missing.
+    texts = {1: "Here is the budget.", 2: "> Here is the budget.\nThanks!", 3: "The room is booked.", 4: "> The room is booked.\nThanks!",
+             5: ">> The room is booked.\n> Thanks!\nSee you there.", 6: ">> Here is the budget.\n> Thanks!\nAny questions?",
+             7: ">> The room is booked.\n> Which floor?\nThe third.", 8: "> See you there.\nYes."}
+    rows = [(i, dt.datetime(2024, 1, 1, i), text) for i, text in texts.items()]
+    got = rebuild_conversations(spark.createDataFrame(rows, "message_id long, sent_at timestamp, text string")).collect()
+    assert {r.message_id: (r.parent_id, r.conversation_id) for r in got} == {
+        1: (None, 1), 2: (1, 1), 6: (2, 1), 3: (None, 3), 4: (3, 3), 5: (4, 3), 7: (3, 3), 8: (5, 3)}
+
+
+def test_an_empty_table_has_no_conversations(spark):
+    assert rebuild_conversations(spark.createDataFrame([], "message_id long, sent_at timestamp, text string")).isEmpty()
