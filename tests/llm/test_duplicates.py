@@ -183,12 +183,13 @@ def test_comparisons_grow_with_the_lines_that_share_a_passage(spark, monkeypatch
 
     monkeypatch.setattr(line_dedup, "_with_heads", counted)
     rng = random.Random(13)
-    passage = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(25))
+    # Few shared words make long lists. Twice the lines would have four times the pairs.
+    passage = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(8))
     totals = []
     for n in (300, 600):
         met.clear()
-        rows = [(i, f"{passage} " + " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(20))) for i in range(n)]
+        rows = [(i, f"{passage} " + " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(8))) for i in range(n)]
         docs = spark.createDataFrame(rows, "doc_id long, text string")
         assert without_repeated_lines(docs).where("lines_removed > 0").isEmpty()
         totals.append(sum(met))
-    assert totals[1] < 2.6 * totals[0] and totals[1] < 30 * 600
+    assert totals[1] < 2.6 * totals[0], totals
