@@ -125,3 +125,18 @@ def test_unshipped_orders_are_reported_once(spark):
     got = stream_unshipped_orders(*args, state_partitions=2)
     landed = start + dt.timedelta(200)
     assert sorted(map(tuple, got.collect())) == [(1, landed, 7, 5), (3, landed, 9, 5), (5, landed, 1, 5)]
+
+
+def test_unshipped_orders_are_reported_when_only_new_orders_land(spark):
+    # Made-up landings, in days: all shipments are there from the start, orders follow one by one.
+    root = tempfile.mkdtemp(prefix="stream-")
+    start = T(2024, 1, 1)
+    sent = [(1, 1, 1, None, None, None, start + dt.timedelta(300))]
+    spark.createDataFrame(sent, RAW_SCHEMAS["raw_shipments"]).coalesce(1).write.parquet(f"{root}/raw_shipments/f0")
+    found = []
+    for order, day in ((1, 200), (2, 231)):
+        row = (order, None, 7, 5, 1, None, start + dt.timedelta(day))
+        spark.createDataFrame([row], RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(f"{root}/raw_orders/f{order}")
+        alerts = stream_unshipped_orders(spark, f"{root}/raw_orders", f"{root}/raw_shipments", f"{root}/out", f"{root}/ckpt", state_partitions=2)
+        found.append([r.OrderID for r in alerts.collect()])
+    assert found == [[], [1]]
