@@ -13,19 +13,30 @@ def _null_cells(cols: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in cols], F.lit(0).cast("long"))
 
 
+def row_hashes(cols: list[str]) -> list[Column]:
+    """96 bits that stand for a whole row, in two columns.
+
+    Spark's hashes skip nulls, so what is null goes in as well.
+    """
+    cells = [*(F.col(c).isNull() for c in cols), *cols]
+    return [F.xxhash64(*cells).alias("_h1"), F.hash(*cells).alias("_h2")]
+
+
 def quality_summary(df: DataFrame, table: str, label: str = "Table") -> DataFrame:
     """One row: ``label``, RowCount, NullCount, DuplicateRows.
 
-    A single aggregation over all columns does it: rows that are equal in
-    every column (nulls equal) form one group, which the map-side partial
-    aggregate collapses early even when one row is repeated very often.
+    Rows that are equal in every column (nulls equal) form one group, which the
+    map-side partial aggregate collapses early even when one row is repeated very
+    often. Only :func:`row_hashes` are shuffled, not the rows: among a billion rows,
+    two different ones share them with a chance of about one in 10^11.
     DuplicateRows is the row count minus the number of groups.
     """
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(*row_hashes(cols), _null_cells(cols).alias("_nulls"))
+    groups = rows.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"), F.sum("_nulls").alias("_nulls"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("RowCount"),
-        F.coalesce(F.sum(F.col("_n") * _null_cells(cols)), F.lit(0)).cast("long").alias("NullCount"),
+        F.coalesce(F.sum("_nulls"), F.lit(0)).cast("long").alias("NullCount"),
         F.count(F.lit(1)).cast("long").alias("_groups"),
     ).select(F.lit(table).alias(label), "RowCount", "NullCount",
              (F.col("RowCount") - F.col("_groups")).alias("DuplicateRows"))

@@ -75,6 +75,16 @@ def loaded_rows(judged: DataFrame, fact: str) -> DataFrame:
     return judged.filter(F.col("Reason").isNull()).select(*FACT_COLUMNS[fact])
 
 
+def _verdict(joined: DataFrame, fact: str, cleaned: list[str], keys: dict[str, Column], reason: Column) -> DataFrame:
+    """A judged table: what ``fact`` stores, the Reason, and of rejected rows all ``cleaned`` columns.
+
+    Loaded rows are null in columns that only rejects need, which keeps the written table small.
+    """
+    stored = FACT_COLUMNS[fact]
+    kept = [F.col(c) if c in stored else F.when(reason.isNotNull(), F.col(c)).alias(c) for c in (*cleaned, _ROW)]
+    return joined.select(*kept, *(keys.get(c, F.col(c)).alias(c) for c in stored if c not in cleaned), reason.alias("Reason"))
+
+
 def rejected_rows(judged: DataFrame, cleaned: list[str]) -> DataFrame:
     """Each rejected row once, as its ``cleaned`` columns and the Reason."""
     return judged.filter(F.col("Reason").isNotNull()).dropDuplicates([_ROW]).select(*cleaned, "Reason")
@@ -116,8 +126,7 @@ def judged_orders(orders: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
         (F.col("Quantity").isNull() | F.col("UnitPrice").isNull() | F.col("Revenue").isNull(),
          "missing measure"),
     ])
-    return joined.select(*orders.columns, _ROW, date_key(F.col("OrderDate")).cast("int").alias("OrderDateKey"),
-                         "CustomerKey", "ProductKey", reason.alias("Reason"))
+    return _verdict(joined, "fact_orders", orders.columns, {"OrderDateKey": date_key(F.col("OrderDate")).cast("int")}, reason)
 
 
 def judged_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFrame, dim_car: DataFrame,
@@ -131,8 +140,9 @@ def judged_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFram
     """
     carriers = (dim_car.filter(F.col("CarrierName").isNotNull())
                 .select(carrier_match_key(F.col("CarrierName")).alias("_ck"), "CarrierKey"))
-    joined = (_numbered(shipments).withColumn("_ck", carrier_match_key(F.col(carrier_col)))
+    joined = (_numbered(shipments)
               .join(fact_ord.select("OrderID", "OrderKey", *ORDER_ATTRIBUTES), "OrderID", "left")
+              .withColumn("_ck", carrier_match_key(F.col(carrier_col)))
               .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID", "left")
               .join(carriers, "_ck", "left"))
     dates_ok = (in_range(F.col("ShipDate"), rules.calendar_start, rules.calendar_end)
@@ -143,10 +153,8 @@ def judged_shipments(shipments: DataFrame, fact_ord: DataFrame, dim_wh: DataFram
         (F.col("CarrierKey").isNull(), "unknown carrier"),
         (~dates_ok, "date outside calendar"),
     ])
-    return joined.select(
-        *shipments.columns, _ROW, "OrderKey", date_key(F.col("ShipDate")).cast("int").alias("ShipDateKey"),
-        date_key(F.col("DeliveryDate")).cast("int").alias("DeliveryDateKey"), "WarehouseKey", "CarrierKey",
-        *ORDER_ATTRIBUTES, reason.alias("Reason"))
+    return _verdict(joined, "fact_shipments", shipments.columns, {
+        "ShipDateKey": date_key(F.col("ShipDate")).cast("int"), "DeliveryDateKey": date_key(F.col("DeliveryDate")).cast("int")}, reason)
 
 
 def judged_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFrame, dim_sup: DataFrame,
@@ -170,8 +178,7 @@ def judged_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFram
         (~in_range(F.col("InventoryDate"), rules.calendar_start, rules.calendar_end), "date outside calendar"),
         (F.col("StockQuantity").isNull(), "missing measure"),
     ])
-    return joined.select(*inventory.columns, _ROW, date_key(F.col("InventoryDate")).cast("int").alias("DateKey"),
-                         "ProductKey", "WarehouseKey", "SupplierKey", reason.alias("Reason"))
+    return _verdict(joined, "fact_inventory", inventory.columns, {"DateKey": date_key(F.col("InventoryDate")).cast("int")}, reason)
 
 
 def stage_shipments(clean: DataFrame) -> DataFrame:

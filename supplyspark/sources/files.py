@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Codec of the Parquet tables that the jobs write; a quarter smaller than Spark's default.
+COMPRESSION = "zstd"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -88,7 +88,7 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, partition_by: list[str] = ()) -> DataFrame:
         """``df`` written once for several tables to be cut from; :meth:`drop_stage` removes it again."""
         path = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path, compression=files.COMPRESSION)
         self._staged[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -114,7 +114,7 @@ class TableStore:
         writer = writer_df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.path(name), compression=files.COMPRESSION)
         if key is not None:
             self.drop_stage(name)
         rows = int(counted.get["rows"])

@@ -67,7 +67,7 @@ class TableSet:
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, list]:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=files.COMPRESSION)
         counts = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}").groupBy(
             F.col("_metadata.file_name").alias("file")).count()
         return {r["file"]: [folder, r["count"]] for r in counts.collect()}
@@ -110,7 +110,7 @@ class TableSet:
     def stage(self, rows: DataFrame) -> DataFrame:
         """``rows`` written once, outside all tables, and read back; the next commit removes them."""
         path = f"{self.root}/_staged/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=files.COMPRESSION)
         self._staged.append(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

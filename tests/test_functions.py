@@ -78,6 +78,14 @@ def test_duplicate_rows_treat_nulls_equal(spark):
     assert (r.RowCount, r.NullCount, r.DuplicateRows) == (3, 2, 1)
 
 
+def test_duplicate_rows_are_found_without_moving_their_text(spark):
+    df = spark.createDataFrame([(1, None, "x"), (None, 1, "x"), (None, 1, "x"), (1, 1, "y")], "a int, b int, c string")
+    summary = quality_summary(df, "t")
+    assert summary.first()[1:] == (4, 3, 1)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "c#" in line]
+
+
 def test_quality_summary_empty(spark):
     r = quality_summary(spark.createDataFrame([], "a int"), "t").first()
     assert (r.RowCount, r.NullCount, r.DuplicateRows) == (0, 0, 0)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyspark.jobs import JOBS
+from supplyspark.plans import star
 from supplyspark.plans.checks import integrity_report
 from supplyspark.plans.star_sql import with_star
 from supplyspark.plans.warehouse import Warehouse
@@ -119,3 +120,12 @@ def test_generic_kpis_agree_with_reports(spark, data_root):
     assert abs(company.AvgStock - year.AvgStock) < 1e-6
     everything = kpis.on_time_delivery(star, []).first()
     assert everything.Shipments == star["fact_shipments"].count()
+
+
+def test_loaded_rows_do_not_carry_what_only_rejects_need(spark):
+    orders = spark.sql("SELECT id AS OrderID, DATE'2024-01-01' AS OrderDate, id AS CustomerID, 5L AS ProductID, 1 AS Quantity, "
+                       "CAST(2 AS decimal(18,2)) AS UnitPrice, CAST(2 AS decimal(18,2)) AS Revenue FROM range(1, 3)")
+    customers, products = spark.sql("SELECT 1L AS CustomerID, 10L AS CustomerKey"), spark.sql("SELECT 5L AS ProductID, 50L AS ProductKey")
+    rows = {r.OrderID: r for r in star.judged_orders(orders, customers, products).collect()}
+    assert (rows[1].CustomerKey, rows[1].CustomerID, rows[1].OrderDate, rows[1].Reason) == (10, None, None, None)
+    assert (rows[2].CustomerID, rows[2].ProductID, rows[2].Reason) == (2, 5, "unknown customer")
