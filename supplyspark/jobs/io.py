@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from supplyspark.operators.profile import compare_rows
 from supplyspark.plans.warehouse import CLEANED_TABLES, Warehouse
 from supplyspark.schemas import STAR_COLUMNS, TABLE_NAMES
 from supplyspark.sources.csv import read_csv, write_csv
@@ -39,8 +40,8 @@ def export_cleaned_csv(spark: SparkSession, source_dir: str, parallel: int = 4)
     """Writes the cleaned tables and the quality report as header CSV folders and
     checks that reading them back with the declared types gives the same rows.
 
-    Rows that differ are counted as a multiset difference in both directions,
-    in one job per table; tables are exported concurrently.
+    Rows that differ are counted as a multiset difference in both directions;
+    tables are exported concurrently.
     """
     w = Warehouse(spark, source_dir)
     w.clean_all()
@@ -50,9 +51,7 @@ def export_cleaned_csv(spark: SparkSession, source_dir: str, parallel: int = 4)
         df = w.table(name)
         path = f"{w.root}/csv/{name.removeprefix('clean_')}"
         write_csv(df, path)
-        back = read_csv(spark, path, df.schema)
-        differing = df.exceptAll(back).unionByName(back.exceptAll(df)).count()
-        return name.removeprefix("clean_"), w.rows(name), back.count(), differing
+        return name.removeprefix("clean_"), *compare_rows(df, read_csv(spark, path, df.schema))
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         rows = list(pool.map(export, names))

@@ -52,6 +52,28 @@ def duplicate_row_count(df: DataFrame) -> int:
     return int(quality_summary(df, "t").first()["DuplicateRows"])
 
 
+def _content(df: DataFrame) -> tuple:
+    """The row count, and sums over all rows that the order of rows doesn't change."""
+    first, second = row_hashes(df.columns)
+    return tuple(df.select(first, second).agg(
+        F.count(F.lit(1)), F.bit_xor("_h1"), F.sum(F.col("_h1").cast("decimal(38,0)")), F.sum("_h2")).first())
+
+
+def compare_rows(left: DataFrame, right: DataFrame) -> tuple[int, int, int]:
+    """Rows of each side, and how many stand on one side only, repeats counted.
+
+    Equal tables are known by their content sums, without a shuffle; only others are
+    compared row by row.
+    """
+    one, other = _content(left), _content(right)
+    differing = 0
+    if one != other:
+        sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+        surplus = sides.groupBy(*left.columns).agg(F.sum("_side").alias("_n"))
+        differing = int(surplus.agg(F.coalesce(F.sum(F.abs("_n")), F.lit(0))).first()[0])
+    return one[0], other[0], differing
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from supplyspark.functions.dates import calendar_columns, week_number
 from supplyspark.functions.labels import carrier_match_key, region_from_country, standardize_label
 from supplyspark.functions.measures import clip_lower, sla_flag
-from supplyspark.operators.profile import quality_summary
+from supplyspark.operators.profile import compare_rows, quality_summary
 from supplyspark.operators.impute import round_half_up
 from supplyspark.plans.star import dim_date
 
@@ -86,6 +86,13 @@ def test_duplicate_rows_are_found_without_moving_their_text(spark):
     assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "c#" in line]
 
 
+def test_compare_rows_counts_repeats(spark):
+    one = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
+    other = spark.createDataFrame([(2, "x"), (1, None), (3, "x"), (3, "x")], "a int, b string")
+    assert compare_rows(one, other) == (3, 4, 3)
+    assert compare_rows(one, one.orderBy("b")) == (3, 3, 0)
+
+
 def test_quality_summary_empty(spark):
     r = quality_summary(spark.createDataFrame([], "a int"), "t").first()
     assert (r.RowCount, r.NullCount, r.DuplicateRows) == (0, 0, 0)
