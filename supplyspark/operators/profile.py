@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from supplyspark.functions.measures import percent
 
@@ -78,26 +79,45 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _value(df: DataFrame, name: str) -> list[Column]:
+    """A value as a number or as text, the other one null.
+
+    Times and decimals of up to 18 digits go by their hash: that of a single value of
+    up to eight bytes is one-to-one, so they are told apart exactly.
+    """
+    kind, value = df.schema[name].dataType, F.col(name)
+    number, text = F.lit(None), F.lit(None)
+    if isinstance(kind, T.IntegralType):
+        number = value
+    elif isinstance(kind, T.DateType):
+        number = F.unix_date(value)
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)) or (isinstance(kind, T.DecimalType) and kind.precision <= 18):
+        number = F.when(value.isNotNull(), F.xxhash64(value))
+    else:
+        text = value
+    return [number.cast("long").alias("_number"), text.cast("string").alias("_text")]
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """One row per column: Rows, Nulls, NullPct and distinct non-null values (exact).
 
     Each column becomes a narrow (column, value) scan that reads only that
     column; the scans are unioned and counted per (column, value) in one
     aggregation, whose partial step collapses repeated values before the
-    single shuffle. Values are compared in their canonical text form, which
-    is one-to-one for the integer, decimal, date, timestamp and text types of
-    the extracts. Columns of an empty table get a row of zeros.
+    single shuffle. Columns go by their number and values by :func:`_value`, so
+    that a task holds little more than two numbers for each. Columns of an empty
+    table get a row of zeros.
     """
-    cells = union_all([df.select(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("_v"))
-                       for c in df.columns])
-    per_value = cells.groupBy("ColumnName", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    g = per_value.groupBy("ColumnName").agg(
+    cells = union_all([df.select(F.lit(i).alias("_column"), *_value(df, c)) for i, c in enumerate(df.columns)])
+    per_value = cells.groupBy("_column", "_number", "_text").agg(F.count(F.lit(1)).alias("_n"))
+    filled = F.coalesce(F.col("_number").isNotNull() | F.col("_text").isNotNull(), F.lit(False))
+    g = per_value.groupBy("_column").agg(
         F.sum("_n").cast("long").alias("Rows"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
-        F.count("_v").cast("long").alias("DistinctValues"))
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "ColumnName string")
+        F.coalesce(F.sum(F.when(~filled, F.col("_n"))), F.lit(0)).cast("long").alias("Nulls"),
+        F.count_if(filled).cast("long").alias("DistinctValues"))
+    names = df.sparkSession.createDataFrame([*enumerate(df.columns)], "_column int, ColumnName string")
     counts = ["Rows", "Nulls", "DistinctValues"]
-    g = names.join(g, "ColumnName", "left").select(
+    g = names.join(g, "_column", "left").select(
         "ColumnName", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts])
     return g.select(F.lit(table).alias("TableName"), "ColumnName", "Rows", "Nulls",
                     percent(F.col("Nulls"), F.col("Rows")).alias("NullPct"), "DistinctValues")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from supplyspark.functions.dates import calendar_columns, week_number
 from supplyspark.functions.labels import carrier_match_key, region_from_country, standardize_label
 from supplyspark.functions.measures import clip_lower, sla_flag
-from supplyspark.operators.profile import compare_rows, quality_summary
+from supplyspark.operators.profile import column_profile, compare_rows, quality_summary
 from supplyspark.operators.impute import round_half_up
 from supplyspark.plans.star import dim_date
 
@@ -86,6 +86,14 @@ def test_duplicate_rows_are_found_without_moving_their_text(spark):
     assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "c#" in line]
 
 
+def test_column_profile_counts_numbers_as_numbers(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "a"), (2, dt.datetime(2024, 1, 2), "A"), (2, None, "a"), (None, None, None)],
+                               "n int, at timestamp_ntz, t string")
+    profile = column_profile(df, "t")
+    assert {r.ColumnName: (r.Rows, r.Nulls, r.DistinctValues) for r in profile.collect()} == {"n": (4, 1, 2), "at": (4, 2, 2), "t": (4, 1, 2)}
+    assert "as string" not in profile._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_compare_rows_counts_repeats(spark):
     one = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     other = spark.createDataFrame([(2, "x"), (1, None), (3, "x"), (3, "x")], "a int, b string")
