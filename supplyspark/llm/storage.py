@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyspark.operators.keys import with_dense_key
 from supplyspark.session import work_root
+from supplyspark.sources.files import COMPRESSION
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows, written once as Parquet under the shared work folder.
+
+    They take less room than with :func:`saved`, and Spark knows their size when it
+    plans a join, so it can send few rows to a large table instead of shuffling both.
+    """
+    path = f"{work_root(df.sparkSession)}/written-{uuid.uuid4().hex}"
+    df.write.parquet(path, compression=COMPRESSION)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def numbered(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     """The rows with their place in the order of ``df`` as column ``name``, from ``start``.
 

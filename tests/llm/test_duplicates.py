@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -172,6 +173,15 @@ def test_nearly_all_groups_of_lines_match_brute_force(spark):
     assert set(group) <= got and len(got) <= len(set(group)) + 2
 
 
+def test_few_lists_bring_lines_with_shared_marks_together(spark):
+    marks = list(range(1, 7))
+    lines = [(0, marks)] + [(n, sorted([*kept, 10 * n + 100, 10 * n + 101])) for n, kept in enumerate(combinations(marks, line_dedup.TOGETHER), 1)]
+    lists = line_dedup._lists(spark.createDataFrame(lines, "line_id long, marks array<long>")).collect()
+    of_line = {n: {r.shared for r in lists if r.line_id == n} for n, _ in lines}
+    assert all(len(shared) == 10 for shared in of_line.values())
+    assert all(of_line[0] & shared for shared in of_line.values())
+
+
 def test_comparisons_grow_with_the_lines_that_share_a_passage(spark, monkeypatch):
     met = []
     with_heads = line_dedup._with_heads
