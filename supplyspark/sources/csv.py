@@ -38,8 +38,12 @@ class HeaderMismatch(ValueError):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a folder of header CSV part files, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Writes ``df`` as a folder of gzipped header CSV part files, replacing what was there.
+
+    Text takes several times the room of Parquet, and a CSV file whose values may hold
+    line breaks is read in one piece anyway.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression="gzip")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from supplyspark.schemas import RAW_SCHEMAS
+from supplyspark.sources import files
 from supplyspark.sources.csv import MISSING, HeaderMismatch, read_csv, write_csv
 from supplyspark.sources.quarantine import quarantine
 
@@ -35,6 +36,14 @@ def test_csv_round_trip_keeps_odd_values(spark):
     assert read_csv(spark, path, df.schema).count() == 1
 
 
+def test_written_csv_is_much_smaller_than_its_text(spark):
+    df = spark.range(0, 20000, numPartitions=1).selectExpr("id", "'North America' AS region", "DATE'2024-01-01' AS day")
+    path = _tmp("csv-") + "/t"
+    write_csv(df, path)
+    assert files.summary(spark, path)[0] < 20000 * len("12345,North America,2024-01-01\n") / 3
+    assert read_csv(spark, path, df.schema).exceptAll(df).isEmpty()
+
+
 def _csv_file(text: str) -> str:
     path = _tmp("csv-") + "/t.csv"
     with open(path, "w", encoding="utf-8", newline="") as out:
