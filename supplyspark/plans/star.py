@@ -6,12 +6,13 @@ once and carries either its keys or the first reason why it can't be loaded.
 rows without a match and need no distinct lists of ids, so Spark can split a
 customer or product that holds a large share of all rows, rejected ones too. A
 row that meets several dimension rows of its id is loaded once for each, but
-rejected only once: rows are numbered before the joins.
+rejected only once: rows are numbered before the joins, or, where all dimensions are
+short, only the match with the first row of each id is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from supplyspark.functions.dates import calendar_columns, date_key, in_range
 from supplyspark.functions.labels import carrier_match_key
@@ -70,6 +71,12 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_ROW, F.monotonically_increasing_id())
 
 
+def _with_repeats(dim: DataFrame, natural_id: str, key: str) -> DataFrame:
+    """The id and key of a short dimension; ``_repeats_<key>`` tells all rows of an id but the first."""
+    first = F.min(key).over(Window.partitionBy(natural_id))
+    return dim.select(natural_id, key, (F.col(key) != first).alias(f"_repeats_{key}"))
+
+
 def loaded_rows(judged: DataFrame, fact: str) -> DataFrame:
     """The rows of a judged table that enter ``fact``, without the fact's own surrogate key."""
     return judged.filter(F.col("Reason").isNull()).select(*FACT_COLUMNS[fact])
@@ -81,13 +88,14 @@ def _verdict(joined: DataFrame, fact: str, cleaned: list[str], keys: dict[str, C
     Loaded rows are null in columns that only rejects need, which keeps the written table small.
     """
     stored = FACT_COLUMNS[fact]
-    kept = [F.col(c) if c in stored else F.when(reason.isNotNull(), F.col(c)).alias(c) for c in (*cleaned, _ROW)]
+    kept = [F.col(c) if c in stored else F.when(reason.isNotNull(), F.col(c)).alias(c) for c in (*cleaned, *({_ROW} & set(joined.columns)))]
     return joined.select(*kept, *(keys.get(c, F.col(c)).alias(c) for c in stored if c not in cleaned), reason.alias("Reason"))
 
 
 def rejected_rows(judged: DataFrame, cleaned: list[str]) -> DataFrame:
     """Each rejected row once, as its ``cleaned`` columns and the Reason."""
-    return judged.filter(F.col("Reason").isNotNull()).dropDuplicates([_ROW]).select(*cleaned, "Reason")
+    rejected = judged.filter(F.col("Reason").isNotNull())
+    return (rejected.dropDuplicates([_ROW]) if _ROW in judged.columns else rejected).select(*cleaned, "Reason")
 
 
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
@@ -167,10 +175,10 @@ def judged_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFram
     product, unknown warehouse, no supplier, date outside calendar, missing
     measure.
     """
-    joined = (_numbered(inventory)
-              .join(dim_prod.select("ProductID", "ProductKey"), "ProductID", "left")
-              .join(dim_wh.select("WarehouseID", "WarehouseKey"), "WarehouseID", "left")
-              .join(dim_sup.filter(F.col("ProductID").isNotNull()).select("ProductID", "SupplierKey"), "ProductID", "left"))
+    joined = (inventory
+              .join(_with_repeats(dim_prod, "ProductID", "ProductKey"), "ProductID", "left")
+              .join(_with_repeats(dim_wh, "WarehouseID", "WarehouseKey"), "WarehouseID", "left")
+              .join(_with_repeats(dim_sup.filter(F.col("ProductID").isNotNull()), "ProductID", "SupplierKey"), "ProductID", "left"))
     reason = _first_reason([
         (F.col("ProductKey").isNull(), "unknown product"),
         (F.col("WarehouseKey").isNull(), "unknown warehouse"),
@@ -178,7 +186,9 @@ def judged_inventory(inventory: DataFrame, dim_prod: DataFrame, dim_wh: DataFram
         (~in_range(F.col("InventoryDate"), rules.calendar_start, rules.calendar_end), "date outside calendar"),
         (F.col("StockQuantity").isNull(), "missing measure"),
     ])
-    return _verdict(joined, "fact_inventory", inventory.columns, {"DateKey": date_key(F.col("InventoryDate")).cast("int")}, reason)
+    # All matches of a snapshot have the same reason, and exactly one of them repeats no id.
+    repeats = F.greatest(*(F.coalesce(f"_repeats_{key}", F.lit(False)) for key in ("ProductKey", "WarehouseKey", "SupplierKey")))
+    return _verdict(joined.filter(reason.isNull() | ~repeats), "fact_inventory", inventory.columns, {"DateKey": date_key(F.col("InventoryDate")).cast("int")}, reason)
 
 
 def stage_shipments(clean: DataFrame) -> DataFrame:

@@ -129,3 +129,18 @@ def test_loaded_rows_do_not_carry_what_only_rejects_need(spark):
     rows = {r.OrderID: r for r in star.judged_orders(orders, customers, products).collect()}
     assert (rows[1].CustomerKey, rows[1].CustomerID, rows[1].OrderDate, rows[1].Reason) == (10, None, None, None)
     assert (rows[2].CustomerID, rows[2].ProductID, rows[2].Reason) == (2, 5, "unknown customer")
+
+
+def test_rejected_snapshots_come_once_without_a_shuffle(spark, tmp_path):
+    inventory = spark.sql("""SELECT * FROM VALUES (1L, 1L, CAST(NULL AS int), 5, DATE'2024-01-01'), (1L, 1L, 7, 5, DATE'2024-01-01'),
+        (1L, 9L, 7, 5, DATE'2024-01-01'), (1L, 1L, NULL, 5, DATE'2024-01-01')
+        AS t(WarehouseID, ProductID, StockQuantity, ReorderLevel, InventoryDate)""")
+    products = spark.createDataFrame([(1, 10), (1, 11)], "ProductID long, ProductKey long")
+    suppliers = spark.createDataFrame([(1, 20), (1, 21), (1, 22)], "ProductID long, SupplierKey long")
+    warehouses = spark.createDataFrame([(1, 30)], "WarehouseID long, WarehouseKey long")
+    star.judged_inventory(inventory, products, warehouses, suppliers).write.parquet(f"{tmp_path}/judged")
+    judged = spark.read.parquet(f"{tmp_path}/judged")
+    rejected = star.rejected_rows(judged, inventory.columns)
+    assert sorted(r.Reason for r in rejected.collect()) == ["missing measure", "missing measure", "unknown product"]
+    assert star.loaded_rows(judged, "fact_inventory").count() == 6
+    assert "Exchange" not in rejected._jdf.queryExecution().executedPlan().toString()
