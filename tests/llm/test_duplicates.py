@@ -203,3 +203,27 @@ def test_comparisons_grow_with_the_lines_that_share_a_passage(spark, monkeypatch
         assert without_repeated_lines(docs).where("lines_removed > 0").isEmpty()
         totals.append(sum(met))
     assert totals[1] < 2.6 * totals[0], totals
+
+
+def test_only_lines_still_to_be_compared_keep_their_wording(spark, monkeypatch):
+    worded = []
+    write = line_dedup.written
+
+    def counted(rows):
+        out = write(rows)
+        if "said" in out.columns:
+            worded.append(out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    rng = random.Random(17)
+
+    def words(n):
+        return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
+
+    near = [line + end for line in (words(30) for _ in range(20)) for end in ("", " too")]
+    passage = words(8)
+    unlike = [f"{passage} {words(8)}" for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(near + unlike)), "doc_id long, text string")
+    assert without_repeated_lines(docs).where("lines_removed > 0").count() == 20
+    assert worded[0] >= 40 and len(worded) > 1 and max(worded[1:]) <= 12, worded
