@@ -169,23 +169,34 @@ class Warehouse:
             for out in STEPS[name].outputs:
                 self.store.forget(out)
 
-    def ensure(self, name: str) -> None:
+    def ensure(self, name: str, failures: list[Exception] | None = None) -> None:
         """Builds ``name`` and anything it needs that is missing or stale.
 
         Safe to call from several threads: each step is built under its own
-        lock, after its inputs, so a table is never built twice at once.
+        lock, after its inputs, so a table is never built twice at once. Threads
+        that share ``failures`` start no further step once one has failed.
         """
         step = STEPS[name]
         for dep in step.deps:
-            self.ensure(dep)
+            self.ensure(dep, failures)
         with self._lock(step.outputs[0]):
             if self._done(step):
                 return
-            frames = step.build(self)
-            for out in step.outputs:
-                key = STAR_KEYS.get(out)
-                self.store.write(out, self.prepared(out, frames[out]), key=None if key in frames[out].columns else key, deps=list(step.deps))
-            self.store.drop_stage(step.outputs[-1])
+            if failures:
+                raise failures[0]
+            try:
+                self._build(step)
+            except Exception as failure:
+                if failures is not None:
+                    failures.append(failure)
+                raise
+
+    def _build(self, step: Step) -> None:
+        frames = step.build(self)
+        for out in step.outputs:
+            key = STAR_KEYS.get(out)
+            self.store.write(out, self.prepared(out, frames[out]), key=None if key in frames[out].columns else key, deps=list(step.deps))
+        self.store.drop_stage(step.outputs[-1])
 
     def ensure_all(self, names: list[str], parallel: int = 4) -> None:
         """Builds ``names`` with up to ``parallel`` independent tables at a time.
@@ -198,9 +209,10 @@ class Warehouse:
             for name in names:
                 self.ensure(name)
             return
+        failures: list[Exception] = []
         pool = ThreadPoolExecutor(max_workers=parallel)
         try:
-            for future in [pool.submit(self.ensure, n) for n in names]:
+            for future in [pool.submit(self.ensure, n, failures) for n in names]:
                 future.result()
         finally:
             # On a failure, steps not yet started are dropped; running ones finish.

@@ -88,3 +88,16 @@ def test_interrupted_build_lists_only_whole_tables(spark, source):
     resumed = {n: check.rows(n) for n in ("fact_orders", "fact_shipments", "fact_inventory", "dim_customer")}
     fresh = Warehouse(spark, source)
     assert resumed == {n: fresh.rows(n) for n in resumed}
+
+
+def test_failed_step_is_not_repeated_by_those_that_wait_for_it(spark, source):
+    tried = []
+
+    def fail(name):
+        if name == "fact_orders_rejects":
+            tried.append(name)
+            raise RuntimeError("no room left")
+
+    with pytest.raises(RuntimeError, match="no room left"):
+        Warehouse(spark, source, namespace="failed-once", on_write=fail).build()
+    assert tried == ["fact_orders_rejects"]
