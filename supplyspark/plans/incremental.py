@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,12 +34,18 @@ class LookupsChanged(ValueError):
     """The lookup extracts differ from those that the star was built with."""
 
 
+def _side_by_side(*steps: Callable) -> list:
+    """What independent ``steps`` return, each run in a thread of its own so that Spark can overlap their jobs."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def content_id(frames: dict[str, DataFrame], names: tuple[str, ...]) -> str:
     """A name for the rows of some tables, whatever their order, files and number of deliveries."""
+    sums = [frames[name].select(F.xxhash64(*frames[name].columns).alias("h")).agg(
+        F.count("*"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))) for name in names]
     digest = hashlib.sha256()
-    for name in names:
-        row = frames[name].select(F.xxhash64(*frames[name].columns).alias("h")).agg(
-            F.count("*"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    for name, row in zip(names, _side_by_side(*(table.first for table in sums))):
         digest.update(f"{name}:{tuple(row)};".encode())
     return digest.hexdigest()
 
@@ -82,14 +89,17 @@ def add_load(tables: TableSet, raw: dict[str, DataFrame], rules: Rules = DEFAULT
     if not tables.loads:
         _load_dimensions(tables, raw, rules)
         tables.loads.append(lookups)
-    reordered = tables.stage(raw["raw_orders"].select("OrderID").distinct())
-    old_keys = None
+    reordered = old_keys = None
     if "fact_orders" in tables.names():
+        reordered = tables.stage(raw["raw_orders"].select("OrderID").distinct())
         old_keys = tables.stage(tables.read("fact_orders").join(reordered, "OrderID", "left_semi").select("OrderKey"))
-    _add_orders(tables, raw["raw_orders"], raw["raw_products"], rules)
-    _merge_carriers(tables, raw["raw_shipments"])
-    _add_shipments(tables, raw["raw_shipments"], reordered, old_keys, rules)
-    _add_inventory(tables, raw["raw_inventory"], rules)
+
+    def sales() -> None:
+        _side_by_side(lambda: _add_orders(tables, raw["raw_orders"], raw["raw_products"], rules),
+                      lambda: _merge_carriers(tables, raw["raw_shipments"]))
+        _add_shipments(tables, raw["raw_shipments"], reordered, old_keys, rules)
+
+    _side_by_side(sales, lambda: _add_inventory(tables, raw["raw_inventory"], rules))
     if not accept(tables):
         tables.drop_staged()
         return False
@@ -121,20 +131,24 @@ def star_rows(tables: TableSet) -> dict[str, tuple[int, int]]:
 
 
 def _load_dimensions(tables: TableSet, raw: dict[str, DataFrame], rules: Rules) -> None:
-    tables.replace("clean_customers", cleaning.clean_customers(raw["raw_customers"], rules))
-    tables.replace("dim_customer", star.dim_customer(tables.read("clean_customers")), "CustomerKey")
-    tables.replace("dim_product", star.dim_product(raw["raw_products"]), "ProductKey")
-    tables.replace("dim_supplier", star.dim_supplier(cleaning.clean_suppliers(raw["raw_suppliers"])), "SupplierKey")
-    tables.replace("dim_warehouse", star.dim_warehouse(raw["raw_warehouses"]), "WarehouseKey")
-    tables.replace("dim_date", star.dim_date(tables.spark, rules))
+    def customers() -> None:
+        tables.replace("clean_customers", cleaning.clean_customers(raw["raw_customers"], rules))
+        tables.replace("dim_customer", star.dim_customer(tables.read("clean_customers")), "CustomerKey")
+
+    _side_by_side(
+        customers,
+        lambda: tables.replace("dim_product", star.dim_product(raw["raw_products"]), "ProductKey"),
+        lambda: tables.replace("dim_supplier", star.dim_supplier(cleaning.clean_suppliers(raw["raw_suppliers"])), "SupplierKey"),
+        lambda: tables.replace("dim_warehouse", star.dim_warehouse(raw["raw_warehouses"]), "WarehouseKey"),
+        lambda: tables.replace("dim_date", star.dim_date(tables.spark, rules)))
 
 
 def _split(tables: TableSet, fact: str, judged: DataFrame, cleaned: list[str], gone: DataFrame | None = None,
            gone_rejects: DataFrame | None = None) -> None:
     """Adds the loaded rows of a judged table to its fact and the others to its rejects."""
-    judged = tables.stage(judged)
-    tables.swap(fact, star.loaded_rows(judged, fact), gone, STAR_KEYS[fact])
-    tables.swap(f"{fact}_rejects", star.rejected_rows(judged, cleaned), gone_rejects)
+    judged = tables.stage(judged.withColumn("_loaded", F.col("Reason").isNull()), partition_by=["_loaded"])
+    tables.swap(fact, judged.filter("_loaded").select(*star.FACT_COLUMNS[fact]), gone, STAR_KEYS[fact], staged=True)
+    tables.swap(f"{fact}_rejects", star.rejected_rows(judged.filter("not _loaded"), cleaned), gone_rejects)
 
 
 def _add_orders(tables: TableSet, raw_orders: DataFrame, products: DataFrame, rules: Rules) -> None:
@@ -160,24 +174,27 @@ def _merge_carriers(tables: TableSet, raw_shipments: DataFrame) -> None:
     tables.swap("dim_carrier", renamed, gone=renamed.select("CarrierKey"))
 
 
-def _add_shipments(tables: TableSet, landed: DataFrame, reordered: DataFrame, old_keys: DataFrame | None,
+def _add_shipments(tables: TableSet, landed: DataFrame, reordered: DataFrame | None, old_keys: DataFrame | None,
                    rules: Rules) -> None:
-    """Loads the landed shipments, and earlier ones of reordered orders in place of their old rows."""
-    todo = landed
+    """Loads the landed shipments, and earlier ones of reordered orders in place of their old rows.
+
+    Cleaning and loading both bring shipments to their orders. Nothing is written
+    in between, so that Spark moves the shipments once for both.
+    """
+    todo, order_days, orders = landed, tables.read("order_days"), tables.read("fact_orders")
     if "landed_shipments" in tables.names():
         again = tables.read("landed_shipments").join(reordered, "OrderID", "left_semi")
         todo = todo.unionByName(again)
+        # Cutting the orders to those in question lets Spark leave the large tables where they are when the load is small.
+        ids = tables.stage(todo.select("OrderID").distinct())
+        order_days, orders = (rows.join(ids, "OrderID", "left_semi") for rows in (order_days, orders))
     tables.add("landed_shipments", landed)
-    # Cutting the orders to those in question lets Spark leave the large tables where they are when the load is small.
-    ids = tables.stage(todo.select("OrderID").distinct())
-    order_days, orders = (tables.read(name).join(ids, "OrderID", "left_semi") for name in ("order_days", "fact_orders"))
-    shipments = tables.stage(star.stage_shipments(
-        cleaning.clean_shipments(todo, order_days, tables.read("clean_customers"), rules)))
+    shipments = star.stage_shipments(cleaning.clean_shipments(todo, order_days, tables.read("clean_customers"), rules))
     judged = star.judged_shipments(shipments, orders, tables.read("dim_warehouse"), tables.read("dim_carrier"), rules)
     _split(tables, "fact_shipments", judged, shipments.columns, old_keys, reordered)
 
 
 def _add_inventory(tables: TableSet, raw_inventory: DataFrame, rules: Rules) -> None:
-    snapshots = tables.stage(star.stage_inventory(cleaning.clean_inventory(raw_inventory)))
+    snapshots = star.stage_inventory(cleaning.clean_inventory(raw_inventory))
     _split(tables, "fact_inventory", star.judged_inventory(
         snapshots, tables.read("dim_product"), tables.read("dim_warehouse"), tables.read("dim_supplier"), rules), snapshots.columns)

@@ -81,13 +81,16 @@ class TableSet:
         """Adds ``rows``; ``key`` continues after the largest number ever given."""
         self.swap(name, rows, key=key)
 
-    def swap(self, name: str, rows: DataFrame, gone: DataFrame | None = None, key: str | None = None) -> None:
+    def swap(self, name: str, rows: DataFrame, gone: DataFrame | None = None, key: str | None = None,
+             staged: bool = False) -> None:
         """Takes out the rows that match one of ``gone`` on all its columns, and adds ``rows``.
 
         Only files that hold such a row are rewritten; their other rows keep their keys.
+        Rows that get a ``key`` are written once more to number them, unless they are
+        ``staged``: read from :meth:`stage`, with whole files or none left out.
         """
         if name not in self._tables:
-            return self.replace(name, rows, key)
+            self._tables[name] = {"schema": None, "next_key": 1, "files": {}}
         table = self._tables[name]
         listed = dict(table["files"])
         if gone is not None and listed:
@@ -97,7 +100,7 @@ class TableSet:
             if touched:
                 listed |= self._write(name, self._scan(name, touched).join(gone, on, "left_anti").select(*self._columns(name)))
         if key is not None:
-            rows = self.keyed(name, rows, key)
+            rows = with_dense_key(rows if staged else self.stage(rows), key, table["next_key"])
         added = self._write(name, rows)
         if key is not None:
             table["next_key"] += sum(n for _, n in added.values())
@@ -107,17 +110,13 @@ class TableSet:
     def _columns(self, name: str) -> list[str]:
         return [field["name"] for field in self._tables[name]["schema"]["fields"]]
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: list[str] = ()) -> DataFrame:
         """``rows`` written once, outside all tables, and read back; the next commit removes them."""
         path = f"{self.root}/_staged/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression=files.COMPRESSION)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=files.COMPRESSION)
         self._staged.append(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keyed(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        start = self._tables.get(name, {"next_key": 1})["next_key"]
-        return with_dense_key(self.stage(rows), key, start)
-
     def commit(self, load: str | None = None) -> None:
         """Makes all changes visible at once, and remembers the name of the ``load`` they came from."""
         if load is not None:

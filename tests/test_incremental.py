@@ -94,6 +94,17 @@ def test_two_loads_equal_a_full_build(spark, data_root, folder):
         add_load(tables, second | {"raw_products": raw["raw_products"].limit(1)})
 
 
+def test_a_first_load_writes_shipments_once_before_they_are_numbered(spark, data_root, monkeypatch):
+    staged, stage = [], TableSet.stage
+    monkeypatch.setattr(TableSet, "stage", lambda self, rows, *args, **kw: staged.append(set(rows.columns)) or stage(self, rows, *args, **kw))
+    tables = fresh(spark)
+    assert add_load(tables, read_all_raw(spark, f"{data_root}/sf0.001"))
+    assert sum("ShipmentID" in columns for columns in staged) == 1
+    assert sum("StockQuantity" in columns for columns in staged) == 1
+    keys = [r.ShipmentKey for r in tables.read("fact_shipments").collect()]
+    assert sorted(keys) == list(range(1, tables.rows("fact_shipments") + 1))
+
+
 def test_a_cut_off_delivery_is_not_published(spark, data_root):
     raw, published = read_all_raw(spark, f"{data_root}/odd"), fresh(spark)
     _, done = publish_star(published, raw)
