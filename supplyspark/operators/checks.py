@@ -33,6 +33,20 @@ def key_repeats(df: DataFrame, table: str, col: str) -> DataFrame:
              "RepeatedRows")
 
 
+def surrogate_key_repeats(df: DataFrame, table: str, key: str) -> DataFrame:
+    """The same as :func:`key_repeats` for a surrogate key, of which few values or none repeat.
+
+    A bitmap for each range of keys tells whether the range holds as many different
+    keys as rows. Keys stand together in the files, so there is little to shuffle.
+    Only ranges where that fails, or where keys are null, are counted key by key.
+    """
+    span = F.bitmap_bucket_number(F.col(key))
+    different = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(key))))
+    ranges = df.groupBy(span.alias("_range")).agg(F.count(F.lit(1)).alias("_n"), different.alias("_keys"))
+    doubtful = F.broadcast(ranges.filter("_range IS NULL OR _n > _keys").select("_range"))
+    return key_repeats(df.select(key).join(doubtful, span.eqNullSafe(F.col("_range")), "left_semi"), table, key)
+
+
 def orphans(child: DataFrame, child_table: str, col: str, parent: DataFrame, parent_table: str,
             parent_col: str | None = None) -> DataFrame:
     """Child rows whose non-null reference matches no parent row.

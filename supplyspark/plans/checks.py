@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from supplyspark.operators.checks import count_nulls, key_repeats, orphans, text_lengths
+from supplyspark.operators.checks import count_nulls, key_repeats, orphans, surrogate_key_repeats, text_lengths
 from supplyspark.operators.profile import union_all
 from supplyspark.rules import DEFAULT_RULES, Rules
 from supplyspark.schemas import STAR_COLUMNS, STAR_KEYS, STAR_NATURAL_IDS, STAR_NULLABLE, STAR_TABLES, TEXT_COLUMNS
@@ -50,7 +50,7 @@ def check_primary_key(star: dict[str, DataFrame]) -> DataFrame:
     """Null and repeated values of each surrogate key and natural id."""
     frames = []
     for t in STAR_TABLES:
-        frames.append(key_repeats(star[t], t, STAR_KEYS[t]))
+        frames.append(surrogate_key_repeats(star[t], t, STAR_KEYS[t]))
         if t in STAR_NATURAL_IDS:
             frames.append(key_repeats(star[t], t, STAR_NATURAL_IDS[t]))
     return union_all(frames)

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, functions as F
 
 from supplyspark.functions.labels import carrier_match_key
-from supplyspark.operators.checks import key_repeats
+from supplyspark.operators.checks import surrogate_key_repeats
 from supplyspark.operators.dedup import latest_per_key
 from supplyspark.operators.profile import union_all
 from supplyspark.plans import cleaning, star
@@ -116,7 +116,7 @@ def publish_star(published: TableSet, raw: dict[str, DataFrame], rules: Rules =
     """
     def sound(built: TableSet) -> bool:
         star_tables = {name: built.read(name) for name in STAR_TABLES}
-        keys = union_all([key_repeats(star_tables[name], name, STAR_KEYS[name]) for name in STAR_TABLES])
+        keys = union_all([surrogate_key_repeats(star_tables[name], name, STAR_KEYS[name]) for name in STAR_TABLES])
         return (all(built.rows(name) >= published.rows(name) for name in STAR_TABLES if name in published.names())
                 and keys.filter("NullKeys + RepeatedRows > 0").isEmpty()
                 and check_star_foreign_keys(star_tables).filter("OrphanRows > 0").isEmpty())

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplyspark.jobs import JOBS
+from supplyspark.operators.checks import key_repeats, surrogate_key_repeats
 from supplyspark.plans import star
 from supplyspark.plans.checks import integrity_report
 from supplyspark.plans.star_sql import with_star
@@ -144,3 +145,12 @@ def test_rejected_snapshots_come_once_without_a_shuffle(spark, tmp_path):
     assert sorted(r.Reason for r in rejected.collect()) == ["missing measure", "missing measure", "unknown product"]
     assert star.loaded_rows(judged, "fact_inventory").count() == 6
     assert "Exchange" not in rejected._jdf.queryExecution().executedPlan().toString()
+
+
+def test_surrogate_key_repeats_equal_a_count_of_every_key(spark):
+    keys = [*range(1, 70_000), 5, 5, 40_000, 3_000_000_000, 3_000_000_000, None, None, 20_240_101]
+    for values in (keys, list(range(1, 10)), [None], []):
+        df = spark.createDataFrame([(v,) for v in values], "k long")
+        found = surrogate_key_repeats(df, "t", "k").collect()
+        assert found == key_repeats(df, "t", "k").collect()
+    assert tuple(surrogate_key_repeats(spark.createDataFrame([(v,) for v in keys], "k long"), "t", "k").first()) == ("t", "k", 2, 3, 7)
